@@ -12,3 +12,18 @@ The package is organised by what a job touches:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Functions that run in Python workers (mapInPandas) are pickled with their code, so
+    # executors need no installed copy of this package.
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, ValueError):
+        pass
+
+
+_ship_by_value()

@@ -317,3 +317,91 @@ def noise_robustness(spark, base_dir, model: str = "lr_fixed_a", sigmas=NOISE_SI
     # The window spans the per-sigma table, one row per noise level.
     ap0 = F.max(F.when(F.col("sigma") == 0.0, F.col("ap"))).over(Window.partitionBy())
     return ap.select("sigma", "ap", (F.col("ap") - ap0).alias("ap_change"))
+
+
+# ---- deliveries and ingestion ---------------------------------------------------------
+
+def _contract(spark, base_dir):
+    return Contract.from_table(read_table(spark, base_dir, "contract_columns"))
+
+
+def _land(spark, name, landed, bad_lines, bad_files):
+    out = job_dir(spark, name)
+    from rareclass.sources.deliveries import write_by_file
+    landed = landed.cache()
+    write_by_file(landed, out + "/rows")
+    write_by_file(bad_lines, out + "/quarantine_lines")
+    bad_files.write.mode("overwrite").parquet(out + "/quarantine_files")
+    return landed
+
+
+def land_csv_deliveries(spark, base_dir):
+    """Lands rows partitioned by file (reruns replace a file's rows) and quarantines
+    malformed lines and files lacking a required column."""
+    from rareclass.sources import deliveries as dl
+    landed, bad_lines, bad_files = dl.land_csv_deliveries(
+        read_table(spark, base_dir, "deliveries"), _contract(spark, base_dir))
+    return _land(spark, "land_csv_deliveries", landed, bad_lines, bad_files)
+
+
+def land_zip_deliveries(spark, base_dir):
+    """Lands the CSV members of ZIP deliveries; an unreadable archive fails the job."""
+    from rareclass.sources import archives
+    landed, bad_lines, bad_files = archives.land_zip_deliveries(
+        read_table(spark, base_dir, "deliveries"), _contract(spark, base_dir))
+    return _land(spark, "land_zip_deliveries", landed, bad_lines, bad_files)
+
+
+def extract_archive_members(spark, base_dir):
+    """Extracts every member into a fresh folder under the job folder."""
+    from rareclass.sources import archives
+    from rareclass.session import fresh_run_dir
+    dest = fresh_run_dir(spark, "extract_archive_members")
+    return archives.extract_archive_members(read_table(spark, base_dir, "deliveries"), dest)
+
+
+def pending_deliveries(spark, base_dir):
+    from rareclass.sources import deliveries as dl
+    return dl.pending_deliveries(read_table(spark, base_dir, "deliveries"),
+                                 read_table(spark, base_dir, "landing_log"))
+
+
+def delivery_status(spark, base_dir):
+    from rareclass.sources import deliveries as dl
+    return dl.delivery_status(read_table(spark, base_dir, "deliveries"),
+                              read_table(spark, base_dir, "landing_log"))
+
+
+def delivery_header_check(spark, base_dir):
+    from rareclass.sources import deliveries as dl
+    files = dl.with_extension(read_table(spark, base_dir, "deliveries"), ".csv")
+    return dl.header_check(files, _contract(spark, base_dir))
+
+
+def read_report_documents(spark, base_dir):
+    """Fails, naming the document, when any JSON report does not parse."""
+    from rareclass.sources.reports import read_report_documents as read_docs
+    return read_docs(read_table(spark, base_dir, "deliveries"))
+
+
+def ingest_pending_deliveries(spark, base_dir, kind: str = "csv"):
+    """One ingestion run in a fresh state folder whose log starts from the given log."""
+    from rareclass.session import fresh_run_dir
+    from rareclass.sources import ingest
+    run = fresh_run_dir(spark, "ingest_pending_deliveries")
+    return ingest.ingest_pending(
+        spark, read_table(spark, base_dir, "deliveries"), _contract(spark, base_dir),
+        log_dir=run + "/landing_log", landed_dir=run + "/landed", kind=kind,
+        seed_log=read_table(spark, base_dir, "landing_log"))
+
+
+def ingest_and_validate(spark, base_dir):
+    """Land pending CSV deliveries in a fresh state folder, then validate this run's rows
+    and write the report; the returned rows are the report."""
+    from rareclass.plans import stages
+    from rareclass.session import fresh_run_dir
+    run = fresh_run_dir(spark, "ingest_and_validate")
+    return stages.ingest_and_validate(
+        spark, read_table(spark, base_dir, "deliveries"),
+        read_table(spark, base_dir, "contract_columns"), run,
+        seed_log=read_table(spark, base_dir, "landing_log"), fail=False)
