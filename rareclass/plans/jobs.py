@@ -405,3 +405,73 @@ def ingest_and_validate(spark, base_dir):
         spark, read_table(spark, base_dir, "deliveries"),
         read_table(spark, base_dir, "contract_columns"), run,
         seed_log=read_table(spark, base_dir, "landing_log"), fail=False)
+
+
+# ---- training and model evaluation ------------------------------------------------------
+
+def fit_logistic(spark, base_dir):
+    """Saves the model with its standardiser under the job folder."""
+    from rareclass.plans import training
+    return training.fit_logistic(_txns(spark, base_dir), job_dir(spark, "fit_logistic") + "/model")
+
+
+def fit_forest(spark, base_dir):
+    from rareclass.plans import training
+    return training.fit_forest(_txns(spark, base_dir), job_dir(spark, "fit_forest") + "/model")
+
+
+def fit_boosted(spark, base_dir):
+    from rareclass.plans import training
+    return training.fit_boosted(_txns(spark, base_dir), job_dir(spark, "fit_boosted") + "/model")
+
+
+def rescore_with_saved_model(spark, base_dir):
+    from rareclass.plans import training
+    return training.rescore_with_saved_model(
+        _txns(spark, base_dir), job_dir(spark, "rescore_with_saved_model") + "/model")
+
+
+def cross_validate(spark, base_dir):
+    from rareclass.plans import training
+    return training.cross_validate(_txns(spark, base_dir))
+
+
+def stability_repeats(spark, base_dir):
+    from rareclass.plans import training
+    return training.stability_repeats(_txns(spark, base_dir))
+
+
+def learning_curve(spark, base_dir):
+    from rareclass.plans import training
+    return training.learning_curve(_txns(spark, base_dir))
+
+
+def feature_importance(spark, base_dir):
+    from rareclass.plans import training
+    return training.feature_importance(_txns(spark, base_dir))
+
+
+def compare_imbalance_strategies(spark, base_dir):
+    from rareclass.plans import training
+    return training.compare_imbalance_strategies(_txns(spark, base_dir))
+
+
+def smote_oversample(spark, base_dir):
+    """SMOTE over the train split of the 80/20 holdout of labelled complete rows."""
+    from rareclass.operators.smote import smote
+    from rareclass.plans import training
+    train = training.holdout(_txns(spark, base_dir)).filter(F.col("split") == "train")
+    return smote(train, FEATURES, 5, 1.0).select("id", LABEL, "synthetic", *FEATURES)
+
+
+def prepare_training_data(spark, base_dir, strategy: str = "smote"):
+    """Writes processed tables partitioned by split under the job folder."""
+    from rareclass.plans import training
+    return training.prepare_training_data(_txns(spark, base_dir), strategy,
+                                          job_dir(spark, "prepare_training_data") + "/" + strategy)
+
+
+def train_and_evaluate(spark, base_dir):
+    """Saves the three models and the report under the job folder."""
+    from rareclass.plans import training
+    return training.train_and_evaluate(_txns(spark, base_dir), job_dir(spark, "train_and_evaluate"))
