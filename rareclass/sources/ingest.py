@@ -45,9 +45,15 @@ def ingest_pending(spark: SparkSession, delivery_files: DataFrame, contract: Con
     if kind not in KINDS:
         raise ValueError(f"unknown source kind {kind!r}; expected one of {KINDS}")
     log = read_log(spark, log_dir, seed_log)
-    pending = dl.with_extension(dl.pending_deliveries(delivery_files, log), "." + kind)
-    todo = delivery_files.join(pending.select("path", "length", "modification_time"),
-                               ["path", "length", "modification_time"], "left_semi").cache()
+    stamp = now or _dt.datetime.now(_dt.timezone.utc)
+    run_dir = f"{landed_dir}/_runs/{stamp:%Y%m%dT%H%M%S%f}"
+    keys = ["path", "length", "modification_time"]
+    # The pending list is written first: everything after it depends on the log only
+    # through this fixed list, so appending to the log cannot change what this run does.
+    dl.with_extension(dl.pending_deliveries(delivery_files, log), "." + kind) \
+        .select(*keys).write.mode("overwrite").parquet(f"{run_dir}/pending")
+    pending = spark.read.parquet(f"{run_dir}/pending")
+    todo = delivery_files.join(pending, keys, "left_semi").cache()
     if kind == "csv":
         landed, bad_lines, _ = dl.land_csv_deliveries(todo, contract)
     else:
@@ -58,19 +64,20 @@ def ingest_pending(spark: SparkSession, delivery_files: DataFrame, contract: Con
     dl.write_by_file(bad_lines, f"{landed_dir}/quarantine")
     good = landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_landed"))
     bad = bad_lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("malformed"))
-    per_file = (todo.select(F.col("path"), "length", "modification_time")
-                .join(good, F.col("path") == F.col("source_file"), "left").drop("source_file")
-                .join(bad, F.col("path") == F.col("source_file"), "left").drop("source_file")
-                .select("path", "length", "modification_time",
-                        F.coalesce("rows_landed", F.lit(0)).cast("bigint").alias("rows_landed"),
-                        F.coalesce("malformed", F.lit(0)).cast("bigint").alias("malformed"))
-                ).cache()
-    stamp = now or _dt.datetime.now(_dt.timezone.utc)
-    entries = per_file.select("path", "length", "modification_time",
-                              F.col("rows_landed").alias("row_count"),
+    (pending.join(good, F.col("path") == F.col("source_file"), "left").drop("source_file")
+     .join(bad, F.col("path") == F.col("source_file"), "left").drop("source_file")
+     .select(*keys,
+             F.coalesce("rows_landed", F.lit(0)).cast("bigint").alias("rows_landed"),
+             F.coalesce("malformed", F.lit(0)).cast("bigint").alias("malformed"))
+     .write.mode("overwrite").parquet(f"{run_dir}/processed"))
+    per_file = spark.read.parquet(f"{run_dir}/processed")
+    entries = per_file.select(*keys, F.col("rows_landed").alias("row_count"),
                               F.lit(stamp).cast("timestamp").alias("landed_at"))
     if per_file.limit(1).count() > 0:
         entries.write.mode("append").parquet(log_dir)
+    landed.unpersist()
+    bad_lines.unpersist()
+    todo.unpersist()
     return per_file.select("path", "rows_landed", "malformed")
 
 

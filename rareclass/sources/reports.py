@@ -76,10 +76,16 @@ def write_text_document(lines: DataFrame, path: str) -> str:
     return _write_single_text(doc, path)
 
 
-def read_json_document(spark: SparkSession, path: str) -> DataFrame:
-    """Read a document written by :func:`write_json_document` back into its rows."""
-    raw = spark.read.option("multiLine", True).option("mode", "FAILFAST").json(path)
-    return raw.select(F.inline("rows"))
+def read_json_document(spark: SparkSession, path: str, row_schema: str | None = None) -> DataFrame:
+    """Read a document written by :func:`write_json_document` back into its rows.
+
+    With ``row_schema`` (a DDL string of the row struct) the rows keep its column order
+    and types; otherwise they are inferred. Malformed documents fail the read.
+    """
+    reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")
+    if row_schema:
+        reader = reader.schema(f"report string, rows array<struct<{row_schema}>>")
+    return reader.json(path).select(F.inline("rows"))
 
 
 class MalformedDocument(ValueError):
