@@ -30,27 +30,28 @@ def _long(stats_row: DataFrame, entries) -> DataFrame:
     return stats_row.select(F.inline(F.array(*entries)))
 
 
+def long_values(df: DataFrame, columns, keep=(), name: str = "column",
+                value: str = "value") -> DataFrame:
+    """``(keep..., column, value)``: one row per input row and column, values as double.
+
+    Aggregating this long form by column keeps every aggregate small (and inside
+    whole-stage code generation); the partial aggregate runs right after the expansion,
+    so only one row per column and task reaches the shuffle.
+    """
+    entries = [F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value))
+               for c in columns]
+    return df.select(*keep, F.inline(F.array(*entries)))
+
+
 def column_profile(df: DataFrame, columns=None, target: str = LABEL) -> DataFrame:
     """Count (neither null nor NaN), nulls, NaNs, min, max, mean and sample stddev per column."""
     columns = list(columns) if columns is not None else FEATURES + [target]
-    aggs = []
-    for i, c in enumerate(columns):
-        is_double = dict(df.dtypes)[c] in ("double", "float")
-        v = nan_to_null(F.col(c).cast("double")) if is_double else F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"c{i}"),
-            F.count_if(F.col(c).isNull()).alias(f"z{i}"),
-            (F.count_if(F.isnan(c)) if is_double else F.lit(0).cast("bigint")).alias(f"n{i}"),
-            F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}"), F.avg(v).alias(f"a{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-        ]
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column"), F.col(f"c{i}").alias("count"),
-                        F.col(f"z{i}").alias("nulls"), F.col(f"n{i}").alias("nans"),
-                        F.col(f"mn{i}").alias("min"), F.col(f"mx{i}").alias("max"),
-                        F.col(f"a{i}").alias("mean"), F.col(f"s{i}").alias("stddev"))
-               for i, c in enumerate(columns)]
-    return _long(row, entries)
+    v = nan_to_null(F.col("value"))
+    out = long_values(df, columns).groupBy("column").agg(
+        F.count(v).alias("count"), F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.count_if(F.isnan("value")).alias("nans"), F.min(v).alias("min"),
+        F.max(v).alias("max"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"))
+    return out
 
 
 def _gram_partials(columns, shifts):
@@ -119,23 +120,16 @@ def profile_by_class(df: DataFrame, columns=FEATURES, target: str = LABEL) -> Da
     """Per column: counts, means and sample deviations for class 0 and 1, and the
     standardised mean difference ``(mean1 - mean0) / sqrt((sd0^2 + sd1^2) / 2)``."""
     rows = df.filter(F.col(target).isin(0, 1))
+    v = nan_to_null(F.col("value"))
     aggs = []
-    for i, c in enumerate(columns):
-        v = nan_to_null(F.col(c))
-        for cls in (0, 1):
-            vc = F.when(F.col(target) == cls, v)
-            aggs += [F.count(vc).alias(f"n{cls}_{i}"), F.avg(vc).alias(f"m{cls}_{i}"),
-                     F.stddev_samp(vc).alias(f"s{cls}_{i}")]
-    entries = []
-    for i, c in enumerate(columns):
-        s0, s1 = F.col(f"s0_{i}"), F.col(f"s1_{i}")
-        denom = F.sqrt((s0 * s0 + s1 * s1) / 2)
-        smd = F.when(denom > 0, (F.col(f"m1_{i}") - F.col(f"m0_{i}")) / denom)
-        entries.append(F.struct(
-            F.lit(c).alias("column"), F.col(f"n0_{i}").alias("n0"), F.col(f"n1_{i}").alias("n1"),
-            F.col(f"m0_{i}").alias("mean0"), F.col(f"m1_{i}").alias("mean1"),
-            s0.alias("sd0"), s1.alias("sd1"), smd.alias("smd")))
-    return _long(rows.agg(*aggs), entries)
+    for cls in (0, 1):
+        vc = F.when(F.col(target) == cls, v)
+        aggs += [F.count(vc).alias(f"n{cls}"), F.avg(vc).alias(f"mean{cls}"),
+                 F.stddev_samp(vc).alias(f"sd{cls}")]
+    out = long_values(rows, columns, keep=[target]).groupBy("column").agg(*aggs)
+    denom = F.sqrt((F.col("sd0") * F.col("sd0") + F.col("sd1") * F.col("sd1")) / 2)
+    smd = F.when(denom > 0, (F.col("mean1") - F.col("mean0")) / denom)
+    return out.select("column", "n0", "n1", "mean0", "mean1", "sd0", "sd1", smd.alias("smd"))
 
 
 def approx_distinct_ids_by_file(txns: DataFrame, rsd: float = 0.01,

@@ -96,16 +96,11 @@ def iqr_fences(df: DataFrame, columns=FEATURES, k: float = 1.5) -> DataFrame:
 def approx_iqr_fences(df: DataFrame, columns=FEATURES, k: float = 1.5,
                       accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Fences from ``percentile_approx`` quartiles; one aggregation pass."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = nan_to_null(F.col(c))
-        aggs += [F.count(v).alias(f"n{i}"),
-                 F.percentile_approx(v, [0.25, 0.75], accuracy).alias(f"q{i}")]
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("n"),
-                        F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("q3"))
-               for i, c in enumerate(columns)]
-    q = row.select(F.inline(F.array(*entries))).filter(F.col("n") >= 1)
+    v = nan_to_null(F.col("value"))
+    q = unpivot(df, columns).groupBy("column").agg(
+        F.count(v).alias("n"), F.percentile_approx(v, [0.25, 0.75], accuracy).alias("q"))
+    q = q.filter(F.col("n") >= 1).select("column", "n", F.col("q")[0].alias("q1"),
+                                         F.col("q")[1].alias("q3"))
     lower, upper = _fences(F.col("q1"), F.col("q3"), k)
     return q.select("column", "n", "q1", "q3", lower.alias("lower"), upper.alias("upper"))
 
@@ -120,17 +115,20 @@ def _outside(c, lower, upper):
 
 
 def count_outliers(df: DataFrame, fences: DataFrame) -> DataFrame:
-    """Add ``outliers``: values strictly outside each column's fences, one pass over ``df``."""
-    bounds = _collect_fences(fences)
-    if not bounds:
-        return fences.withColumn("outliers", F.lit(None).cast("bigint"))
-    names = list(bounds)
-    counts = df.agg(*[F.count_if(_outside(c, *bounds[c])).alias(f"o{i}")
-                      for i, c in enumerate(names)])
-    long_counts = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"o{i}").alias("outliers"))
-        for i, c in enumerate(names)])))
-    return fences.join(F.broadcast(long_counts), "column")
+    """Add ``outliers``: values strictly outside each column's fences.
+
+    The fences table has one row per column, so it is broadcast to the long form of
+    ``df`` and the counts are one aggregation by column.
+    """
+    names = [r["column"] for r in fences.select("column").collect()]
+    bounds = F.broadcast(fences.select("column", F.col("lower").alias("_lo"),
+                                       F.col("upper").alias("_hi")))
+    long_df = unpivot(df, names).filter(is_present("value"))
+    counts = long_df.join(bounds, "column").groupBy("column").agg(
+        F.count_if((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi")))
+        .alias("outliers"))
+    return fences.join(counts, "column", "left").withColumn(
+        "outliers", F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint"))
 
 
 def iqr_outliers(df: DataFrame, columns=FEATURES, k: float = 1.5) -> DataFrame:
@@ -160,16 +158,9 @@ def approx_column_quantiles(df: DataFrame, columns=FEATURES,
                             probs=(0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99),
                             accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """``(column, p, value, n)`` with a rank error of at most ``n / accuracy``; n exact."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = nan_to_null(F.col(c))
-        aggs += [F.count(v).alias(f"n{i}"),
-                 F.percentile_approx(v, [float(p) for p in probs], accuracy).alias(f"q{i}")]
-    row = df.agg(*aggs)
-    entries = []
-    for i, c in enumerate(columns):
-        for j, p in enumerate(probs):
-            entries.append(F.struct(F.lit(c).alias("column"), F.lit(float(p)).alias("p"),
-                                    F.col(f"q{i}")[j].alias("value"),
-                                    F.col(f"n{i}").alias("n")))
-    return row.select(F.inline(F.array(*entries)))
+    probs = [float(p) for p in probs]
+    v = nan_to_null(F.col("value"))
+    q = unpivot(df, columns).groupBy("column").agg(
+        F.count(v).alias("n"), F.percentile_approx(v, probs, accuracy).alias("q"))
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("value"))
+    return q.select("column", "n", F.inline(pairs)).select("column", "p", "value", "n")

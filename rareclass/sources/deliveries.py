@@ -63,40 +63,65 @@ def file_lines(files: DataFrame, keep=("path",), content: str = "content") -> Da
             .filter(F.trim(F.col("line")) != ""))
 
 
-def _parse(value, spark_type: str):
-    """``(parsed, ok)`` for one cleaned field."""
-    empty = value == ""
+def _parse_values(values, spark_type: str):
+    """``(parsed array, ok array)`` for an array of cleaned fields of one contract type.
+
+    An empty field is null, ``NaN`` is NaN for doubles, and anything else must match the
+    number pattern of the type (integers must also fit it).
+    """
     if spark_type == "double":
-        ok = empty | (value == NAN_TOKEN) | value.rlike(DOUBLE_PATTERN)
-        parsed = (F.when(empty, F.lit(None).cast("double"))
-                  .when(value == NAN_TOKEN, F.lit(float("nan")))
-                  .when(value.rlike(DOUBLE_PATTERN), value.try_cast("double")))
-        return parsed, ok
-    target = {"bigint": "bigint", "int": "int"}[spark_type]
-    parsed = F.when(value.rlike(INTEGER_PATTERN), value.try_cast(target))
-    ok = empty | parsed.isNotNull()
-    return F.when(~empty, parsed).cast(target), ok
+        def parse(v):
+            return (F.when(v == "", F.lit(None).cast("double"))
+                    .when(v == NAN_TOKEN, F.lit(float("nan")))
+                    .when(v.rlike(DOUBLE_PATTERN), v.try_cast("double")))
+
+        def ok(v):
+            return (v == "") | (v == NAN_TOKEN) | v.rlike(DOUBLE_PATTERN)
+    else:
+        def parse(v):
+            return F.when(v.rlike(INTEGER_PATTERN), v.try_cast(spark_type))
+
+        def ok(v):
+            return (v == "") | parse(v).isNotNull()
+    return F.transform(values, parse), F.transform(values, ok)
 
 
 def parse_lines(lines: DataFrame, contract: Contract, keep=("path",)) -> DataFrame:
     """Bind each line's fields to the contract columns by header name and parse them.
 
     Adds the contract columns and ``error``: null for a good line, ``field_count`` when
-    the line's field count differs from the header's, or ``unparsable:<column>`` naming
-    the first contract column whose field does not parse.
+    the line's field count differs from the header's, or ``unparsable:<column>`` naming a
+    contract column whose field does not parse. Fields are handled as arrays, one array
+    per contract type, so the per-line work is a few array transforms.
     """
+    names = contract.names
+    positions = F.transform(F.array(*[F.lit(n) for n in names]),
+                            lambda n: F.array_position(F.col("header"), n).cast("int"))
     fields = F.transform(F.split(F.col("line"), ",", -1), _clean_field)
-    staged = lines.withColumn("_f", fields)
-    cols, errors = [], []
-    for c in contract.columns:
-        idx = F.array_position(F.col("header"), F.lit(c.name)).cast("int")
-        raw = F.when(idx > 0, F.element_at(F.col("_f"), F.greatest(idx, F.lit(1))))
-        parsed, ok = _parse(F.coalesce(raw, F.lit("")), c.spark_type)
-        cols.append(F.when(idx > 0, parsed).alias(c.name))
-        errors.append(F.when(~ok, F.lit(f"unparsable:{c.name}")))
+    staged = lines.withColumn("_f", fields).withColumn("_pos", positions)
+    raw = F.transform("_pos", lambda i: F.coalesce(
+        F.when(i > 0, F.try_element_at(F.col("_f"), F.greatest(i, F.lit(1)))), F.lit("")))
+    staged = staged.withColumn("_raw", raw)
+    by_type: dict = {}
+    for j, c in enumerate(contract.columns):
+        by_type.setdefault(c.spark_type, []).append((j, c))
+    cols, errors = {}, []
+    for t, members in by_type.items():
+        idx = [j for j, _ in members]
+        values = F.array(*[F.element_at(F.col("_raw"), j + 1) for j in idx])
+        parsed, ok = _parse_values(values, t)
+        staged = staged.withColumn(f"_p_{t}", parsed).withColumn(f"_ok_{t}", ok)
+        for k, (_, c) in enumerate(members):
+            cols[c.name] = F.when(F.col("_pos")[idx[k]] > 0,
+                                  F.element_at(F.col(f"_p_{t}"), k + 1)).alias(c.name)
+        bad_at = F.array_position(F.col(f"_ok_{t}"), False)
+        member_names = F.array(*[F.lit(c.name) for _, c in members])
+        errors.append(F.when(bad_at > 0, F.concat(F.lit("unparsable:"),
+                                                  F.element_at(member_names, bad_at.cast("int")))))
     count_bad = F.size("_f") != F.size("header")
     error = F.when(count_bad, F.lit("field_count")).otherwise(F.coalesce(*errors))
-    return staged.select(*keep, "line_no", "line", *cols, error.alias("error"))
+    return staged.select(*keep, "line_no", "line", *[cols[n] for n in names],
+                         error.alias("error"))
 
 
 def header_check(files: DataFrame, contract: Contract) -> DataFrame:
