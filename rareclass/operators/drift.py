@@ -80,8 +80,9 @@ def ks_against_baseline(df: DataFrame, group: str, baseline, columns=FEATURES,
         F.try_divide(F.col("cum_a") - F.col("wa"), F.col("total_a")).alias("fa_before"))
     other = long_df.filter(~is_base).groupBy(group, "column", "value").agg(
         F.count(F.lit(1)).alias("wb"))
+    # Many (group, column) keys: coarser buckets keep the offsets table small.
     cdf = running_totals(other, [group, "column"], ["value"], {"b": F.col("wb")},
-                         value_bucket(F.col("value")))
+                         value_bucket(F.col("value"), 64))
     joined = cdf.join(base_cdf, ["column", "value"])
     fb = F.col("cum_b") / F.col("total_b")
     fb_before = (F.col("cum_b") - F.col("wb")) / F.col("total_b")

@@ -25,9 +25,14 @@ VALUE_BUCKETS_PER_UNIT = 4096
 APPROX_ACCURACY = 10_000
 
 
-def value_bucket(c) -> F.Column:
-    """An integer code that never decreases as the double value grows."""
-    return F.floor(F.signum(c) * F.log1p(F.abs(c)) * VALUE_BUCKETS_PER_UNIT).cast("bigint")
+def value_bucket(c, per_unit: int = VALUE_BUCKETS_PER_UNIT) -> F.Column:
+    """An integer code that never decreases as the double value grows.
+
+    ``per_unit`` buckets per unit of sign(x)*log1p(|x|): finer codes spread one key's
+    values over more tasks, coarser ones keep the offsets table small when there are
+    many keys.
+    """
+    return F.floor(F.signum(c) * F.log1p(F.abs(c)) * per_unit).cast("bigint")
 
 
 def unpivot(df: DataFrame, columns, keep=(), name: str = "column", value: str = "value"):
@@ -120,6 +125,7 @@ def count_outliers(df: DataFrame, fences: DataFrame) -> DataFrame:
     The fences table has one row per column, so it is broadcast to the long form of
     ``df`` and the counts are one aggregation by column.
     """
+    fences = fences.cache()
     names = [r["column"] for r in fences.select("column").collect()]
     bounds = F.broadcast(fences.select("column", F.col("lower").alias("_lo"),
                                        F.col("upper").alias("_hi")))
@@ -146,7 +152,7 @@ def approx_iqr_outliers(df: DataFrame, columns=FEATURES, k: float = 1.5) -> Data
 def iqr_outlier_flags(df: DataFrame, columns=FEATURES, k: float = 1.5,
                       keep=("id", "source_file", "ingested_at")) -> DataFrame:
     """Per input row, the columns whose value lies outside that column's exact fences."""
-    bounds = _collect_fences(iqr_fences(df, columns, k))
+    bounds = _collect_fences(iqr_fences(df, columns, k).cache())
     flags = [F.when(_outside(c, *bounds[c]), F.lit(c)) for c in columns if c in bounds]
     arr = (F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags
            else F.array().cast("array<string>"))

@@ -10,6 +10,7 @@ independent, so the work spreads over files and, after the line explode, over li
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +58,10 @@ def file_lines(files: DataFrame, keep=("path",), content: str = "content") -> Da
     staged = files.select(*keep, lines.alias("_lines")).withColumn(
         "header", _header(F.element_at("_lines", 1)))
     exploded = staged.select(*keep, "header", F.posexplode("_lines").alias("_pos", "_raw"))
-    return (exploded.filter(F.col("_pos") > 0)
+    # A file's lines come out of one task; spreading them makes the per-line parsing run
+    # on every core however the files are sized.
+    spread = max(files.sparkSession.sparkContext.defaultParallelism, 1)
+    return (exploded.filter(F.col("_pos") > 0).repartition(spread)
             .select(*keep, "header", (F.col("_pos") + 1).cast("bigint").alias("line_no"),
                     F.regexp_replace("_raw", "\r$", "").alias("line"))
             .filter(F.trim(F.col("line")) != ""))
@@ -153,7 +157,10 @@ def parse_csv_files(files: DataFrame, contract: Contract, keep=("path",)):
     required = F.array(*[F.lit(n) for n in contract.required])
     missing = F.filter(required, lambda n: ~F.array_contains(F.col("header"), n))
     lines = lines.withColumn("_missing", missing)
-    parsed = parse_lines(lines.filter(F.size("_missing") == 0), contract, keep)
+    # Parsed once and kept: both outputs read it, and filtering the kept rows stops the
+    # optimizer from copying the whole parse into each output's filter.
+    parsed = parse_lines(lines.filter(F.size("_missing") == 0), contract, keep).persist(
+        StorageLevel.MEMORY_AND_DISK)
     good = parsed.filter(F.col("error").isNull()).select(*keep, *contract.names, "line_no")
     bad_lines = parsed.filter(F.col("error").isNotNull()).select(
         *keep, "line_no", "line", F.col("error").alias("reason")).unionByName(

@@ -27,7 +27,7 @@ KEYS = {
     "holdout_threshold_report": ["model"], "score_fixed_linear": ["model", "id"],
     "linear_contributions": ["model", "id", "feature"], "top_contributions": ["model", "id", "rank"],
     "check_min_rows": ["check_name"], "check_labels": ["label"],
-    "pending_deliveries": ["path"], "delivery_status": ["path"],
+    "pending_deliveries": ["path"], "delivery_status": ["path"], "iqr_outlier_flags": None,
 }
 
 
