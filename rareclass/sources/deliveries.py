@@ -190,13 +190,22 @@ def file_key(path_col) -> F.Column:
     return F.sha2(path_col, 256).substr(1, 32)
 
 
+# Writer tasks per file: a file holding a large share of the rows is written by this many
+# tasks instead of one.
+WRITE_SLICES = 8
+
+
 def write_by_file(rows: DataFrame, dest: str, path_col: str = "source_file") -> None:
     """Write rows partitioned by file, replacing only the partitions of the files present.
 
-    A rerun of the same files replaces their rows and never duplicates them.
+    A rerun of the same files replaces their rows and never duplicates them. Rows are
+    grouped by file and a deterministic slice of the line number, so a large file is
+    written by several tasks.
     """
+    slice_key = F.pmod(F.xxhash64(F.col("line_no") if "line_no" in rows.columns
+                                  else F.struct(*rows.columns)), F.lit(WRITE_SLICES))
     (rows.withColumn("file_key", file_key(F.col(path_col)))
-     .repartition("file_key")
+     .repartition("file_key", slice_key)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_key").parquet(dest))
 
