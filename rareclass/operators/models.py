@@ -1,17 +1,16 @@
-"""Weighted classifiers on the 29 features with Spark ML, and their persistence.
+"""Weighted tree ensembles on the 29 features with Spark ML, and their persistence.
 
-Every fit is a ``Pipeline``: the features are assembled into a vector, standardised where
-the model needs it, and fitted with per-row class weights (``weightCol``). Statistics of
-the standardiser and the weights come from the training rows only. Scores are the
-predicted probability of class 1, taken from the model's ``probability`` vector.
+Every fit is a Spark ML ``Pipeline``: the features are assembled into a vector and the
+trees are fitted with per-row class weights (``weightCol``) computed on the training rows
+only. Scores are the predicted probability of class 1 from the ``probability`` vector.
+The logistic model lives in :mod:`rareclass.operators.logistic`.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,31 +18,11 @@ from pyspark.sql import functions as F
 from rareclass.functions.columns import FEATURES, LABEL
 from rareclass.operators.sampling import with_class_weights
 
-# L2 penalty of the logistic model: the objective is the weighted mean log-loss plus
-# (REG_PARAM / 2) * |w|^2 with the intercept unpenalised.
-REG_PARAM = 1e-4
-
-
 def _assembler(features):
     return VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
 
 
-def logistic_pipeline(features=FEATURES, weight_col: str | None = "weight",
-                      max_iter: int = 500, tol: float = 1e-10) -> Pipeline:
-    """Standardise (training mean and sample deviation; zero deviation gives 0), then a
-    weighted L2 logistic regression on the standardised features."""
-    scaler = StandardScaler(inputCol="_features", outputCol="_scaled", withMean=True,
-                            withStd=True)
-    lr = LogisticRegression(featuresCol="_scaled", labelCol=LABEL, regParam=REG_PARAM,
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=max_iter, tol=tol, probabilityCol="_prob",
-                            rawPredictionCol="_raw", predictionCol="_pred")
-    if weight_col:
-        lr.setWeightCol(weight_col)
-    return Pipeline(stages=[_assembler(features), scaler, lr])
-
-
-def forest_pipeline(features=FEATURES, weight_col: str | None = "weight", trees: int = 50,
+def forest_estimator(features=FEATURES, weight_col: str | None = "weight", trees: int = 50,
                     depth: int = 8, seed: int = 42) -> Pipeline:
     rf = RandomForestClassifier(featuresCol="_features", labelCol=LABEL, numTrees=trees,
                                 maxDepth=depth, seed=seed, probabilityCol="_prob",
@@ -54,7 +33,7 @@ def forest_pipeline(features=FEATURES, weight_col: str | None = "weight", trees:
     return Pipeline(stages=[_assembler(features), rf])
 
 
-def boosted_pipeline(features=FEATURES, weight_col: str | None = "weight", rounds: int = 40,
+def boosted_estimator(features=FEATURES, weight_col: str | None = "weight", rounds: int = 40,
                      depth: int = 4, step: float = 0.1, seed: int = 42) -> Pipeline:
     gbt = GBTClassifier(featuresCol="_features", labelCol=LABEL, maxIter=rounds,
                         maxDepth=depth, stepSize=step, seed=seed, predictionCol="_pred")
@@ -71,8 +50,8 @@ def prepare_weights(train: DataFrame, weighted: bool = True) -> DataFrame:
     return train.withColumn("weight", F.lit(1.0))
 
 
-def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    return pipeline.fit(train)
+def fit(estimator: Pipeline, train: DataFrame) -> PipelineModel:
+    return estimator.fit(train)
 
 
 def score(model: PipelineModel, df: DataFrame, keep=("id", LABEL)) -> DataFrame:
@@ -81,23 +60,13 @@ def score(model: PipelineModel, df: DataFrame, keep=("id", LABEL)) -> DataFrame:
     return out.select(*keep, vector_to_array("_prob")[1].alias("score"))
 
 
-def logistic_parameters(model: PipelineModel, features=FEATURES) -> list:
-    """``[(feature, weight, mean, stddev)]`` plus the ``__intercept__`` row."""
-    scaler, lr = model.stages[1], model.stages[2]
-    means, stds = scaler.mean.toArray(), scaler.std.toArray()
-    coef = lr.coefficients.toArray()
-    rows = [(f, float(coef[i]), float(means[i]), float(stds[i])) for i, f in enumerate(features)]
-    rows.append(("__intercept__", float(lr.intercept), None, None))
-    return rows
-
-
 def save(model: PipelineModel, path: str) -> str:
     model.write().overwrite().save(path)
     return path
 
 
 def load(path: str, session=None) -> PipelineModel:
-    """Load a saved pipeline model, optionally through another session's reader."""
+    """Load a saved Spark ML model, optionally through another session's reader."""
     reader = PipelineModel.read()
     if session is not None:
         reader = reader.session(session)

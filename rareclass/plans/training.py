@@ -90,22 +90,22 @@ def fit_logistic(txns: DataFrame, model_path: str) -> DataFrame:
         model.rows(), "feature string, weight double, mean double, stddev double")
 
 
-def _fit_tree(txns: DataFrame, pipeline, model_path: str) -> DataFrame:
+def _fit_tree(txns: DataFrame, estimator, model_path: str) -> DataFrame:
     split = holdout(txns)
     train = models.prepare_weights(split.filter(F.col("split") == "train"))
-    model = models.fit(pipeline, train)
+    model = models.fit(estimator, train)
     models.save(model, model_path)
     return models.score(model, split.filter(F.col("split") == "test"))
 
 
 def fit_forest(txns: DataFrame, model_path: str, trees: int = 50, seed: int = 42) -> DataFrame:
     """Weighted random forest of ``trees`` trees; ``(id, Class, score)`` on the test split."""
-    return _fit_tree(txns, models.forest_pipeline(trees=trees, seed=seed), model_path)
+    return _fit_tree(txns, models.forest_estimator(trees=trees, seed=seed), model_path)
 
 
 def fit_boosted(txns: DataFrame, model_path: str, seed: int = 42) -> DataFrame:
     """Weighted gradient-boosted trees; ``(id, Class, score)`` on the test split."""
-    return _fit_tree(txns, models.boosted_pipeline(seed=seed), model_path)
+    return _fit_tree(txns, models.boosted_estimator(seed=seed), model_path)
 
 
 def rescore_with_saved_model(txns: DataFrame, model_path: str) -> DataFrame:
@@ -205,7 +205,7 @@ def feature_importance(txns: DataFrame, max_rows: int = 20_000, trees: int = 50,
                        seed: int = 42) -> DataFrame:
     """``(feature, importance, rank)`` from a weighted random forest on a capped sample."""
     rows = sampling.stratified_cap(labelled_complete(txns), max_rows, "cap")
-    model = models.fit(models.forest_pipeline(trees=trees, seed=seed),
+    model = models.fit(models.forest_estimator(trees=trees, seed=seed),
                        models.prepare_weights(rows))
     imp = sorted(models.importances(model), key=lambda t: (-t[1], t[0]))
     out = [(f, v, i + 1) for i, (f, v) in enumerate(imp)]
@@ -292,7 +292,7 @@ def train_and_evaluate(txns: DataFrame, out_dir: str, fp_cost: float = 3.0) -> D
     val = split.filter(F.col("split") == "val")
     test = split.filter(F.col("split") == "test")
     keep = ("id", LABEL, "Amount")
-    pipelines = {"forest": models.forest_pipeline(), "boosted": models.boosted_pipeline()}
+    estimators = {"forest": models.forest_estimator(), "boosted": models.boosted_estimator()}
 
     def one(name):
         if name == "logistic":
@@ -301,11 +301,11 @@ def train_and_evaluate(txns: DataFrame, out_dir: str, fp_cost: float = 3.0) -> D
             prob = logistic.probability(lr).alias("score")
             return (_persist(val.select(*keep, prob).withColumn("model", F.lit(name))),
                     _persist(test.select(*keep, prob).withColumn("model", F.lit(name))))
-        model = models.fit(pipelines[name], train)
+        model = models.fit(estimators[name], train)
         models.save(model, f"{out_dir}/models/{name}")
         return (_persist(models.score(model, val, keep).withColumn("model", F.lit(name))),
                 _persist(models.score(model, test, keep).withColumn("model", F.lit(name))))
-    done = _parallel(one, ["logistic"] + list(pipelines))
+    done = _parallel(one, ["logistic"] + list(estimators))
     sv = _union([d[0] for d in done])
     st = _union([d[1] for d in done])
     chosen = metrics.optimal_cost_threshold(sv, fp_cost)

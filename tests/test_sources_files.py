@@ -11,7 +11,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from rareclass.operators.contract import Contract
 from rareclass.sources import archives, deliveries as dl, ingest, reports
