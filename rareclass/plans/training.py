@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from rareclass.functions.columns import FEATURES, LABEL
 from rareclass.functions.ordering import class_rank
 from rareclass.operators import logistic, metrics, models, sampling, scaling
-from rareclass.operators.current import labelled_complete
+from rareclass.functions.columns import all_present
+from rareclass.operators.current import labelled, labelled_complete
 from rareclass.operators.smote import smote
 
 STRATEGIES = ("none", "downsample", "smote", "class_weights")
@@ -75,8 +76,17 @@ def _parallel(fn, items, threads: int = 4):
 # ---- single fits ----------------------------------------------------------------------
 
 def holdout(txns: DataFrame) -> DataFrame:
-    """Labelled complete current rows with their 80/20 holdout split (salt 'split')."""
-    return _persist(sampling.holdout_split(labelled_complete(txns)))
+    """Labelled current rows with all features present, each with its split from the
+    80/20 holdout (salt 'split') of all labelled rows."""
+    split = sampling.holdout_split(labelled(txns))
+    return _persist(split.filter(all_present(FEATURES)))
+
+
+def three_way(txns: DataFrame) -> DataFrame:
+    """Labelled current rows with all features present, each with its split from the
+    70/15/15 three-way split (salt 'split') of all labelled rows."""
+    split = sampling.three_way_split(labelled(txns))
+    return _persist(split.filter(all_present(FEATURES)))
 
 
 def fit_logistic(txns: DataFrame, model_path: str) -> DataFrame:
@@ -234,7 +244,7 @@ def rebalance(train: DataFrame, strategy: str, seed: int = 13) -> DataFrame:
 def compare_imbalance_strategies(txns: DataFrame, fp_cost: float = 3.0) -> DataFrame:
     """Per strategy: threshold chosen on validation by cost, and test ap, recall,
     precision and cost at that threshold. Only class_weights uses non-unit weights."""
-    split = _persist(sampling.three_way_split(labelled_complete(txns)))
+    split = three_way(txns)
     train = split.filter(F.col("split") == "train")
     parts = [rebalance(train, st).withColumn("_model", F.lit(i).cast("bigint"))
              .select("_model", "id", LABEL, "weight", *FEATURES)
@@ -265,7 +275,7 @@ def prepare_training_data(txns: DataFrame, strategy: str, out_dir: str) -> DataF
     the final train rows' statistics, and write processed train, val and test tables."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
-    split = _persist(sampling.three_way_split(labelled_complete(txns)))
+    split = three_way(txns)
     train = _persist(rebalance(split.filter(F.col("split") == "train"), strategy)
                      .withColumn("split", F.lit("train")))
     rest = split.filter(F.col("split") != "train").select(
@@ -287,7 +297,7 @@ def train_and_evaluate(txns: DataFrame, out_dir: str, fp_cost: float = 3.0) -> D
     Returns ``(model, metric, value)`` with val_threshold, test_ap, test_recall,
     test_precision and test_cost.
     """
-    split = _persist(sampling.three_way_split(labelled_complete(txns)))
+    split = three_way(txns)
     train = _persist(models.prepare_weights(split.filter(F.col("split") == "train")))
     val = split.filter(F.col("split") == "val")
     test = split.filter(F.col("split") == "test")
