@@ -170,3 +170,30 @@ def approx_column_quantiles(df: DataFrame, columns=FEATURES,
         F.count(v).alias("n"), F.percentile_approx(v, probs, accuracy).alias("q"))
     pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("value"))
     return q.select("column", "n", F.inline(pairs)).select("column", "p", "value", "n")
+
+
+DECILES = tuple(i / 10 for i in range(1, 10))
+
+
+def amount_band_fraud_rate(txns: DataFrame, probs=DECILES, amount: str = "Amount",
+                           target: str = LABEL) -> DataFrame:
+    """Fraud rate per amount band, the bands cut at exact quantiles of the amount.
+
+    Rows: labelled rows (class 0 or 1) whose amount is neither null nor NaN. Band ``b``
+    holds the amounts above exactly ``b`` of the cut points (so a tie with a cut point goes
+    to the lower band). One row per non-empty band: ``band``, ``lower`` and ``upper`` (the
+    cut points around it, null at the ends), ``n``, ``positives`` and ``fraud_rate``.
+    """
+    rows = txns.filter(F.col(target).isin(0, 1) & is_present(amount)).select(
+        F.lit("all").alias("_g"), F.col(amount).alias("v"), F.col(target).alias("_y"))
+    # The cut points are a handful of aggregates, read back to build the band expression.
+    cuts = [r["value"] for r in sorted(exact_quantiles(rows, ["_g"], "v", probs).collect(),
+                                       key=lambda r: r["p"])]
+    band = sum((F.when(F.col("v") > F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
+    per = rows.withColumn("band", band.cast("int")).groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_y") == 1).alias("positives"))
+    edges = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
+    lower = F.when(F.col("band") > 0, F.element_at(edges, F.greatest(F.col("band"), F.lit(1))))
+    upper = F.when(F.col("band") < len(cuts), F.element_at(edges, F.col("band") + 1))
+    return per.select("band", lower.alias("lower"), upper.alias("upper"), "n", "positives",
+                      (F.col("positives") / F.col("n")).alias("fraud_rate"))

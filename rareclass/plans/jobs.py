@@ -89,6 +89,11 @@ def amount_quantiles_by_class(spark, base_dir):
     return quantiles.amount_quantiles_by_class(_txns(spark, base_dir))
 
 
+def amount_band_fraud_rate(spark, base_dir):
+    """Fraud rate of labelled current transactions per amount decile band."""
+    return quantiles.amount_band_fraud_rate(current.labelled(_txns(spark, base_dir)))
+
+
 def approx_column_quantiles(spark, base_dir):
     return quantiles.approx_column_quantiles(_txns(spark, base_dir))
 
