@@ -23,6 +23,18 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NAN_TOKEN = "NaN"
 
 
+def list_deliveries(spark, uri: str, recursive: bool = True) -> DataFrame:
+    """The files under ``uri`` as a delivery listing (Spark's ``binaryFile`` source).
+
+    A missing path fails the read. Only ``path`` and the file metadata are read until
+    ``content`` is used, and each file is read by the task that processes it.
+    """
+    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+           .load(uri))
+    return raw.select("path", "length", F.col("modificationTime").alias("modification_time"),
+                      "content")
+
+
 def with_extension(files: DataFrame, ext: str, path: str = "path") -> DataFrame:
     """Rows whose path ends in ``ext``, case ignored."""
     return files.filter(F.lower(F.col(path)).endswith(ext.lower()))

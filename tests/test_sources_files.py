@@ -162,3 +162,15 @@ def test_pending_and_status(spark):
     assert pend == {"b": "changed", "c": "new"}
     status = {r.path: (r.status, r.entries) for r in dl.delivery_status(files, log).collect()}
     assert status == {"a": ("landed", 2), "b": ("changed", 1), "c": ("new", 0), "gone": ("removed", 1)}
+
+
+def test_listing_a_landing_folder(spark, contract, scratch_dir):
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(os.path.join(folder, "sub"))
+    with open(os.path.join(folder, "sub", "a.csv"), "w") as fh:
+        fh.write(HEADER + "\n" + line(1) + "\n")
+    files = dl.list_deliveries(spark, folder)
+    landed, _, _ = dl.land_csv_deliveries(files, contract)
+    assert [r.id for r in landed.collect()] == [1]
+    with pytest.raises(Exception):
+        dl.list_deliveries(spark, os.path.join(scratch_dir, "missing")).collect()
