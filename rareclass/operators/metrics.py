@@ -19,21 +19,27 @@ SCORE_BUCKETS = 4096
 FP_COST = 3.0
 
 
-def score_set(model_scores: DataFrame, txns: DataFrame) -> DataFrame:
+def score_set(model_scores: DataFrame, txns: DataFrame, keep=(),
+              labels: DataFrame | None = None) -> DataFrame:
     """One row per (model, id): the resolved score joined to the current labelled row.
 
     Null scores are dropped; per (model, txn_id) the rows with the latest ``scored_at``
-    win, and the pair is dropped when they disagree on the score.
+    win, and the pair is dropped when they disagree on the score. ``keep`` adds columns of
+    the current row; ``labels`` passes labelled current rows computed already.
+
+    Scores are hash-partitioned by ``txn_id`` before they are resolved, so the resolution
+    and the join with the labels (partitioned by ``id``) share one shuffle of the scores.
     """
-    scores = model_scores.filter(F.col("score").isNotNull())
+    scores = model_scores.filter(F.col("score").isNotNull()).repartition("txn_id")
     resolved = scores.groupBy("model", "txn_id").agg(
         F.max(F.struct(F.col("scored_at").alias("t"), F.col("score").alias("s"))).alias("hi"),
         F.min(F.struct((-F.unix_micros("scored_at")).alias("t"), F.col("score").alias("s")))
         .alias("lo"),
     ).filter(F.col("hi.s").eqNullSafe(F.col("lo.s")))
-    labels = labelled(txns).select("id", LABEL, "Amount")
+    labels = (labels if labels is not None else labelled(txns)).select(
+        "id", LABEL, "Amount", *keep)
     return resolved.join(labels, resolved["txn_id"] == labels["id"]).select(
-        "model", "id", LABEL, "Amount", F.col("hi.s").alias("score"))
+        "model", "id", LABEL, "Amount", F.col("hi.s").alias("score"), *keep)
 
 
 def _amount0(amount: str = "Amount"):

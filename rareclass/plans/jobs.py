@@ -225,10 +225,9 @@ def average_precision(spark, base_dir):
 
 
 def average_precision_by_file(spark, base_dir):
-    txns = _txns(spark, base_dir)
-    scored = metrics.score_set(read_table(spark, base_dir, "model_scores"), txns)
-    files = current.current_txns(txns).select("id", "source_file")
-    return metrics.average_precision(scored.join(files, "id"), ("model", "source_file"))
+    scored = metrics.score_set(read_table(spark, base_dir, "model_scores"),
+                               _txns(spark, base_dir), keep=("source_file",))
+    return metrics.average_precision(scored, ("model", "source_file"))
 
 
 def threshold_for_recall(spark, base_dir):
@@ -265,9 +264,9 @@ def model_evaluation_report(spark, base_dir):
 
 
 def holdout_threshold_report(spark, base_dir):
-    txns = _txns(spark, base_dir)
-    scored = metrics.score_set(read_table(spark, base_dir, "model_scores"), txns)
-    split = sampling.three_way_split(current.labelled(txns)).select("id", "split")
+    labels = current.labelled(_txns(spark, base_dir)).persist()
+    scored = metrics.score_set(read_table(spark, base_dir, "model_scores"), None, labels=labels)
+    split = sampling.three_way_split(labels).select("id", "split")
     with_split = scored.join(split, "id").cache()
     val = with_split.filter(F.col("split") == "val")
     test = with_split.filter(F.col("split") == "test")
