@@ -30,16 +30,20 @@ def _write_single_text(df_one_col: DataFrame, path: str) -> str:
     df_one_col.coalesce(1).write.mode("overwrite").text(staging)
     fs, target, jvm = _hadoop_fs(spark, path)
     stage_path = jvm.org.apache.hadoop.fs.Path(staging)
-    parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
-    if fs.exists(target):
-        fs.delete(target, True)
-    parent = target.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if parts:
-        fs.rename(parts[0], target)
-    else:
-        fs.create(target).close()
+    parts = [st.getPath() for st in fs.listStatus(stage_path)
+             if st.getPath().getName().startswith("part-")]
+    # The target is opened for overwrite and filled from the single part file; only the
+    # staging folder written above is removed afterwards.
+    out = fs.create(target, True)
+    try:
+        if parts:
+            src = fs.open(parts[0])
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(src, out, 1 << 16, False)
+            finally:
+                src.close()
+    finally:
+        out.close()
     fs.delete(stage_path, True)
     return path
 
