@@ -33,8 +33,8 @@ def forest_estimator(features=FEATURES, weight_col: str | None = "weight", trees
     return Pipeline(stages=[_assembler(features), rf])
 
 
-def boosted_estimator(features=FEATURES, weight_col: str | None = "weight", rounds: int = 40,
-                     depth: int = 4, step: float = 0.1, seed: int = 42) -> Pipeline:
+def boosted_estimator(features=FEATURES, weight_col: str | None = "weight", rounds: int = 25,
+                     depth: int = 4, step: float = 0.2, seed: int = 42) -> Pipeline:
     gbt = GBTClassifier(featuresCol="_features", labelCol=LABEL, maxIter=rounds,
                         maxDepth=depth, stepSize=step, seed=seed, predictionCol="_pred")
     gbt.setProbabilityCol("_prob").setRawPredictionCol("_raw")
