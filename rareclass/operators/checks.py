@@ -17,17 +17,14 @@ def check_schema(df: DataFrame, contract_df: DataFrame) -> DataFrame:
     both are null for missing columns.
     """
     spark = df.sparkSession
-    types = dict(df.dtypes)
     actual = spark.createDataFrame([(n, t) for n, t in df.dtypes],
                                    "column_name string, actual_type string")
-    aggs = []
-    for i, (name, dtype) in enumerate(df.dtypes):
-        aggs.append(F.count_if(F.col(name).isNull()).alias(f"z{i}"))
-        nan = F.count_if(F.isnan(name)) if dtype in ("double", "float") else F.lit(0).cast("bigint")
-        aggs.append(nan.alias(f"n{i}"))
-    counts = df.agg(*aggs).select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("column_name"), F.col(f"z{i}").alias("nulls"),
-                 F.col(f"n{i}").alias("nans")) for i, name in enumerate(types)])))
+    # Null and NaN flags in long form: one small aggregation by column name.
+    flags = [F.struct(F.lit(name).alias("column_name"), F.col(name).isNull().alias("z"),
+                      (F.isnan(name) if dtype in ("double", "float") else F.lit(False)).alias("n"))
+             for name, dtype in df.dtypes]
+    counts = df.select(F.inline(F.array(*flags))).groupBy("column_name").agg(
+        F.count_if("z").alias("nulls"), F.count_if("n").alias("nans"))
     contract = contract_df.select("column_name", "spark_type", "required")
     joined = (contract.join(actual, "column_name", "full_outer")
               .join(F.broadcast(counts), "column_name", "left"))
