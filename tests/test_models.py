@@ -94,3 +94,13 @@ def test_unknown_strategy_rejected(spark):
     txns = read_table(spark, data_dir("sf0.001"), "card_txns")
     with pytest.raises(ValueError):
         training.prepare_training_data(txns, "oversample", "/nonexistent")
+
+
+def test_forest_reload_scores_exactly(spark, scratch_dir):
+    from rareclass.operators import models
+    txns = read_table(spark, data_dir("sf0.01"), "card_txns")
+    path = scratch_dir + "/forest"
+    first = {r.id: r.score for r in training.fit_forest(txns, path, trees=10).collect()}
+    test_rows = training.holdout(txns).filter(F.col("split") == "test")
+    again = {r.id: r.score for r in models.score(models.load(path), test_rows).collect()}
+    assert first == again
