@@ -58,3 +58,19 @@ def test_stream_landing_equals_batch(spark):
     got = stream_jobs.stream_land_csv_deliveries(spark, base)
     want = jobs.land_csv_deliveries(spark, base)
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_stream_landing_restart_lands_once(spark, scratch_dir):
+    from rareclass.operators.contract import Contract
+    from rareclass.streaming import landing
+    base = data_dir(SCALE)
+    contract = Contract.from_table(read_table(spark, base, "contract_columns"))
+    out, ckpt = scratch_dir + "/out", scratch_dir + "/ckpt"
+    landing.start_landing(stream_jobs._stream(spark, base, "deliveries"), contract, out,
+                          ckpt).awaitTermination()
+    first = _rows(spark.read.parquet(out + "/rows"))
+    log_rows = spark.read.parquet(out + "/landing_log").count()
+    landing.start_landing(stream_jobs._stream(spark, base, "deliveries"), contract, out,
+                          ckpt).awaitTermination()
+    assert _rows(spark.read.parquet(out + "/rows")) == first
+    assert spark.read.parquet(out + "/landing_log").count() == log_rows
