@@ -11,9 +11,9 @@ Groups of copies never expand into all their pairs:
 * texts with equal sets are one node;
 * each short list first proposes links to one member only, the hub, and the verified links
   are joined to components;
-* what can still be missing are links between different components. Lists that hold several
-  components are searched again in blocks, where a pair must occur in as many short lists as
-  its sizes demand before its sets are compared.
+* what can still be missing are links between different components. Lists of three or more
+  that hold several components are searched again in blocks, where a pair must occur in as
+  many short lists as its sizes demand before its sets are compared.
 """
 
 from __future__ import annotations
@@ -148,15 +148,14 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
         probe, "a long, b long")
 
 
-def search_block(members: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+def search_block(gram: int, sets: np.ndarray, component: np.ndarray, n: np.ndarray, side: np.ndarray,
+                 lists: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of a block from different components that occur in enough short lists.
 
-    ``members`` has ``set``, ``component``, ``n``, ``side`` and ``grams`` (a list), and all
-    share the n-gram in ``gram``. A pair is found only in the list of its first shared n-gram.
+    Each member has its set's key, component and size, its n-grams that lead short lists, and
+    the side of the block it stands on (0 meets 1; all members of a block of 2 meet). All
+    share ``gram``; a pair is found only in the list of its first shared n-gram.
     """
-    gram, sets = members["gram"].iloc[0], members["set"].to_numpy()
-    component, n, side = members["component"].to_numpy(), members["n"].to_numpy(), members["side"].to_numpy()
-    lists = [np.asarray(g, np.int64) for g in members["grams"]]
     owner = np.repeat(np.arange(len(lists)), [len(g) for g in lists])
     code, unique = pd.factorize(np.concatenate(lists))
     order = np.argsort(code, kind="stable")
@@ -231,14 +230,22 @@ def link_near_duplicates(docs: DataFrame, folder: str, width: int = 5, percent:
     blocks = F.ceil(F.col("members") / BLOCK).cast("long")
     own = F.pmod(F.xxhash64("set"), blocks)
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    spread = open_.select("gram", "set", "n", "component", own.alias("own"), other.alias("other")).select(
+    spread = open_.where("members > 2").select("gram", "set", "n", "component", own.alias("own"), other.alias("other")).select(
         "gram", "set", "n", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
         F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"))
 
-    def search(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(search_block(members, percent), columns=["a", "b"], dtype="int64")
-
-    more = spread.join(whole, "set").groupBy("gram", "i", "j").applyInPandas(search, "a long, b long")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for gram, members in zip(batch.column(0).to_pylist(), batch.column(1)):
+                fields = [members.values.field(k) for k in range(5)]
+                lists = np.split(fields[4].flatten().to_numpy(), np.cumsum(fields[4].value_lengths().to_numpy())[:-1])
+                found += search_block(gram, *[f.to_numpy() for f in fields[:4]], lists, percent)
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    member = F.struct("set", "component", "n", "side", "grams")
+    more = spread.join(whole, "set").groupBy("gram", "i", "j").agg(F.collect_list(member).alias("block")).select(
+        "gram", "block").mapInArrow(search, "a long, b long")
     more.write.parquet(f"{folder}/pairs")
     _verified(spark.read.parquet(f"{folder}/pairs"), nodes, texts, width, percent).write.parquet(f"{folder}/links-2")
     every = first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(

@@ -117,7 +117,7 @@ def train(texts: list[str], label: np.ndarray, rounds: int = 3, seed: int = 7) -
     by_word = np.maximum(lean[windows.word_rows], 0) + np.maximum(piece_lean[windows.piece_rows].max(1), 0)
     sums = np.append(0, np.cumsum(by_word[windows.words]))
     score = sums[np.minimum(windows.end, windows.first + WINDOW)] - sums[windows.first]
-    tables = {k: Adam({"rows": model[k]}, 0.0005) for k in ("words", "pieces")}
+    tables = {k: Adam({"rows": model[k]}, 0.003) for k in ("words", "pieces")}
     adam, toxic = Adam({k: v for k, v in model.items() if k not in ("usual", *tables)}, 0.004), label > 0
     every = np.arange(len(windows.text))
     for round_ in range(rounds):
