@@ -18,6 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from rareclass.llm.merges import MergeTable, byte_letters
 from rareclass.llm.textbytes import ragged, text_slices
 from rareclass.llm.units import UnitEncoder
 
@@ -26,19 +27,12 @@ PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{
 SLICE = 16 << 20
 
 
-def byte_letters() -> dict[str, int]:
-    """The printable letter that stands for each byte in a byte-level vocabulary: printable
-    Latin-1 characters stand for themselves, the rest follow from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
-class PairIndexBpe:
+class PairIndexBpe(MergeTable):
     """Vocabulary, merge ranks and token bytes of a byte-level BPE tokenizer file."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
+        super().__init__(spec)
         vocab, letters = spec["model"]["vocab"], byte_letters()
         specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = specials
@@ -52,24 +46,6 @@ class PairIndexBpe:
         self.piece_length = np.array([len(p) for p in pieces], np.int64)
         self.piece_start = np.cumsum(self.piece_length) - self.piece_length
         self.piece_bytes = np.frombuffer(b"".join(pieces), np.uint8)
-        self.byte_id = np.zeros(256, np.int64)
-        for letter, byte in letters.items():
-            self.byte_id[byte] = vocab[letter]
-        merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        left = np.array([vocab[a] for a, _ in merges], np.int64)
-        right = np.array([vocab[b] for _, b in merges], np.int64)
-        self.left, self.right = left, right
-        self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
-        keys = (left << 32) | right
-        self.rank_of = np.argsort(keys, kind="stable")
-        self.pair_keys = keys[self.rank_of]
-
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Merge rank of each pair of symbols, -1 if they never merge."""
-        keys = (left << 32) | right
-        at = np.searchsorted(self.pair_keys, keys)
-        at[at == len(self.pair_keys)] = 0
-        return np.where(self.pair_keys[at] == keys, self.rank_of[at], -1)
 
     def merge_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, flat, and how many each has."""

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from rareclass.llm.components import connected_components
-from rareclass.llm.textbytes import hash_spans, lower_ascii, mix, text_slices, word_spans
+from rareclass.llm.textbytes import hash_spans, lower_ascii, mix, ragged, text_slices, word_spans
 
 #: N-grams whose frequency is known to all tasks. It sets the order of the lists, which
 #: changes the work but never the result.
@@ -149,40 +149,47 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
 
 
 def search_block(gram: int, sets: np.ndarray, component: np.ndarray, n: np.ndarray, side: np.ndarray,
-                 lists: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+                 lists: list[np.ndarray], weights: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of a block from different components that occur in enough short lists.
 
-    Each member has its set's key, component and size, its n-grams that lead short lists, and
-    the side of the block it stands on (0 meets 1; all members of a block of 2 meet). All
-    share ``gram``; a pair is found only in the list of its first shared n-gram.
+    Each member has its set's key, component and size, the side of the block it stands on (0
+    meets 1; all members of a block of 2 meet), and its n-grams that lead short lists, sorted,
+    with how many lists each stands for. All share ``gram``; a pair is found only in the list
+    of its first shared n-gram.
     """
     owner = np.repeat(np.arange(len(lists)), [len(g) for g in lists])
     code, unique = pd.factorize(np.concatenate(lists))
+    weight = np.zeros(len(unique), np.int64)
+    weight[code] = np.concatenate(weights)
     order = np.argsort(code, kind="stable")
     postings = owner[order]
     edges = np.searchsorted(code[order], np.arange(len(unique) + 1))
+    length = np.diff(edges)
     begins = np.cumsum([0, *map(len, lists)])
     shortest = -(-percent * n // 100)
     out = []
     for q in range(len(lists)):
+        least = needed(n[q], n, percent)
+        partner = (component != component[q]) & (sets > sets[q]) & (np.minimum(n, n[q]) >= least)
+        partner &= (side != side[q]) | (side[q] == 2)
+        if not partner.any():
+            continue
+        need = np.maximum(1, least - np.maximum(shortest, shortest[q]) + 1)
         own = code[begins[q]:begins[q + 1]]
-        need = np.maximum(1, needed(n[q], n, percent) - np.maximum(shortest, shortest[q]) + 1)
-        size = np.diff(edges)[own]
-        own = own[np.argsort(size, kind="stable")]
-        skip = min(len(own) - 1, max(0, int(need.min()) - 1))
-        merged = own[:len(own) - skip]
-        times = np.bincount(np.concatenate([postings[edges[c]:edges[c + 1]] for c in merged]), minlength=len(lists))
-        open_ = (times >= np.maximum(1, need - skip)) & (component != component[q]) & (sets > sets[q])
-        open_ &= (side != side[q]) | (side[q] == 2)
-        found = np.flatnonzero(open_ & (np.minimum(n, n[q]) >= needed(n[q], n, percent)))
-        for c in own[len(own) - skip:]:
+        own = own[np.argsort(-length[own], kind="stable")]
+        skip = int(np.searchsorted(np.cumsum(weight[own]), need[partner].min()))
+        merged = own[skip:]
+        times = np.bincount(postings[ragged(edges[merged], length[merged])],
+                            np.repeat(weight[merged], length[merged]), len(lists)).astype(np.int64)
+        found = np.flatnonzero(partner & (times > 0) & (times >= need - weight[own[:skip]].sum()))
+        for c in own[:skip]:
             if not len(found):
                 break
-            postings_c = postings[edges[c]:edges[c + 1]]
-            at = np.minimum(np.searchsorted(postings_c, found), len(postings_c) - 1)
-            times[found] += postings_c[at] == found
+            there = postings[edges[c]:edges[c + 1]]
+            at = np.minimum(np.searchsorted(there, found), len(there) - 1)
+            times[found] += weight[c] * (there[at] == found)
         for p in found[times[found] >= need[found]].tolist():
-            if lists[q][np.isin(lists[q], lists[p])][0] == gram:
+            if np.intersect1d(lists[q], lists[p], assume_unique=True)[0] == gram:
                 out.append((int(sets[q]), int(sets[p])))
     return out
 
@@ -222,11 +229,16 @@ def link_near_duplicates(docs: DataFrame, folder: str, width: int = 5, percent:
 
     placed = lists.select("gram", "set", "n", "at").join(first, F.col("set") == F.col("node"), "left").select(
         "gram", "set", "n", "at", F.coalesce("component", "set").alias("component"))
-    mixed = placed.groupBy("gram").agg(F.count("*").alias("members"), F.min("component").alias("x"),
-                                       F.max("component").alias("y")).where("x <> y").select("gram", "members")
-    placed.join(mixed, "gram").write.parquet(f"{folder}/mixed")
+    code = F.xxhash64("set")
+    mixed = placed.groupBy("gram").agg(
+        F.count("*").alias("members"), F.bit_xor(code).alias("p"), F.sum(F.shiftright(code, 24)).alias("q"),
+        F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    alike = mixed.groupBy("members", "p", "q").agg(F.min("gram").alias("gram"), F.count("*").alias("lists"))
+    placed.join(alike.select("gram", "members", "lists"), "gram").write.parquet(f"{folder}/mixed")
     open_ = spark.read.parquet(f"{folder}/mixed")
-    whole = open_.groupBy("set").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "gram"))), lambda x: x["gram"]).alias("grams"))
+    own = F.array_sort(F.collect_list(F.struct("gram", "lists")))
+    whole = open_.groupBy("set").agg(own.alias("own")).select(
+        "set", F.col("own.gram").alias("grams"), F.col("own.lists").alias("weights"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("long")
     own = F.pmod(F.xxhash64("set"), blocks)
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
@@ -238,12 +250,13 @@ def link_near_duplicates(docs: DataFrame, folder: str, width: int = 5, percent:
         for batch in batches:
             found = []
             for gram, members in zip(batch.column(0).to_pylist(), batch.column(1)):
-                fields = [members.values.field(k) for k in range(5)]
-                lists = np.split(fields[4].flatten().to_numpy(), np.cumsum(fields[4].value_lengths().to_numpy())[:-1])
-                found += search_block(gram, *[f.to_numpy() for f in fields[:4]], lists, percent)
+                fields = [members.values.field(k) for k in range(6)]
+                cuts = np.cumsum(fields[4].value_lengths().to_numpy())[:-1]
+                found += search_block(gram, *[f.to_numpy() for f in fields[:4]],
+                                      *[np.split(f.flatten().to_numpy(), cuts) for f in fields[4:]], percent)
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    member = F.struct("set", "component", "n", "side", "grams")
+    member = F.struct("set", "component", "n", "side", "grams", "weights")
     more = spread.join(whole, "set").groupBy("gram", "i", "j").agg(F.collect_list(member).alias("block")).select(
         "gram", "block").mapInArrow(search, "a long, b long")
     more.write.parquet(f"{folder}/pairs")

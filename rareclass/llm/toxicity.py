@@ -57,7 +57,7 @@ class WordWindows:
         number = np.arange(len(self.text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
         self.first = before[self.text] + number * STRIDE
         self.end = before[self.text + 1]
-        self.words, self.texts = words, len(count)
+        self.words, self.before, self.texts = words, before, len(count)
 
     def take(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of windows, and 1 where a word is there and not padding."""
@@ -85,11 +85,14 @@ class WordWindows:
         return np.where(np.isinf(out), otherwise, out)
 
 
-def _leaning(rows: np.ndarray, texts: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """How much likelier toxic texts hold each table row, as a log ratio; 0 if too rare."""
-    pairs = np.unique(rows * len(label) + texts)
-    row, toxic = pairs // len(label), label[pairs % len(label)] > 0
-    with_, without = (np.bincount(row[m], minlength=ROWS + 1) for m in (toxic, ~toxic))
+def _leaning(windows: WordWindows, table: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """How much likelier toxic texts hold each table row, as a log ratio; 0 if too rare.
+    ``table`` has the rows of each distinct word."""
+    held = np.zeros((2, ROWS + 1), np.int64)
+    for text in range(windows.texts):
+        own = np.unique(windows.words[windows.before[text]:windows.before[text + 1]])
+        held[int(label[text] > 0)][np.unique(table[own])] += 1
+    without, with_ = held
     ratio = np.log((with_ + 0.5) / (label.sum() + 1) * ((1 - label).sum() + 1) / (without + 0.5))
     return np.where(with_ + without >= 4, np.clip(ratio, -2, 5), 0).astype(np.float32)
 
@@ -106,12 +109,7 @@ def train(texts: list[str], label: np.ndarray, rounds: int = 3, seed: int = 7) -
     if len(np.unique(label)) < 2:
         return model | {"out": np.zeros(2 * HIDDEN, np.float32), "shift": model["usual"].copy()}
     windows = WordWindows(*text_bytes(pa.array(texts, pa.string())))
-    owner = np.empty(len(windows.words), np.int64)
-    for w in range(len(windows.text)):
-        owner[windows.first[w]:min(windows.end[w], windows.first[w] + WINDOW)] = windows.text[w]
-    lean = _leaning(windows.word_rows[windows.words], owner, label)
-    pieces = windows.piece_rows[windows.words]
-    piece_lean = _leaning(pieces.ravel(), np.repeat(owner, _PIECES), label)
+    lean, piece_lean = (_leaning(windows, t, label) for t in (windows.word_rows, windows.piece_rows))
     piece_lean[ROWS] = 0
     model["words"][:, 0], model["pieces"][:, 1] = lean / 4, piece_lean / 4
     by_word = np.maximum(lean[windows.word_rows], 0) + np.maximum(piece_lean[windows.piece_rows].max(1), 0)

@@ -22,6 +22,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 
+from rareclass.llm.merges import MergeTable
 from rareclass.llm.textbytes import hash_spans, ragged
 
 MAX_CACHED_UNITS = 2_000_000
@@ -131,7 +132,9 @@ _ENCODERS: dict[tuple[int, bool], UnitEncoder] = {}
 def library_encoder(definition: str) -> UnitEncoder:
     """The worker's encoder for a tokenizer file's content, made once and then reused.
 
-    Serves byte-level tokenizers that keep leading spaces and those that drop white space.
+    Serves byte-level tokenizers that keep leading spaces and those that drop white space and
+    case. Words of a-z only, the bulk of new pieces, are merged together; the library encodes
+    the rest.
     """
     import os
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -143,15 +146,24 @@ def library_encoder(definition: str) -> UnitEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
+        table = MergeTable(spec)
+        keeps = spec["normalizer"] is None and spec["pre_tokenizer"]["type"] == "ByteLevel"
+
         def encode_new(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            flat, counts = [], np.zeros(len(units), np.int64)
-            for low in range(0, len(units), 4096):
-                for k, one in enumerate(tokenizer.encode_batch_fast(units[low:low + 4096], add_special_tokens=False), low):
-                    ids = one.ids
-                    flat.append(np.array(ids, np.uint32))
-                    counts[k] = len(ids)
-            return (np.concatenate(flat) if flat else np.zeros(0, np.uint32)), counts
+            plain = np.array([u.isascii() and u[u[0] == " ":].isalpha() for u in units], bool)
+            words = [u.encode() if keeps else u.lower().encode() for u, p in zip(units, plain) if p]
+            parts, counts = [np.zeros(0, np.uint32)], np.zeros(len(units), np.int64)
+            ids, counts[plain] = table.merge_together(words) if words else (parts[0], 0)
+            others = np.flatnonzero(~plain)
+            for low in range(0, len(others), 4096):
+                batch = others[low:low + 4096].tolist()
+                found = [e.ids for e in tokenizer.encode_batch_fast([units[k] for k in batch], add_special_tokens=False)]
+                counts[batch] = [len(f) for f in found]
+                parts.append(np.array([i for f in found for i in f], np.uint32))
+            out = np.empty(counts.sum(), np.uint32)
+            mine = np.repeat(plain, counts)
+            out[mine], out[~mine] = ids, np.concatenate(parts)
+            return out, counts
 
-        keeps = spec["normalizer"] is None and spec["pre_tokenizer"]["type"] == "ByteLevel"
         _ENCODERS[key] = UnitEncoder(encode_new, keeps, [t["content"] for t in spec["added_tokens"]])
     return _ENCODERS[key]
