@@ -16,21 +16,6 @@ from pyspark.sql import functions as F
 
 from rareclass.functions.columns import keyed_hash
 
-# Small tables above this many rows are joined with a shuffle instead of a broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger tables are returned as they are.
-
-    The table is cached first so the count and the later join read it once.
-    """
-    df = df.cache()
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def running_totals(df: DataFrame, keys, order_by, sums: dict, bucket,
                    prefix: str = "") -> DataFrame:
     """Add inclusive running sums of ``sums`` along ``order_by`` within ``keys``.
@@ -57,7 +42,7 @@ def running_totals(df: DataFrame, keys, order_by, sums: dict, bucket,
         *[F.coalesce(F.sum(f"_rt_b_{n}").over(before), F.lit(0)).alias(f"_rt_o_{n}")
           for n in sums],
         *[F.sum(f"_rt_b_{n}").over(whole).alias(f"{prefix}total_{n}") for n in sums])
-    joined = staged.join(sized_broadcast(offsets), keys + [b])
+    joined = staged.join(offsets, keys + [b])
     within = (Window.partitionBy(*keys, b).orderBy(*order_by)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = joined

@@ -32,7 +32,9 @@ def check_schema(df: DataFrame, contract_df: DataFrame) -> DataFrame:
               .when(F.col("spark_type").isNull(), F.lit("unexpected"))
               .when(F.col("actual_type") == F.col("spark_type"), F.lit("ok"))
               .otherwise(F.lit("wrong_type")))
-    return joined.select("column_name", status.alias("status"), "required", "nulls", "nans")
+    return joined.select("column_name", status.alias("status"), "required",
+                         *[F.when(F.col("actual_type").isNotNull(), F.coalesce(c, F.lit(0))).alias(c)
+                           for c in ("nulls", "nans")])
 
 
 def check_min_rows(df: DataFrame, minimum: int = 1000) -> DataFrame:

@@ -29,6 +29,10 @@ REG_PARAM = 1e-4
 INTERCEPT = "__intercept__"
 
 
+class NotConverged(RuntimeError):
+    """A fit whose steps were still large after the last allowed pass."""
+
+
 @dataclass
 class LinearModel:
     features: list
@@ -96,92 +100,15 @@ def right_sized(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFram
     return rows.repartition(target)
 
 
-# Models with at most this many training rows are fitted inside one task each.
-LOCAL_FIT_MAX_ROWS = 250_000
-
-
-def _newton_local(x, y, c, reg, max_iter, tol):
-    n, k = x.shape
-    mu = x.mean(axis=0)
-    sd = x.std(axis=0, ddof=1) if n > 1 else np.zeros(k)
-    sd = np.nan_to_num(sd)
-    z = np.where(sd > 0, (x - mu) / np.where(sd > 0, sd, 1.0), 0.0)
-    a = np.hstack([np.ones((n, 1)), z])
-    pen = np.full(k + 1, reg)
-    pen[0] = 0.0
-    beta = np.zeros(k + 1)
-
-    def objective(b):
-        m = a @ b
-        return float(np.sum(c * (np.logaddexp(0.0, m) - y * m))) / n + 0.5 * float(
-            np.sum(pen * b * b))
-    obj = objective(beta)
-    for _ in range(max_iter):
-        m = a @ beta
-        p = 1.0 / (1.0 + np.exp(-m))
-        g = a.T @ (c * (p - y)) / n + pen * beta
-        h = (a * (c * p * (1.0 - p))[:, None]).T @ a / n + np.diag(pen)
-        try:
-            step = np.linalg.solve(h, g)
-        except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(h, g, rcond=None)[0]
-        t = 1.0
-        for _ in range(40):
-            cand = beta - t * step
-            new_obj = objective(cand)
-            if new_obj <= obj + 1e-14 * abs(obj):
-                break
-            t /= 2
-        beta, obj = cand, new_obj
-        if np.max(np.abs(t * step)) < tol * max(1.0, np.max(np.abs(beta))):
-            break
-    return beta, mu, sd
-
-
-def _fit_local(rows: DataFrame, features, label, weight, key, reg, max_iter, tol) -> dict:
-    cols = list(features)
-    d = len(cols) + 1
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        beta, mu, sd = _newton_local(pdf[cols].to_numpy(float), pdf[label].to_numpy(float),
-                                     pdf[weight].to_numpy(float), reg, max_iter, tol)
-        g = int(pdf[key].iloc[0])
-        vals = list(beta) + list(mu) + list(sd)
-        return pd.DataFrame({"g": [g] * len(vals), "i": list(range(len(vals))), "v": vals})
-    out = (rows.select(key, label, weight, *cols).groupBy(key)
-           .applyInPandas(run, "g bigint, i int, v double").collect())
-    per: dict = {}
-    for r in out:
-        per.setdefault(r["g"], {})[r["i"]] = r["v"]
-    models = {}
-    for g, vals in per.items():
-        v = np.array([vals[i] for i in range(3 * d - 2)])
-        beta, mu, sd = v[:d], v[d:2 * d - 1], v[2 * d - 1:]
-        models[g] = LinearModel(cols, float(beta[0]), beta[1:].copy(), mu,
-                                np.where(sd > 0, sd, 0.0))
-    return models
-
-
 def fit_logistic_models(rows: DataFrame, features=FEATURES, label: str = LABEL,
                         weight: str = "weight", key: str = "_model", reg: float = REG_PARAM,
-                        max_iter: int = 60, tol: float = 1e-11,
-                        local_max_rows: int = LOCAL_FIT_MAX_ROWS) -> dict:
+                        max_iter: int = 100, tol: float = 1e-11) -> dict:
     """Fit one model per value of ``key`` (an integer column); returns ``{key: LinearModel}``.
 
-    Models whose training rows number at most ``local_max_rows`` (counted first) are
-    fitted inside one task each; larger ones by distributed Newton passes, for which
-    ``rows`` should be cached by the caller.
+    Every model takes part in the same distributed passes. A model that has not converged
+    after ``max_iter`` passes raises :class:`NotConverged`.
     """
     features = list(features)
-    sizes = {r[0]: r[1] for r in rows.groupBy(key).count().collect()}
-    small = [g for g, n in sizes.items() if n <= local_max_rows]
-    fitted = {}
-    if small:
-        fitted.update(_fit_local(rows.filter(F.col(key).isin(small)), features, label, weight,
-                                 key, reg, max_iter, tol))
-    if len(small) == len(sizes):
-        return fitted
-    rows = rows.filter(~F.col(key).isin(small))
     d = len(features) + 1
     stats = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -221,7 +148,7 @@ def fit_logistic_models(rows: DataFrame, features=FEATURES, label: str = LABEL,
                     hess[j, i] = v
             beta = s["beta"]
             obj = loss / n + 0.5 * float(np.sum(penalty * beta * beta))
-            if s["prev"] is not None and obj > s["prev"][1] + 1e-14 * abs(s["prev"][1]) \
+            if s["prev"] is not None and obj > s["prev"][1] + 1e-12 * abs(s["prev"][1]) \
                     and s["half"] < 30:
                 s["half"] += 1
                 s["beta"] = s["prev"][0] - s["step"] / (2 ** s["half"])
@@ -236,12 +163,18 @@ def fit_logistic_models(rows: DataFrame, features=FEATURES, label: str = LABEL,
             s["step"] = step
             s["half"] = 0
             s["beta"] = beta - step
-            if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))):
+            # Done when the step, or the fall of the objective that it promises, is lost in
+            # rounding; the last step is still taken.
+            if (np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta)))
+                    or g_vec @ step < 1e-18 * max(obj, 1e-6)):
                 s["done"] = True
-    fitted.update({g: LinearModel(features, float(s["beta"][0]), s["beta"][1:].copy(), s["mu"],
-                                  np.where(s["sd"] > 0, s["sd"], 0.0))
-                   for g, s in state.items()})
-    return fitted
+    source.unpersist()
+    open_models = sorted(g for g, s in state.items() if not s["done"])
+    if open_models:
+        raise NotConverged(f"no convergence in {max_iter} passes for models {open_models}")
+    return {g: LinearModel(features, float(s["beta"][0]), s["beta"][1:].copy(), s["mu"],
+                           np.where(s["sd"] > 0, s["sd"], 0.0))
+            for g, s in state.items()}
 
 
 def margin(model: LinearModel) -> F.Column:

@@ -43,7 +43,9 @@ def score_set(model_scores: DataFrame, txns: DataFrame, keep=(),
 
 
 def _amount0(amount: str = "Amount"):
-    return F.when(is_present(amount), F.col(amount)).otherwise(F.lit(0.0))
+    """The amount, 0 if missing, as a decimal: sums are exact in any order, so equal costs
+    compare as equal."""
+    return F.when(is_present(amount), F.col(amount)).otherwise(F.lit(0.0)).cast("decimal(28,6)")
 
 
 def score_points(scored: DataFrame, by=("model",), target: str = LABEL,
@@ -58,7 +60,7 @@ def score_points(scored: DataFrame, by=("model",), target: str = LABEL,
     is_pos = F.col(target) == 1
     points = scored.groupBy(*by, F.col("score").alias("threshold")).agg(
         F.count(F.lit(1)).alias("cnt"), F.count_if(is_pos).alias("pos"),
-        F.sum(F.when(is_pos, _amount0(amount)).otherwise(F.lit(0.0))).alias("pos_amount"))
+        F.sum(F.when(is_pos, _amount0(amount)).otherwise(F.lit(0).cast("decimal(28,6)"))).alias("pos_amount"))
     clipped = F.least(F.greatest(F.floor(F.col("threshold") * SCORE_BUCKETS), F.lit(0)),
                       F.lit(SCORE_BUCKETS - 1))
     cum = running_totals(points, by, [F.col("threshold").desc()],
@@ -119,7 +121,7 @@ def decision_cost(scored: DataFrame, threshold: float = 0.5, fp_cost: float = FP
     pos = F.col(target) == 1
     c = scored.groupBy(*by).agg(
         F.count_if(flagged & ~pos).alias("fp"), F.count_if(~flagged & pos).alias("fn"),
-        F.sum(F.when(~flagged & pos, _amount0(amount)).otherwise(0.0)).alias("fn_amount"))
+        F.sum(F.when(~flagged & pos, _amount0(amount)).otherwise(F.lit(0).cast("decimal(28,6)"))).cast("double").alias("fn_amount"))
     fp_total = F.col("fp") * F.lit(float(fp_cost))
     return c.select(*by, F.lit(float(threshold)).alias("threshold"), "fp", "fn",
                     fp_total.alias("fp_cost_total"),
@@ -141,7 +143,9 @@ def cost_curve(scored: DataFrame, fp_cost: float = FP_COST, by=("model",)) -> Da
         *by, F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("flagged"),
         F.lit(0).cast("bigint").alias("fp"), "fn", "fn_amount")
     curve = at_scores.unionByName(nothing)
-    return curve.withColumn("cost", F.col("fp") * F.lit(float(fp_cost)) + F.col("fn_amount"))
+    flags = F.col("fp") * F.lit(float(fp_cost)).cast("decimal(18,6)")
+    return curve.withColumn("cost", (flags + F.col("fn_amount")).cast("double")).withColumn(
+        "fn_amount", F.col("fn_amount").cast("double"))
 
 
 def optimal_cost_threshold(scored: DataFrame, fp_cost: float = FP_COST,

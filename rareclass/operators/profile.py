@@ -51,7 +51,14 @@ def column_profile(df: DataFrame, columns=None, target: str = LABEL) -> DataFram
         F.count(v).alias("count"), F.count_if(F.col("value").isNull()).alias("nulls"),
         F.count_if(F.isnan("value")).alias("nans"), F.min(v).alias("min"),
         F.max(v).alias("max"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"))
-    return out
+    return _every_column(out, columns, ["count", "nulls", "nans"])
+
+
+def _every_column(stats: DataFrame, columns, counts) -> DataFrame:
+    """``stats`` with a row for each of ``columns``, counts 0 where no row was aggregated."""
+    names = stats.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(stats, "column", "left").select(
+        *[F.coalesce(c, F.lit(0)).alias(c) if c in counts else c for c in stats.columns])
 
 
 def _gram_partials(columns, shifts):
@@ -126,7 +133,8 @@ def profile_by_class(df: DataFrame, columns=FEATURES, target: str = LABEL) -> Da
         vc = F.when(F.col(target) == cls, v)
         aggs += [F.count(vc).alias(f"n{cls}"), F.avg(vc).alias(f"mean{cls}"),
                  F.stddev_samp(vc).alias(f"sd{cls}")]
-    out = long_values(rows, columns, keep=[target]).groupBy("column").agg(*aggs)
+    out = _every_column(long_values(rows, columns, keep=[target]).groupBy("column").agg(*aggs),
+                        columns, ["n0", "n1"])
     denom = F.sqrt((F.col("sd0") * F.col("sd0") + F.col("sd1") * F.col("sd1")) / 2)
     smd = F.when(denom > 0, (F.col("mean1") - F.col("mean0")) / denom)
     return out.select("column", "n0", "n1", "mean0", "mean1", "sd0", "sd1", smd.alias("smd"))
@@ -141,12 +149,11 @@ def approx_distinct_ids_by_file(txns: DataFrame, rsd: float = 0.01,
     are recounted exactly, so counts up to ``exact_up_to`` are exact. The recount reads
     only those files' rows and collapses repeated (file, id) pairs map-side.
     """
-    from rareclass.functions.ordering import sized_broadcast
     per = txns.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("id", rsd).alias("est")).cache()
     small = per.filter(F.col("est") <= int(exact_up_to * 1.1)).select("source_file")
-    exact = (txns.join(sized_broadcast(small), "source_file", "left_semi")
+    exact = (txns.join(small, "source_file", "left_semi")
              .groupBy("source_file").agg(F.count_distinct("id").alias("exact")))
     return per.join(exact, "source_file", "left").select(
         "source_file", "rows", F.coalesce(F.col("exact"), F.col("est")).cast("bigint")

@@ -119,17 +119,16 @@ def _outside(c, lower, upper):
     return is_present(c) & ((F.col(c) < F.lit(lower)) | (F.col(c) > F.lit(upper)))
 
 
-def count_outliers(df: DataFrame, fences: DataFrame) -> DataFrame:
+def count_outliers(df: DataFrame, fences: DataFrame, columns=FEATURES) -> DataFrame:
     """Add ``outliers``: values strictly outside each column's fences.
 
     The fences table has one row per column, so it is broadcast to the long form of
     ``df`` and the counts are one aggregation by column.
     """
     fences = fences.cache()
-    names = [r["column"] for r in fences.select("column").collect()]
     bounds = F.broadcast(fences.select("column", F.col("lower").alias("_lo"),
                                        F.col("upper").alias("_hi")))
-    long_df = unpivot(df, names).filter(is_present("value"))
+    long_df = unpivot(df, columns).filter(is_present("value"))
     counts = long_df.join(bounds, "column").groupBy("column").agg(
         F.count_if((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi")))
         .alias("outliers"))
@@ -139,13 +138,13 @@ def count_outliers(df: DataFrame, fences: DataFrame) -> DataFrame:
 
 def iqr_outliers(df: DataFrame, columns=FEATURES, k: float = 1.5) -> DataFrame:
     """Exact fences per column and the count of values strictly outside them."""
-    return count_outliers(df, iqr_fences(df, columns, k)).select(
+    return count_outliers(df, iqr_fences(df, columns, k), columns).select(
         "column", "n", "q1", "q3", "lower", "upper", "outliers")
 
 
 def approx_iqr_outliers(df: DataFrame, columns=FEATURES, k: float = 1.5) -> DataFrame:
     """Approximate quartiles, exact fences from them and exact outlier counts."""
-    return count_outliers(df, approx_iqr_fences(df, columns, k)).select(
+    return count_outliers(df, approx_iqr_fences(df, columns, k), columns).select(
         "column", "n", "q1", "q3", "lower", "upper", "outliers")
 
 

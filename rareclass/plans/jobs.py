@@ -13,6 +13,7 @@ from rareclass.operators import (checks, current, drift, metrics, profile, quant
 from rareclass.operators.contract import Contract
 from rareclass.plans import eda, validation
 from rareclass.session import job_dir
+from rareclass.sources.deliveries import with_extension, write_by_file
 from rareclass.tables import read_table
 
 
@@ -329,12 +330,11 @@ def _contract(spark, base_dir):
     return Contract.from_table(read_table(spark, base_dir, "contract_columns"))
 
 
-def _land(spark, name, landed, bad_lines, bad_files):
+def _land(spark, name, files, landed, bad_lines, bad_files):
     out = job_dir(spark, name)
-    from rareclass.sources.deliveries import write_by_file
     landed = landed.cache()
-    write_by_file(landed, out + "/rows")
-    write_by_file(bad_lines, out + "/quarantine_lines")
+    write_by_file(landed, out + "/rows", files)
+    write_by_file(bad_lines, out + "/quarantine_lines", files)
     bad_files.write.mode("overwrite").parquet(out + "/quarantine_files")
     return landed
 
@@ -343,17 +343,17 @@ def land_csv_deliveries(spark, base_dir):
     """Lands rows partitioned by file (reruns replace a file's rows) and quarantines
     malformed lines and files lacking a required column."""
     from rareclass.sources import deliveries as dl
-    landed, bad_lines, bad_files = dl.land_csv_deliveries(
-        read_table(spark, base_dir, "deliveries"), _contract(spark, base_dir))
-    return _land(spark, "land_csv_deliveries", landed, bad_lines, bad_files)
+    files = with_extension(read_table(spark, base_dir, "deliveries"), ".csv")
+    landed, bad_lines, bad_files = dl.land_csv_deliveries(files, _contract(spark, base_dir))
+    return _land(spark, "land_csv_deliveries", files, landed, bad_lines, bad_files)
 
 
 def land_zip_deliveries(spark, base_dir):
     """Lands the CSV members of ZIP deliveries; an unreadable archive fails the job."""
     from rareclass.sources import archives
-    landed, bad_lines, bad_files = archives.land_zip_deliveries(
-        read_table(spark, base_dir, "deliveries"), _contract(spark, base_dir))
-    return _land(spark, "land_zip_deliveries", landed, bad_lines, bad_files)
+    files = with_extension(read_table(spark, base_dir, "deliveries"), ".zip")
+    landed, bad_lines, bad_files = archives.land_zip_deliveries(files, _contract(spark, base_dir))
+    return _land(spark, "land_zip_deliveries", files, landed, bad_lines, bad_files)
 
 
 def extract_archive_members(spark, base_dir):

@@ -69,7 +69,7 @@ def run_validation_stage(txns: DataFrame, contract_df: DataFrame, report_path: s
     report = validation_report(txns, contract_df, **kw).cache()
     write_json_document(report, report_path, "validation")
     if fail:
-        failed = report.filter(F.col("status") == "fail").limit(5).collect()
+        failed = report.filter(F.col("status") == "fail").collect()
         if failed:
             names = ", ".join(f"{r['check_name']}:{r['subject']}" for r in failed)
             raise StageFailed(f"validation failed: {names}")

@@ -11,7 +11,7 @@ independent, so the work spreads over files and, after the line explode, over li
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.operators.contract import Contract
@@ -207,21 +207,31 @@ def file_key(path_col) -> F.Column:
 WRITE_SLICES = 8
 
 
-def write_by_file(rows: DataFrame, dest: str, path_col: str = "source_file") -> None:
-    """Write rows partitioned by file, replacing only the partitions of the files present.
+def write_by_file(rows: DataFrame, dest: str, files: DataFrame,
+                  path_col: str = "source_file") -> None:
+    """Write rows partitioned by file, replacing the partitions of all processed files.
 
-    A rerun of the same files replaces their rows and never duplicates them. Rows are
-    grouped by file and a deterministic slice of the line number, so a large file is
-    written by several tasks.
+    ``files`` lists the processed files by ``path``. A rerun replaces their rows and never
+    duplicates them. A file without rows gets one row without a line number in place of
+    what it had before; :func:`read_by_file` leaves such rows out. Rows are grouped by file
+    and a deterministic slice of the line number, so a large file is written by several
+    tasks.
     """
-    slice_key = F.pmod(F.xxhash64(F.col("line_no") if "line_no" in rows.columns
-                                  else F.struct(*rows.columns)), F.lit(WRITE_SLICES))
+    empty = files.select(F.col("path").alias(path_col)).distinct().join(
+        rows.select(path_col), path_col, "left_anti")
+    rows = rows.unionByName(empty, allowMissingColumns=True)
+    slice_key = F.pmod(F.xxhash64("line_no"), F.lit(WRITE_SLICES))
     (rows.withColumn("file_key", file_key(F.col(path_col)))
      .repartition("file_key", slice_key)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_key").parquet(dest))
 
 
+def read_by_file(spark: SparkSession, dest: str) -> DataFrame:
+    """The rows that :func:`write_by_file` wrote to ``dest``."""
+    return spark.read.parquet(dest).filter(F.col("line_no").isNotNull()).drop("file_key")
+
+
 # ---- landing log ----------------------------------------------------------------------
 
 LOG_SCHEMA = ("path string, length bigint, modification_time timestamp, row_count bigint, "

@@ -38,10 +38,11 @@ def read_log(spark: SparkSession, log_dir: str, seed: DataFrame | None = None) -
 
 def ingest_pending(spark: SparkSession, delivery_files: DataFrame, contract: Contract,
                    log_dir: str, landed_dir: str, kind: str = "csv",
-                   seed_log: DataFrame | None = None, now: _dt.datetime | None = None
-                   ) -> DataFrame:
+                   seed_log: DataFrame | None = None, now: _dt.datetime | None = None,
+                   force: bool = False) -> DataFrame:
     """Land all pending files of ``kind`` ('csv' or 'zip') and return per processed file
-    ``(path, rows_landed, malformed)``. Unknown kinds fail before anything is read."""
+    ``(path, rows_landed, malformed)``. ``force`` lands every file again, logged or not.
+    Unknown kinds fail before anything is read."""
     if kind not in KINDS:
         raise ValueError(f"unknown source kind {kind!r}; expected one of {KINDS}")
     log = read_log(spark, log_dir, seed_log)
@@ -50,7 +51,8 @@ def ingest_pending(spark: SparkSession, delivery_files: DataFrame, contract: Con
     keys = ["path", "length", "modification_time"]
     # The pending list is written first: everything after it depends on the log only
     # through this fixed list, so appending to the log cannot change what this run does.
-    dl.with_extension(dl.pending_deliveries(delivery_files, log), "." + kind) \
+    wanted = delivery_files if force else dl.pending_deliveries(delivery_files, log)
+    dl.with_extension(wanted, "." + kind) \
         .select(*keys).write.mode("overwrite").parquet(f"{run_dir}/pending")
     pending = spark.read.parquet(f"{run_dir}/pending")
     todo = delivery_files.join(pending, keys, "left_semi").cache()
@@ -60,8 +62,8 @@ def ingest_pending(spark: SparkSession, delivery_files: DataFrame, contract: Con
         landed, bad_lines, _ = archives.land_zip_deliveries(todo, contract)
     landed = landed.cache()
     bad_lines = bad_lines.cache()
-    dl.write_by_file(landed, f"{landed_dir}/rows")
-    dl.write_by_file(bad_lines, f"{landed_dir}/quarantine")
+    dl.write_by_file(landed, f"{landed_dir}/rows", pending)
+    dl.write_by_file(bad_lines, f"{landed_dir}/quarantine", pending)
     good = landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_landed"))
     bad = bad_lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("malformed"))
     (pending.join(good, F.col("path") == F.col("source_file"), "left").drop("source_file")
@@ -84,7 +86,7 @@ def ingest_pending(spark: SparkSession, delivery_files: DataFrame, contract: Con
 def landed_rows(spark: SparkSession, landed_dir: str, paths: DataFrame | None = None
                 ) -> DataFrame:
     """Rows landed so far (optionally only for the files in ``paths``)."""
-    rows = spark.read.parquet(f"{landed_dir}/rows").drop("file_key")
+    rows = dl.read_by_file(spark, f"{landed_dir}/rows")
     if paths is not None:
         rows = rows.join(paths.select(F.col("path").alias("source_file")), "source_file",
                          "left_semi")

@@ -5,8 +5,8 @@ row at the latest ``ingested_at`` (see :mod:`rareclass.operators.current`); in u
 mode each micro-batch emits the ids it touched. The batch is merged into the target:
 touched ids are removed from the previous version and their current rows, if any,
 added; conflicting ids therefore lose their row. Each batch writes a new version folder
-named by its batch id, so a replayed batch rewrites the same version and a restart
-reaches the same final table whatever the arrival order.
+named by its batch id and built from the version before it, so a replayed batch rewrites
+the same version and a restart reaches the same final table whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def latest_version(spark: SparkSession, target_dir: str):
+def latest_version(spark: SparkSession, target_dir: str, below: int | None = None):
+    """Number of the latest complete version, or of the latest one before ``below``."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(target_dir)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -25,6 +26,7 @@ def latest_version(spark: SparkSession, target_dir: str):
     nums = sorted(int(v.split("=", 1)[1]) for v in versions if v.startswith("version="))
     done = [n for n in nums if fs.exists(jvm.org.apache.hadoop.fs.Path(
         f"{target_dir}/version={n}/_SUCCESS"))]
+    done = [n for n in done if below is None or n < below]
     return done[-1] if done else None
 
 
@@ -46,9 +48,7 @@ def _merge(columns, target_dir: str):
         updates = spark.read.parquet(staged)
         current = updates.filter(F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).select(
             *[F.col("id") if c == "id" else F.col(f"_hi.r.{c}").alias(c) for c in columns])
-        prev_v = latest_version(spark, target_dir)
-        if prev_v is not None and prev_v >= epoch:
-            prev_v = max((v for v in [prev_v] if v < epoch), default=None)
+        prev_v = latest_version(spark, target_dir, below=epoch)
         if prev_v is not None:
             prev = spark.read.parquet(f"{target_dir}/version={prev_v}")
             kept = prev.join(updates.select("id"), "id", "left_anti")

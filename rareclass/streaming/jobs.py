@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rareclass.operators.contract import Contract
 from rareclass.session import fresh_run_dir
+from rareclass.sources.deliveries import read_by_file
 from rareclass.streaming import current, landing, monitors
 from rareclass.tables import read_table, table_path
 
@@ -31,7 +32,7 @@ def stream_land_csv_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     q = landing.start_landing(_stream(spark, base_dir, "deliveries"), contract, run + "/out",
                               run + "/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(run + "/out/rows").drop("file_key").select(
+    return read_by_file(spark, run + "/out/rows").select(
         *contract.names, "source_file", "line_no")
 
 

@@ -33,8 +33,8 @@ def _land_batch(contract: Contract, out_dir: str):
         files = dl.with_extension(batch, ".csv").cache()
         landed, bad_lines, bad_files = dl.land_csv_deliveries(files, contract)
         landed = landed.cache()
-        dl.write_by_file(landed, f"{out_dir}/rows")
-        dl.write_by_file(bad_lines, f"{out_dir}/quarantine_lines")
+        dl.write_by_file(landed, f"{out_dir}/rows", files)
+        dl.write_by_file(bad_lines, f"{out_dir}/quarantine_lines", files)
         bad_files.withColumn("batch_id", F.lit(epoch)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
             .parquet(f"{out_dir}/quarantine_files")

@@ -81,3 +81,16 @@ def test_curve_independent_of_partitioning(scored):
     a = sorted(metrics.pr_curve(scored.repartition(1)).collect())
     b = sorted(metrics.pr_curve(scored.repartition(7, "id")).collect())
     assert a == b
+
+
+def test_equal_costs_choose_the_fewest_flags(spark):
+    """Each positive's amount equals the cost of the false positive just above it, so every
+    second threshold ties; the amounts have no exact binary form."""
+    rows, score = [], 1.0
+    for k in range(40):
+        for label, amount in ((0, 9.99), (1, 0.1)):
+            rows.append(("m", len(rows), label, amount, round(score, 4)))
+            score -= 0.011
+    scored = spark.createDataFrame(rows, "model string, id bigint, Class int, Amount double, score double")
+    best = one(metrics.optimal_cost_threshold(scored, 0.1))
+    assert best.flagged == 0 and best.threshold is None and best.cost == pytest.approx(4.0)

@@ -174,3 +174,26 @@ def test_listing_a_landing_folder(spark, contract, scratch_dir):
     assert [r.id for r in landed.collect()] == [1]
     with pytest.raises(Exception):
         dl.list_deliveries(spark, os.path.join(scratch_dir, "missing")).collect()
+
+
+@pytest.mark.parametrize("content, malformed", [
+    (HEADER + "\n", 0), (HEADER + "\nx,y\n", 1), ("id,Amount\n1,2\n", 1)])
+def test_changed_file_without_rows_loses_its_old_ones(spark, contract, scratch_dir, content, malformed):
+    """The changed contents are made up: header only, fully malformed, columns missing."""
+    log_dir, landed_dir = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "landed")
+    v1 = {"a.csv": (HEADER + "\n" + line(1) + "\n" + line(2) + "\n").encode()}
+    ingest.ingest_pending(spark, listing(spark, v1), contract, log_dir, landed_dir)
+    later = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    files = listing(spark, {"a.csv": content.encode()}, later)
+    done = ingest.ingest_pending(spark, files, contract, log_dir, landed_dir).collect()
+    assert [(r.rows_landed, r.malformed) for r in done] == [(0, malformed)]
+    assert ingest.landed_rows(spark, landed_dir).count() == 0
+
+
+def test_forced_ingestion_lands_files_again(spark, contract, scratch_dir):
+    log_dir, landed_dir = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "landed")
+    files = listing(spark, {"a.csv": (HEADER + "\n" + line(1) + "\n").encode()})
+    ingest.ingest_pending(spark, files, contract, log_dir, landed_dir)
+    again = ingest.ingest_pending(spark, files, contract, log_dir, landed_dir, force=True)
+    assert [r.rows_landed for r in again.collect()] == [1]
+    assert ingest.landed_rows(spark, landed_dir).count() == 1

@@ -74,3 +74,19 @@ def test_stream_landing_restart_lands_once(spark, scratch_dir):
                           ckpt).awaitTermination()
     assert _rows(spark.read.parquet(out + "/rows")) == first
     assert spark.read.parquet(out + "/landing_log").count() == log_rows
+
+
+def test_replayed_batch_keeps_earlier_rows(spark, scratch_dir):
+    import datetime as dt
+    from rareclass.streaming import current
+    merge = current._merge(["id", "x", "ingested_at"], scratch_dir)
+    when = dt.datetime(2026, 3, 1)
+
+    def updates(ids):
+        row = "named_struct('x', x, 'ingested_at', ingested_at)"
+        return spark.createDataFrame([(i, i * 10, when) for i in ids], "id long, x long, ingested_at timestamp").selectExpr(
+            "id", f"named_struct('t', ingested_at, 'r', {row}) as _hi", f"named_struct('t', 0L, 'r', {row}) as _lo")
+
+    for epoch, ids in ((0, [1, 2, 3]), (1, [4]), (1, [4])):
+        merge(updates(ids), epoch)
+    assert sorted(r.id for r in current.read_current(spark, scratch_dir).collect()) == [1, 2, 3, 4]
