@@ -12,6 +12,7 @@ toxic texts, which also starts two dimensions of their vectors.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -155,16 +156,21 @@ def _step(model: Params, adam: Adam, tables: dict[str, Adam], windows: WordWindo
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic") -> Params:
     """Train on at most ``per_label`` toxic and twice as many other texts, picked by a hash of
-    their ids. Rows with a null id, text or label, or with a label other than 0 or 1, are not
-    used."""
+    their ids. One task trains on this sample. Rows with a null id, text or label, or with a
+    label other than 0 or 1, are not used."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where(
         "id is not null and toxic in (0, 1)").dropDuplicates(["id"])
     picked = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("id"), "id").limit(n)
               for y, n in ((1, per_label), (0, 2 * per_label))]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where(
-        "text is not null").join(F.broadcast(picked[0].unionAll(picked[1])), "id").dropDuplicates(["id"]).toPandas()
-    rows = rows.sort_values("id")
-    return train(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64))
+        "text is not null").join(F.broadcast(picked[0].unionAll(picked[1])), "id").dropDuplicates(["id"])
+
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        return pd.DataFrame({"model": [pickle.dumps(train(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64)))]})
+
+    found = rows.groupBy().applyInPandas(learn, "model binary").collect()
+    return pickle.loads(found[0].model) if found else train([], np.zeros(0, np.int64))
 
 
 def score_toxicity(docs: DataFrame, model: Params, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
