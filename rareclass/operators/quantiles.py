@@ -1,11 +1,11 @@
 """Exact and approximate quantiles, and interquartile-range outlier fences.
 
-Exact quantiles never gather a column into one buffer. Values are first collapsed to
-distinct values with their multiplicity (map-side combine, so a value held by a third of
-all rows is one row). Running counts over the sorted distinct values come from
-:func:`running_totals`, bucketed by a monotone log-scale code of the value, and each
-distinct value then reports the 0-based sorted positions it covers. A quantile at
-``p`` interpolates linearly between the values at positions ``floor(p*(n-1))`` and
+Exact quantiles never gather a column into one buffer. Approximate quantiles first bracket
+each wanted position, with a margin of several times their error. Values below a bracket are
+only counted, and those inside it are collapsed to distinct values with their multiplicity
+(map-side combine, so a value held by a third of all rows is one row). Running counts over
+these few values tell which one covers the position. A quantile at ``p`` interpolates
+linearly between the values at the 0-based sorted positions ``floor(p*(n-1))`` and
 ``ceil(p*(n-1))``.
 
 Approximate quantiles use ``percentile_approx`` with a rank error of ``n / accuracy``.
@@ -23,6 +23,8 @@ from rareclass.functions.ordering import running_totals
 VALUE_BUCKETS_PER_UNIT = 4096
 # percentile_approx accuracy; the rank error is at most n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10_000
+# Half width of the bracket around a wanted quantile, as a share of the values.
+BRACKET = 5 / APPROX_ACCURACY
 
 
 def value_bucket(c, per_unit: int = VALUE_BUCKETS_PER_UNIT) -> F.Column:
@@ -45,31 +47,35 @@ def unpivot(df: DataFrame, columns, keep=(), name: str = "column", value: str =
 def exact_quantiles(long_df: DataFrame, groups, value: str, probs) -> DataFrame:
     """``(groups..., p, value, n)`` for each group with values and each ``p`` in ``probs``.
 
-    Null and NaN values are ignored; repeats count.
+    Null and NaN values are ignored; repeats count. ``groups`` must tell few groups apart,
+    such as columns or classes: a table of their brackets is sent to every task.
     """
     groups = list(groups)
+    probs = [float(p) for p in probs]
     vals = long_df.filter(is_present(value)).select(*groups, F.col(value).alias("_v"))
-    counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    cum = running_totals(counts, groups, ["_v"], {"w": F.col("_w")},
-                         bucket=value_bucket(F.col("_v")), prefix="_")
-    n = F.col("_total_w")
-    before = F.col("_cum_w") - F.col("_w")
-    targets = []
-    for p in probs:
-        pos = F.lit(float(p)) * (n - 1).cast("double")
-        targets.append(F.struct(F.lit(float(p)).alias("p"), F.lit(0).alias("hi"),
-                                F.floor(pos).alias("j"), pos.alias("pos")))
-        targets.append(F.struct(F.lit(float(p)).alias("p"), F.lit(1).alias("hi"),
-                                F.ceil(pos).alias("j"), pos.alias("pos")))
-    hits = F.filter(F.array(*targets),
-                    lambda t: (t["j"] >= before) & (t["j"] < F.col("_cum_w")))
-    picked = cum.select(*groups, "_v", n.alias("n"), F.explode(hits).alias("t"))
-    per_p = picked.groupBy(*groups, F.col("t.p").alias("p")).agg(
-        F.max(F.when(F.col("t.hi") == 0, F.col("_v"))).alias("lo"),
-        F.max(F.when(F.col("t.hi") == 1, F.col("_v"))).alias("hiv"),
-        F.max("t.pos").alias("pos"), F.max("n").alias("n"))
-    frac = F.col("pos") - F.floor("pos")
-    q = F.when(frac == 0, F.col("lo")).otherwise(F.col("lo") + frac * (F.col("hiv") - F.col("lo")))
+    ends = [end for p in probs for end in (max(0.0, p - BRACKET), min(1.0, p + BRACKET))]
+    sketch = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
+                                       F.percentile_approx("_v", ends, APPROX_ACCURACY).alias("_q"))
+    # Rounding moves a position by up to two, which only a bracket of enough values allows for.
+    wide = F.col("n") * BRACKET > 10
+    brackets = sketch.select(*groups, "n", F.inline(F.array(*[
+        F.struct(F.lit(p).alias("p"),
+                 F.when(wide & F.lit(p > BRACKET), F.col("_q")[2 * i]).otherwise(float("-inf")).alias("_lo"),
+                 F.when(wide & F.lit(p < 1 - BRACKET), F.col("_q")[2 * i + 1]).otherwise(float("inf")).alias("_hi"))
+        for i, p in enumerate(probs)])))
+    # Values below a bracket only count, as one null that sorts first.
+    near = vals.join(F.broadcast(brackets), groups).filter(F.col("_v") <= F.col("_hi")).select(
+        *groups, "p", "n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v"))
+    counts = near.groupBy(*groups, "p", "n", "_v").agg(F.count(F.lit(1)).alias("_w"))
+    cum = running_totals(counts, [*groups, "p"], ["_v"], {"w": F.col("_w")}, prefix="_",
+                         bucket=F.coalesce(value_bucket(F.col("_v")), F.lit(-(1 << 63))))
+    pos = F.col("p") * (F.col("n") - 1).cast("double")
+    covers = lambda j: (j >= F.col("_cum_w") - F.col("_w")) & (j < F.col("_cum_w"))
+    per_p = cum.groupBy(*groups, "p", "n").agg(
+        F.max(F.when(covers(F.floor(pos)), F.col("_v"))).alias("lo"),
+        F.max(F.when(covers(F.ceil(pos)), F.col("_v"))).alias("hi"))
+    frac = pos - F.floor(pos)
+    q = F.when(frac == 0, F.col("lo")).otherwise(F.col("lo") + frac * (F.col("hi") - F.col("lo")))
     return per_p.select(*groups, "p", q.alias("value"), F.col("n").cast("bigint").alias("n"))
 
 

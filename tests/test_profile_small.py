@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +34,17 @@ def test_exact_quantiles_interpolate(spark):
     assert got == {0.0: 1.0, 0.25: 1.75, 0.5: 2.5, 1.0: 4.0}
 
 
+@pytest.mark.parametrize("kind", ["spread", "narrow", "tied"])
+def test_exact_quantiles_of_many_values(spark, kind):
+    """Enough values that brackets leave most of them out; numpy's linear quantiles decide."""
+    x = np.random.default_rng(5).standard_normal(60_000)
+    x = {"spread": np.exp(4 * x), "narrow": 1 + 1e-9 * x, "tied": np.round(x)}[kind]
+    probs = (0.0, 0.0003, 0.01, 0.25, 0.5, 0.77, 0.9998, 1.0)
+    long_df = spark.createDataFrame(pd.DataFrame({"g": np.arange(len(x)) % 2, "x": x})).repartition(7)
+    got = {(r.g, r.p): r.value for r in quantiles.exact_quantiles(long_df, ["g"], "x", probs).collect()}
+    assert got == {(g, p): pytest.approx(np.quantile(x[g::2], p), rel=1e-14) for g in (0, 1) for p in probs}
+
+
 def test_quantiles_ignore_null_and_nan(spark):
     df = spark.createDataFrame([(1.0,), (None,), (float("nan"),), (3.0,)], "x double")
     r = quantiles.iqr_outliers(df, ["x"]).collect()[0]
