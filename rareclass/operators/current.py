@@ -50,8 +50,15 @@ def current_txns(txns: DataFrame) -> DataFrame:
 
 
 def labelled(txns: DataFrame) -> DataFrame:
-    """Current rows whose label is 0 or 1."""
-    return current_txns(txns).filter(F.col(LABEL).isin(0, 1))
+    """Current rows whose label is 0 or 1. Rows without an id are no transaction's."""
+    return current_txns(txns.filter(F.col("id").isNotNull())).filter(F.col(LABEL).isin(0, 1))
+
+
+def newest_version(rows: DataFrame, order, key: str = "id") -> DataFrame:
+    """The row of each ``key`` that comes last by the columns ``order``."""
+    last = rows.groupBy(key).agg(F.max_by(
+        F.struct(*[c for c in rows.columns if c != key]), F.struct(*order)).alias("_r"))
+    return last.select(key, "_r.*")
 
 
 def labelled_complete(txns: DataFrame, features=FEATURES) -> DataFrame:

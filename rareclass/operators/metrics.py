@@ -8,6 +8,7 @@ order, bucketed on the score's position in [0, 1] so no group is ranked by one t
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,6 +160,75 @@ def optimal_cost_threshold(scored: DataFrame, fp_cost: float = FP_COST,
     return best.select(*by, "b.threshold", "b.flagged", "b.fp", "b.fn", "b.cost")
 
 
+def _cheapest_corners(points: pd.DataFrame) -> pd.DataFrame:
+    """The points ``(fp, fn)`` that alone minimise ``a * fp + b * fn`` for a range of positive
+    prices: the corners of the lower left hull."""
+    points = points.sort_values(["fp", "fn"])
+    before = points["fn"].cummin().shift()
+    corners: list[tuple[int, int, int]] = []
+    for at, fp, fn in points[before.isna() | (points["fn"] < before)][["fp", "fn"]].itertuples():
+        while len(corners) > 1:
+            (_, x0, y0), (_, x1, y1) = corners[-2:]
+            if (y0 - y1) * (fp - x1) > (y1 - fn) * (x1 - x0):
+                break
+            corners.pop()
+        corners.append((at, fp, fn))
+    return points.loc[[at for at, _, _ in corners]]
+
+
+def miss_price_thresholds(scored: DataFrame, fp_cost: float = FP_COST) -> DataFrame:
+    """Each model's cheapest threshold for every flat price of a missed positive.
+
+    One row per threshold (null flags nothing) that alone is cheapest from ``price_from`` to
+    ``price_to`` (null: no end), a false alarm costing ``fp_cost``. Every task first keeps the
+    corners among its own candidates; few are left to compare in the end.
+    """
+    curve = cost_curve(scored, fp_cost).select("model", "threshold", "fp", "fn")
+
+    def reduce_part(batches):
+        kept = None
+        for batch in batches:
+            batch = pd.concat([kept, batch], ignore_index=True) if kept is not None else batch
+            parts = [_cheapest_corners(rows) for _, rows in batch.groupby("model")]
+            kept = pd.concat(parts, ignore_index=True) if parts else None
+        if kept is not None:
+            yield kept
+
+    def price(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = _cheapest_corners(rows)
+        turn = fp_cost * rows["fp"].diff() / -rows["fn"].diff()
+        return rows.assign(price_from=turn.fillna(0.0), price_to=turn.shift(-1))
+
+    priced = curve.mapInPandas(reduce_part, curve.schema).groupBy("model").applyInPandas(
+        price, "model string, threshold double, price_from double, price_to double, fp bigint, fn bigint")
+    missing = lambda c: F.when(~F.isnan(c), F.col(c)).alias(c)
+    return priced.select("model", missing("threshold"), "price_from", missing("price_to"), "fp", "fn")
+
+
+def compare_models(scored: DataFrame, threshold: float = 0.5, fp_cost: float = FP_COST) -> DataFrame:
+    """Every two models on the rows that both have scored: average precision and cost of each,
+    and how many rows only one of them decides rightly."""
+    a = scored.select("id", LABEL, "Amount", F.col("model").alias("model_a"), F.col("score").alias("_a"))
+    b = scored.select("id", F.col("model").alias("model_b"), F.col("score").alias("_b"))
+    both = a.join(b, "id").filter(F.col("model_a") < F.col("model_b"))
+    pair = ["model_a", "model_b"]
+    right = lambda c: (F.col(c) >= threshold) == (F.col(LABEL) == 1)
+    counts = both.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("positives"),
+        F.count_if(right("_a") & ~right("_b")).alias("only_a_right"),
+        F.count_if(right("_b") & ~right("_a")).alias("only_b_right"))
+    sides = both.select(*pair, "id", LABEL, "Amount", F.inline(F.array(
+        F.struct(F.lit("a").alias("side"), F.col("_a").alias("score")),
+        F.struct(F.lit("b").alias("side"), F.col("_b").alias("score")))))
+    by = (*pair, "side")
+    each = average_precision(sides, by).select(*by, "ap").join(
+        decision_cost(sides, threshold, fp_cost, by).select(*by, "cost"), list(by))
+    of = lambda c, side: F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{c}_{side}")
+    wide = each.groupBy(*pair).agg(*[of(c, side) for c in ("ap", "cost") for side in "ab"])
+    return counts.join(wide, pair).select(*pair, "n", "positives", "ap_a", "ap_b", "cost_a", "cost_b",
+                                          "only_a_right", "only_b_right")
+
+
 def threshold_for_recall(scored: DataFrame, target: float = 0.90, by=("model",)) -> DataFrame:
     """The highest distinct score whose recall reaches ``target``, with its precision."""
     by = list(by)

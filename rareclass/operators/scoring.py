@@ -145,6 +145,23 @@ def top_contributions(rows: DataFrame, weights: DataFrame, top_k: int = 3,
                               "contribution double", rows.sparkSession)
 
 
+def alerts(rows: DataFrame, weights: DataFrame, threshold: float = 0.5, top_k: int = 3,
+           features=FEATURES) -> DataFrame:
+    """Rows that a model scores at ``threshold`` or more, with ``reasons``: the up to
+    ``top_k`` features that speak most for the positive class, ties by name."""
+    frames = []
+    for name, (b, params) in load_linear_models(weights, features).items():
+        parts = F.array(*[F.struct((-F.lit(params[f][0]) * _z(f, *params[f][1:])).alias("against"),
+                                   F.lit(f).alias("feature")) for f in features])
+        reasons = F.slice(F.array_sort(F.filter(parts, lambda p: p["against"] < 0)), 1, top_k)
+        frames.append(rows.select(
+            F.lit(name).alias("model"), "id", sigmoid(margin_expr(b, params, features)).alias("score"),
+            "Amount", "source_file", reasons["feature"].alias("reasons"))
+            .filter(F.col("score") >= threshold))
+    return _union_all(frames, "model string, id bigint, score double, Amount double, "
+                              "source_file string, reasons array<string>", rows.sparkSession)
+
+
 def with_gaussian_noise(rows: DataFrame, sigma_col: str, spreads: dict, seed: int = 7,
                         features=FEATURES) -> DataFrame:
     """Replace each feature x by ``x + sigma * spread * e`` with e a standard normal draw.

@@ -4,6 +4,8 @@ DataFrame. Jobs that also write outputs put them under :func:`rareclass.session.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -247,6 +249,14 @@ def optimal_cost_threshold(spark, base_dir):
     return metrics.optimal_cost_threshold(_scored(spark, base_dir), 3.0)
 
 
+def miss_price_thresholds(spark, base_dir):
+    return metrics.miss_price_thresholds(_scored(spark, base_dir), 3.0)
+
+
+def compare_models(spark, base_dir):
+    return metrics.compare_models(_scored(spark, base_dir), 0.5, 3.0)
+
+
 def calibration_bins(spark, base_dir):
     return metrics.calibration_bins(_scored(spark, base_dir), 10)
 
@@ -300,6 +310,24 @@ def top_contributions(spark, base_dir):
                                      read_table(spark, base_dir, "model_weights"), 3)
 
 
+def alert_new_transactions(spark, base_dir):
+    """Suspected frauds in CSV files that the log does not list as landed. Rows that cannot be
+    scored go to a side table with the reason."""
+    from rareclass.sources import deliveries as dl
+    files = read_table(spark, base_dir, "backlog_files")
+    keys = ["path", "length", "modification_time"]
+    new = files.join(read_table(spark, base_dir, "backlog_log"), keys, "left_anti")
+    landed, _, _ = dl.land_csv_deliveries(new, _contract(spark, base_dir))
+    arrival = new.select(F.col("path").alias("source_file"), "modification_time")
+    reason = F.when(F.col("id").isNull(), "no id").when(~all_present(FEATURES), "missing feature")
+    rows = landed.join(arrival, "source_file").withColumn("reason", reason)
+    rows.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        job_dir(spark, "alert_new_transactions") + "/not_scored")
+    newest = current.newest_version(rows.filter(F.col("reason").isNull()).drop("reason"),
+                                    ["modification_time", "source_file", "line_no"])
+    return scoring.alerts(newest, read_table(spark, base_dir, "model_weights"), 0.5, 3)
+
+
 NOISE_SIGMAS = (0.0, 0.01, 0.05, 0.10, 0.20)
 
 
@@ -351,7 +379,7 @@ def land_csv_deliveries(spark, base_dir):
 def land_zip_deliveries(spark, base_dir):
     """Lands the CSV members of ZIP deliveries; an unreadable archive fails the job."""
     from rareclass.sources import archives
-    files = with_extension(read_table(spark, base_dir, "deliveries"), ".zip")
+    files = with_extension(read_table(spark, base_dir, "backlog_files"), ".zip")
     landed, bad_lines, bad_files = archives.land_zip_deliveries(files, _contract(spark, base_dir))
     return _land(spark, "land_zip_deliveries", files, landed, bad_lines, bad_files)
 
@@ -385,18 +413,21 @@ def delivery_header_check(spark, base_dir):
 def read_report_documents(spark, base_dir):
     """Fails, naming the document, when any JSON report does not parse."""
     from rareclass.sources.reports import read_report_documents as read_docs
-    return read_docs(read_table(spark, base_dir, "deliveries"))
+    return read_docs(read_table(spark, base_dir, "backlog_files"))
 
 
-def ingest_pending_deliveries(spark, base_dir, kind: str = "csv"):
-    """One ingestion run in a fresh state folder whose log starts from the given log."""
+def ingest_pending_deliveries(spark, base_dir, kinds=("csv", "zip")):
+    """One ingestion run per source kind, in a fresh state folder whose log starts from the
+    given log; the processed files of all runs."""
     from rareclass.session import fresh_run_dir
     from rareclass.sources import ingest
     run = fresh_run_dir(spark, "ingest_pending_deliveries")
-    return ingest.ingest_pending(
-        spark, read_table(spark, base_dir, "deliveries"), _contract(spark, base_dir),
-        log_dir=run + "/landing_log", landed_dir=run + "/landed", kind=kind,
-        seed_log=read_table(spark, base_dir, "landing_log"))
+    files, contract = read_table(spark, base_dir, "backlog_files"), _contract(spark, base_dir)
+    runs = [ingest.ingest_pending(spark, files, contract, log_dir=run + "/landing_log",
+                                  landed_dir=run + "/landed", kind=kind,
+                                  seed_log=read_table(spark, base_dir, "backlog_log"))
+            for kind in kinds]
+    return reduce(DataFrame.unionByName, runs)
 
 
 def ingest_and_validate(spark, base_dir):
@@ -406,9 +437,9 @@ def ingest_and_validate(spark, base_dir):
     from rareclass.session import fresh_run_dir
     run = fresh_run_dir(spark, "ingest_and_validate")
     return stages.ingest_and_validate(
-        spark, read_table(spark, base_dir, "deliveries"),
+        spark, read_table(spark, base_dir, "backlog_files"),
         read_table(spark, base_dir, "contract_columns"), run,
-        seed_log=read_table(spark, base_dir, "landing_log"), fail=False)
+        seed_log=read_table(spark, base_dir, "backlog_log"), fail=False)
 
 
 # ---- training and model evaluation ------------------------------------------------------
@@ -468,6 +499,31 @@ def smote_oversample(spark, base_dir):
     return smote(train, FEATURES, 5, 1.0).select("id", LABEL, "synthetic", *FEATURES)
 
 
+def smote_neighbours(spark, base_dir):
+    """The five nearest other frauds of every fraud that SMOTE starts from."""
+    from rareclass.operators.neighbours import exact_knn
+    from rareclass.plans import training
+    frauds = training.holdout(_txns(spark, base_dir)).filter(
+        (F.col("split") == "train") & (F.col(LABEL) == 1))
+    return exact_knn(frauds, FEATURES, 5).select(
+        "id", F.col("nb_rank").alias("rank"), F.col("nb_id").alias("neighbour_id"),
+        F.col("dist").alias("distance"))
+
+
+def monthly_backtest(spark, base_dir):
+    from rareclass.plans import training
+    return training.monthly_backtest(_txns(spark, base_dir))
+
+
+def train_from_raw_files(spark, base_dir):
+    """Writes landed rows, quarantines, splits, model and report to a fresh run folder."""
+    from rareclass.plans import stages
+    from rareclass.session import fresh_run_dir
+    return stages.train_from_raw_files(read_table(spark, base_dir, "backlog_files"),
+                                       _contract(spark, base_dir),
+                                       fresh_run_dir(spark, "train_from_raw_files"))
+
+
 def prepare_training_data(spark, base_dir, strategy: str = "smote"):
     """Writes processed tables partitioned by split under the job folder."""
     from rareclass.plans import training

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rareclass.functions.columns import FEATURES, LABEL
+from rareclass.functions.columns import FEATURES, LABEL, utc_day
 from rareclass.functions.ordering import class_rank
 from rareclass.operators import logistic, metrics, models, sampling, scaling
 from rareclass.functions.columns import all_present
@@ -222,6 +222,35 @@ def feature_importance(txns: DataFrame, max_rows: int = 20_000, trees: int = 50,
     return txns.sparkSession.createDataFrame(out, "feature string, importance double, rank int")
 
 
+def monthly_backtest(txns: DataFrame) -> DataFrame:
+    """How models trained on all earlier months rank each month's fraud.
+
+    A month (UTC) is tested when the months before it hold both classes. All months' models
+    are fitted together; each row is a training row of every tested month after its own.
+    """
+    rows = _persist(labelled_complete(txns).filter(F.col("txn_time").isNotNull()).select(
+        "id", LABEL, *FEATURES, F.trunc(utc_day("txn_time"), "month").alias("month")))
+    sizes = sorted(rows.groupBy("month").agg(F.count(F.lit(1)), F.sum(LABEL)).collect())
+    tested, before, positives = [], 0, 0
+    for month, n, pos in sizes:
+        if 0 < positives < before:
+            tested.append((month, before, positives, n, pos))
+        before, positives = before + n, positives + pos
+    counts = txns.sparkSession.createDataFrame(
+        tested, "month date, train_rows bigint, train_positives bigint, test_rows bigint, "
+                "test_positives bigint")
+    if not tested:
+        return counts.withColumn("test_ap", F.lit(None).cast("double"))
+    months = F.array(*[F.lit(t[0]) for t in tested])
+    later = F.filter(F.sequence(F.lit(1), F.size(months)), lambda i: F.element_at(months, i) > F.col("month"))
+    fitted = fit_keyed(rows.withColumn("_model", F.explode(later.cast("array<bigint>"))))
+    own = F.array_position(months, F.col("month")).cast("bigint")
+    scored = logistic.score_by_key(rows.withColumn("_model", own).filter(F.col("_model") > 0), fitted,
+                                   "_model", ("id", LABEL, "Amount", "month"))
+    ap = metrics.average_precision(scored, ("month",)).select("month", F.col("ap").alias("test_ap"))
+    return counts.join(ap, "month")
+
+
 # ---- imbalance treatment ------------------------------------------------------------
 
 def rebalance(train: DataFrame, strategy: str, seed: int = 13) -> DataFrame:

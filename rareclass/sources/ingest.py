@@ -58,6 +58,9 @@ def ingest_pending(spark: SparkSession, delivery_files: DataFrame, contract: Con
     todo = delivery_files.join(pending, keys, "left_semi").cache()
     if kind == "csv":
         landed, bad_lines, _ = dl.land_csv_deliveries(todo, contract)
+        # The same columns as rows from archives, whichever kind a folder gets first.
+        landed, bad_lines = (rows.withColumn("member", F.lit(None).cast("string"))
+                             for rows in (landed, bad_lines))
     else:
         landed, bad_lines, _ = archives.land_zip_deliveries(todo, contract)
     landed = landed.cache()

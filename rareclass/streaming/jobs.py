@@ -29,7 +29,7 @@ def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -
 def stream_land_csv_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fresh_run_dir(spark, "stream_land_csv_deliveries")
     contract = Contract.from_table(read_table(spark, base_dir, "contract_columns"))
-    q = landing.start_landing(_stream(spark, base_dir, "deliveries"), contract, run + "/out",
+    q = landing.start_landing(_stream(spark, base_dir, "backlog_files"), contract, run + "/out",
                               run + "/checkpoint")
     q.awaitTermination()
     return read_by_file(spark, run + "/out/rows").select(
