@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("card_txns", "deliveries", "landing_log", "backlog_files", "backlog_log", "model_scores", "model_weights", "contract_columns")
+TABLES = ("card_txns", "deliveries", "landing_log", "backlog_files", "backlog_log",
+          "model_scores", "model_weights", "contract_columns")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
