@@ -194,6 +194,30 @@ def test_language_model(docs, empty, scratch_dir):
     assert len(unseen) == len(TEXTS) and all(r.n_known == 0 and r.base_score == 0 for r in unseen)
 
 
+@pytest.mark.parametrize("held_words, held_pairs", [(1 << 20, 1 << 21), (1 << 20, 4), (6, 4), (0, 0)])
+def test_language_model_keeps_every_repeated_pair(docs, scratch_dir, held_words, held_pairs):
+    """Pairs seen twice count, however little of the model a task holds."""
+    tokens = [[None] + WORD.findall(lower(t)) + [None] for t in TEXTS]
+    training = [t for k, t in enumerate(tokens) if k % 2 == 0]
+    counts = collections.Counter(w for t in training for w in t[1:])
+    arcs = {p: n for p, n in collections.Counter(p for t in training for p in zip(t, t[1:])).items() if n >= 2}
+    share = {w: (counts[w] + 1) / (sum(counts.values()) + len(counts) + 1) for t in tokens for w in t}
+    left = {w: [1.0, 1.0] for w in share}
+    for (a, b), n in arcs.items():
+        left[a][0] -= (n - 0.75) / counts[a]
+        left[a][1] -= share[b]
+
+    def cost(a, b):
+        return (arcs[a, b] - 0.75) / counts[a] if (a, b) in arcs else share[b] * left[a][0] / left[a][1]
+
+    rows = backoff_lm.score_texts(docs, docs.where("doc_id % 2 = 0"), scratch_dir + "/a", held_words, held_pairs).collect()
+    assert len(rows) == len(TEXTS)
+    for r in rows:
+        own = tokens[r.doc_id]
+        assert r.score == pytest.approx(sum(math.log10(cost(a, b)) for a, b in zip(own, own[1:])))
+        assert r.n_known == sum(counts[w] > 0 for w in own[1:])
+
+
 def test_toxicity_learns_made_up_insults(spark, docs, empty):
     """The insult is a made-up word."""
     rng = np.random.default_rng(2)
