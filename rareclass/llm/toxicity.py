@@ -1,7 +1,8 @@
 """Toxicity scores of whole texts from a recurrent network over overlapping windows.
 
 A word's vector adds an entry for the word and entries for its character 4-grams, so that
-unseen forms of known insults are recognised. A bidirectional gated network with attention
+unseen forms of known insults are recognised. Where a word is longer than its 4-grams reach, as
+in scripts without spaces, the rest follows as further words. A bidirectional gated network with attention
 reads windows of words that overlap by half; the most toxic window gives a text's score.
 
 The network is trained on a bounded sample of labelled texts. A label says only that a text is
@@ -33,6 +34,17 @@ BATCH = 256
 LEAST_STEPS = 40
 
 
+def _with_rests(starts: np.ndarray, lengths: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word spans, each long one followed by spans that hold its remaining 4-grams."""
+    reach = _PIECES + 3
+    count = 1 + np.maximum(0, -(-(lengths - reach) // _PIECES))
+    ends = np.append(0, np.cumsum(count))
+    word = np.repeat(np.arange(len(starts)), count)
+    skipped = _PIECES * (np.arange(len(word)) - ends[word])
+    rest = lengths[word] - skipped
+    return starts[word] + skipped, np.where(skipped > 0, np.minimum(rest, reach), rest), ends[before]
+
+
 class WordWindows:
     """The distinct words of a slice of texts and the windows that cover every text."""
 
@@ -41,7 +53,7 @@ class WordWindows:
         edge = data < 128
         edge &= ~(((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57)) | (data == 39))
         data[edge] = 32
-        starts, lengths, before = word_spans(data, offsets)
+        starts, lengths, before = _with_rests(*word_spans(data, offsets))
         words, unique = pd.factorize(hash_spans(data, starts, lengths))
         example = np.zeros(len(unique), np.int64)
         example[words[::-1]] = np.arange(len(words))[::-1]

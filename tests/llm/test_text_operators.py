@@ -11,12 +11,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from rareclass.llm import (backoff_lm, byte_pair, language, ngram_join, outliers, packing, text_statistics,
                            token_files, toxicity)
 from rareclass.llm.queries import tokenizer_definition
+from rareclass.llm.textbytes import text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN = ["the ship sails at dawn and the crew sings a song about the sea and the long way home " * 4,
@@ -218,6 +220,20 @@ def test_language_model_keeps_every_repeated_pair(docs, scratch_dir, held_words,
         assert r.n_known == sum(counts[w] > 0 for w in own[1:])
 
 
+def test_toxicity_reads_all_of_a_text_without_spaces():
+    """The texts are random characters and the insult is made up."""
+    rng = np.random.default_rng(5)
+    texts, label = [], np.arange(400) % 2
+    for toxic in label:
+        text = "".join(chr(0x4E00 + c) for c in rng.integers(0, 300, 120))
+        at = rng.integers(20, 110)
+        texts.append(text[:at] + "龘龖龗靐" * toxic + text[at:])
+    model = toxicity.train(texts[:300], label[:300])
+    windows = toxicity.WordWindows(*text_bytes(pa.array(texts[300:])))
+    found = windows.most(windows.scores(model), 0.0) > 0
+    assert (found == label[300:]).mean() > 0.95
+
+
 def test_toxicity_learns_made_up_insults(spark, docs, empty):
     """The insult is a made-up word."""
     rng = np.random.default_rng(2)
