@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before kept and returns those that it keeps, with
-the same columns; the last returns packed pieces. ``run`` writes every stage's documents as
-Parquet to a new shared folder and reads them again for the next.
+the same columns and a key of each row; the last returns packed pieces. Rows are told apart by
+that key, so ids may repeat or be null, as in merged corpora. ``run`` writes every stage's
+documents as Parquet to a new shared folder and reads them again for the next.
 """
 
 from __future__ import annotations
@@ -18,27 +19,37 @@ from rareclass.session import fresh_run_dir
 from rareclass.tables import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``; those with a null id stay if a null id does."""
-    kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+KEY = "pipeline_row"
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``KEY``, written once so that it stays the same."""
+    if KEY in docs.columns:
+        return docs
+    path = f"{fresh_run_dir(spark, 'pipeline_rows')}/rows"
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity network, trained on the labelled ones, rejects."""
-    scores = score_toxicity(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
-    return _only(docs, scores.where("score < 0.5"))
+    docs = _keyed(spark, docs)
+    scores = score_toxicity(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")), id_col=KEY)
+    return docs.join(scores.where("score < 0.5"), KEY, "left_semi")
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules of their language and source."""
-    return _only(docs, judge_texts(docs, fresh_run_dir(spark, "pipeline_quality")).where("kept"))
+    docs = _keyed(spark, docs)
+    return docs.join(judge_texts(docs, fresh_run_dir(spark, "pipeline_quality"), id_col=KEY).where("kept"), KEY, "left_semi")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    groups = link_near_duplicates(docs, fresh_run_dir(spark, "pipeline_duplicates"))
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))).dropDuplicates(["doc_id"])
+    docs = _keyed(spark, docs)
+    ranked = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY).alias("rank"), "text")
+    groups = link_near_duplicates(ranked, fresh_run_dir(spark, "pipeline_duplicates"), id_col="rank")
+    return docs.join(groups.where(F.col(f"rank.{KEY}") == F.col(f"component_id.{KEY}")).select(f"rank.{KEY}"), KEY, "left_semi")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
