@@ -18,6 +18,7 @@ from rareclass.llm.nearest import top_inner_products
 from rareclass.llm.ngram_join import link_near_duplicates
 from rareclass.llm.outliers import judge_texts
 from rareclass.llm.packing import pack_documents
+from rareclass.llm.projected_neighbours import nearest_by_projection
 from rareclass.llm.token_files import read_token_files, write_token_files
 from rareclass.llm.toxicity import fit_toxicity, score_toxicity
 from rareclass.llm.url_filter import judge_urls
@@ -95,6 +96,12 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_inner_products(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
 
 
+def approximate_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty best inner products found for every twentieth embedding."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest_by_projection(vectors, F.col("vec_id") % 20 == 0, fresh_run_dir(spark, "neighbours"))
+
+
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-probabilities of all documents under a model learned from six sevenths of them."""
     docs = read_table(spark, base_dir, "documents")
