@@ -25,6 +25,7 @@ BLOCK = 4096
 LEAF = 64
 MOST_CELLS = 1024
 SAMPLE = 16_384
+SLICE = 256
 
 
 def chi_square(value: np.ndarray | float, dimensions: int = DIMENSIONS) -> np.ndarray:
@@ -84,7 +85,7 @@ class ProjectedTree:
         while len(groups[0]) > LEAF:
             groups = [half for group in groups for half in self._halves(group, points)]
         order = np.concatenate(groups)
-        self.rows, self.vectors, self.points = rows[order], vectors[order], points[order]
+        self.rows, self.vectors = rows[order], vectors[order]
         self.starts = np.cumsum([0, *map(len, groups)])
         filled = [points[group] for group in groups]
         self.low, self.high = np.array([p.min(0) for p in filled]), np.array([p.max(0) for p in filled])
@@ -96,37 +97,41 @@ class ProjectedTree:
         order = np.argpartition(points[group, axis], half)
         return [group[order[:half]], group[order[half:]]]
 
-    def search(self, row: int, query: np.ndarray, point: np.ndarray, gaps: np.ndarray, k: int, most: float,
-               bound: float, confidence: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Places and inner products of what was verified, best ``k`` and ties included.
+    def search(self, queries: np.ndarray, points: np.ndarray, own: np.ndarray, bounds: np.ndarray, k: int, most: float,
+               confidence: float) -> np.ndarray:
+        """Inner products of every query with every vector, minus infinity where it was not verified.
 
-        ``bound`` is a known upper bound of the squared distance to the k-th neighbour; ``reach``
-        times it is the largest projected distance that can matter; ``most`` is the length of all vectors.
+        Leaves open in order of their projected distance, twice as many in each round. A query stops
+        once the next leaf lies too far out for a vector within its bound; ``bounds`` are the squared
+        distances known to hold ``k`` neighbours, ``own`` the places of the queries themselves
+        (-1: elsewhere) and ``most`` the length that all vectors have been brought to.
         """
-        leaves = np.flatnonzero(gaps <= reach * bound)
-        if not len(leaves):
-            return np.zeros(0, np.int64), np.zeros(0)
-        near = np.concatenate([np.arange(self.starts[n], self.starts[n + 1]) for n in leaves])
-        near = near[self.rows[near] != row]
-        apart = ((self.points[near] - point) ** 2).sum(1)
-        order = np.argsort(apart)
-        near, apart = near[order], apart[order]
-        length = np.sqrt(query @ query)
-        scores, done, step = np.zeros(len(near)), 0, 4 * k
-        while done < len(near):
-            end = min(done + step, len(near))
-            scores[done:end] = self.vectors[near[done:end]] @ query
-            done, step = end, 2 * step
-            if done >= k:
-                kth = np.partition(scores[:done], done - k)[done - k]
-                bound = min(bound, max(2 * most * (most - kth / length), 1e-12 * most * most))
-            if done < len(near) and apart[done] > 0 and chi_square(apart[done] / bound) >= confidence:
+        gaps = gap_to_boxes(points, self.low, self.high)
+        order, lengths = np.argsort(gaps, axis=1), np.sqrt((queries ** 2).sum(1))
+        gaps, turn = np.take_along_axis(gaps, order, 1), np.argsort(order, axis=1)
+        scores = np.full((len(queries), len(self.rows)), -np.inf)
+        active, bounds, opened, step = np.arange(len(queries)), bounds.copy(), 0, max(2, gaps.shape[1] // 8)
+        while opened < gaps.shape[1]:
+            active = active[chi_square(gaps[active, opened] / bounds[active]) < confidence]
+            if not len(active):
                 break
-        near, scores = near[:done], scores[:done]
-        if done > k:
-            keep = scores >= np.partition(scores, done - k)[done - k] - 1e-9 * most * length
-            near, scores = near[keep], scores[keep]
-        return near, scores
+            close = min(opened + step, gaps.shape[1])
+            for leaf in range(gaps.shape[1]):
+                which = active[(turn[active, leaf] >= opened) & (turn[active, leaf] < close)]
+                low, high = self.starts[leaf], self.starts[leaf + 1]
+                scores[which, low:high] = queries[which] @ self.vectors[low:high].T
+            here = active[own[active] >= 0]
+            scores[here, own[here]] = -np.inf
+            if scores.shape[1] >= k:
+                kth = np.partition(scores[active], -k, axis=1)[:, -k]
+                bounds[active] = np.minimum(bounds[active], distance_bound(kth, lengths[active], most))
+            opened, step = close, 2 * step
+        return scores
+
+
+def distance_bound(score: np.ndarray, length: np.ndarray, most: float) -> np.ndarray:
+    """Squared distance at a given inner product, a little above it for rounding."""
+    return np.maximum(2 * most * (most - score / length), 0) + 1e-9 * most * most
 
 
 def _points_of_queries(vectors: np.ndarray, most: float) -> np.ndarray:
@@ -199,26 +204,32 @@ def nearest_by_projection(vectors: DataFrame, is_query: Column, folder: str, k:
     for box in boxes.collect():
         by_length.setdefault(box["length"], []).append(box)
 
-    def find(queries: pa.Table, there: pa.Table, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def find(queries: pa.Table, there: pa.Table, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         vectors, ids = _matrix(there["vector"]), there["id"].fill_null(-2 ** 63).to_numpy()
         tree = ProjectedTree(np.arange(len(vectors)), vectors, _matrix(there["point"]))
-        place = {r: n for n, r in enumerate(there["row"].to_pylist())}
+        place = {r: n for n, r in enumerate(there["row"].to_numpy()[tree.rows].tolist())}
+        own = np.array([place.get(r, -1) for r in queries["row"].to_pylist()])
         wanted = _matrix(queries["vector"])
-        starts = _points_of_queries(wanted, most)
-        gaps = gap_to_boxes(starts, tree.low, tree.high)
-        for n, r in enumerate(queries["row"].to_pylist()):
-            near, _ = tree.search(place.get(r, -1), wanted[n], starts[n], gaps[n], k, most, bounds[n], confidence, reach)
-            scores = (tree.vectors[near] * wanted[n]).sum(1)
-            near = tree.rows[near]
-            best = np.lexsort((ids[near], -scores))[:k]
-            yield n, near[best], scores[best], wanted[n]
+        for low in range(0, len(wanted), SLICE):
+            part = slice(low, low + SLICE)
+            scores = tree.search(wanted[part], _points_of_queries(wanted[part], most), own[part], bounds[part], k, most, confidence)
+            least = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(scores), -np.inf)
+            slack = 1e-9 * most * np.sqrt((wanted[part] ** 2).sum(1))
+            for n, found in enumerate(scores):
+                near = np.flatnonzero((found >= least[n] - slack[n]) & (found > -np.inf))
+                exact = (tree.vectors[near] * wanted[low + n]).sum(1)
+                near = tree.rows[near]
+                best = np.lexsort((ids[near], -exact))[:k]
+                yield low + n, near[best], exact[best]
 
     def first_bounds(block: pa.Table) -> pa.Table:
         asking = block.filter(block["asks"])
         bounds = np.full(len(asking), np.inf)
-        for n, _, scores, query in find(asking, block, bounds) if len(asking) else []:
-            if len(scores) == k:
-                bounds[n] = max(2 * most * (most - scores[-1] / np.sqrt(query @ query)), 0) + 1e-9 * most * most
+        if len(asking):
+            lengths = np.sqrt((_matrix(asking["vector"]) ** 2).sum(1))
+            for n, _, scores in find(asking, block, bounds):
+                if len(scores) == k:
+                    bounds[n] = distance_bound(scores[-1], lengths[n], most)
         return asking.select(["row", "id", "vector", "length"]).append_column("bound", pa.array(bounds, pa.float64()))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
