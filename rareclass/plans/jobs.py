@@ -14,7 +14,7 @@ from rareclass.operators import (checks, current, drift, metrics, profile, quant
                                  sampling, scaling, scoring)
 from rareclass.operators.contract import Contract
 from rareclass.plans import eda, validation
-from rareclass.session import job_dir
+from rareclass.session import discard, fresh_run_dir, job_dir
 from rareclass.sources.deliveries import with_extension, write_by_file
 from rareclass.tables import read_table
 
@@ -317,7 +317,8 @@ def alert_new_transactions(spark, base_dir):
     files = read_table(spark, base_dir, "backlog_files")
     keys = ["path", "length", "modification_time"]
     new = files.join(read_table(spark, base_dir, "backlog_log"), keys, "left_anti")
-    landed, _, _ = dl.land_csv_deliveries(new, _contract(spark, base_dir))
+    landed, _, _ = dl.land_csv_deliveries(new, _contract(spark, base_dir),
+                                          fresh_run_dir(spark, "alert_new_transactions"))
     arrival = new.select(F.col("path").alias("source_file"), "modification_time")
     reason = F.when(F.col("id").isNull(), "no id").when(~all_present(FEATURES), "missing feature")
     rows = landed.join(arrival, "source_file").withColumn("reason", reason)
@@ -358,13 +359,17 @@ def _contract(spark, base_dir):
     return Contract.from_table(read_table(spark, base_dir, "contract_columns"))
 
 
-def _land(spark, name, files, landed, bad_lines, bad_files):
-    out = job_dir(spark, name)
-    landed = landed.cache()
+def _land(spark, name, land, files, contract):
+    """Land ``files`` with ``land``; the rows of these files in the landed table."""
+    from rareclass.sources.deliveries import read_by_file
+    out, work = job_dir(spark, name), fresh_run_dir(spark, name)
+    landed, bad_lines, bad_files = land(files, contract, work)
     write_by_file(landed, out + "/rows", files)
     write_by_file(bad_lines, out + "/quarantine_lines", files)
     bad_files.write.mode("overwrite").parquet(out + "/quarantine_files")
-    return landed
+    discard(spark, work)
+    return read_by_file(spark, out + "/rows").join(
+        files.select(F.col("path").alias("source_file")), "source_file", "left_semi").select(*landed.columns)
 
 
 def land_csv_deliveries(spark, base_dir):
@@ -372,22 +377,19 @@ def land_csv_deliveries(spark, base_dir):
     malformed lines and files lacking a required column."""
     from rareclass.sources import deliveries as dl
     files = with_extension(read_table(spark, base_dir, "deliveries"), ".csv")
-    landed, bad_lines, bad_files = dl.land_csv_deliveries(files, _contract(spark, base_dir))
-    return _land(spark, "land_csv_deliveries", files, landed, bad_lines, bad_files)
+    return _land(spark, "land_csv_deliveries", dl.land_csv_deliveries, files, _contract(spark, base_dir))
 
 
 def land_zip_deliveries(spark, base_dir):
     """Lands the CSV members of ZIP deliveries; an unreadable archive fails the job."""
     from rareclass.sources import archives
     files = with_extension(read_table(spark, base_dir, "backlog_files"), ".zip")
-    landed, bad_lines, bad_files = archives.land_zip_deliveries(files, _contract(spark, base_dir))
-    return _land(spark, "land_zip_deliveries", files, landed, bad_lines, bad_files)
+    return _land(spark, "land_zip_deliveries", archives.land_zip_deliveries, files, _contract(spark, base_dir))
 
 
 def extract_archive_members(spark, base_dir):
     """Extracts every member into a fresh folder under the job folder."""
     from rareclass.sources import archives
-    from rareclass.session import fresh_run_dir
     dest = fresh_run_dir(spark, "extract_archive_members")
     return archives.extract_archive_members(read_table(spark, base_dir, "deliveries"), dest)
 
@@ -419,7 +421,6 @@ def read_report_documents(spark, base_dir):
 def ingest_pending_deliveries(spark, base_dir, kinds=("csv", "zip")):
     """One ingestion run per source kind, in a fresh state folder whose log starts from the
     given log; the processed files of all runs."""
-    from rareclass.session import fresh_run_dir
     from rareclass.sources import ingest
     run = fresh_run_dir(spark, "ingest_pending_deliveries")
     files, contract = read_table(spark, base_dir, "backlog_files"), _contract(spark, base_dir)
@@ -434,7 +435,6 @@ def ingest_and_validate(spark, base_dir):
     """Land pending CSV deliveries in a fresh state folder, then validate this run's rows
     and write the report; the returned rows are the report."""
     from rareclass.plans import stages
-    from rareclass.session import fresh_run_dir
     run = fresh_run_dir(spark, "ingest_and_validate")
     return stages.ingest_and_validate(
         spark, read_table(spark, base_dir, "backlog_files"),
@@ -518,7 +518,6 @@ def monthly_backtest(spark, base_dir):
 def train_from_raw_files(spark, base_dir):
     """Writes landed rows, quarantines, splits, model and report to a fresh run folder."""
     from rareclass.plans import stages
-    from rareclass.session import fresh_run_dir
     return stages.train_from_raw_files(read_table(spark, base_dir, "backlog_files"),
                                        _contract(spark, base_dir),
                                        fresh_run_dir(spark, "train_from_raw_files"))

@@ -11,6 +11,7 @@ from rareclass.operators.contract import Contract
 from rareclass.functions.columns import LABEL, all_present
 from rareclass.operators import current, logistic, metrics, sampling
 from rareclass.plans import training, validation
+from rareclass.session import discard
 from rareclass.sources import archives, deliveries as dl, ingest
 from rareclass.sources.reports import write_json_document
 
@@ -51,11 +52,12 @@ def train_from_raw_files(files: DataFrame, contract: Contract, out_dir: str,
     """
     spark = files.sparkSession
     for mode, land in (("overwrite", dl.land_csv_deliveries), ("append", archives.land_zip_deliveries)):
-        landed, bad_lines, bad_files = land(files, contract)
+        landed, bad_lines, bad_files = land(files, contract, f"{out_dir}/_parsed-{mode}")
         for name, rows in (("landed", landed), ("quarantine_lines", bad_lines), ("quarantine_files", bad_files)):
             if "member" not in rows.columns:
                 rows = rows.withColumn("member", F.lit(None).cast("string"))
             rows.write.mode(mode).parquet(f"{out_dir}/{name}")
+        discard(spark, f"{out_dir}/_parsed-{mode}")
     valid, invalid = current.split_invalid_rows(spark.read.parquet(f"{out_dir}/landed"))
     no_id = F.col("id").isNull()
     invalid.unionByName(valid.filter(no_id).withColumn("reasons", F.array(F.lit("missing_id")))) \

@@ -70,6 +70,12 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a working folder that the calling job has made itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def fresh_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a stateful job."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -68,7 +68,7 @@ def archive_members(archives: DataFrame, only_csv: bool = False, strict: bool =
         lambda it: _members(it, only_csv, strict), MEMBER_SCHEMA)
 
 
-def land_zip_deliveries(deliveries: DataFrame, contract: Contract):
+def land_zip_deliveries(deliveries: DataFrame, contract: Contract, folder: str | None = None):
     """Typed rows of the CSV members of every ``.zip`` delivery.
 
     Rows carry ``source_file`` (the archive), ``member`` and ``line_no`` in the member. Any
@@ -77,7 +77,7 @@ def land_zip_deliveries(deliveries: DataFrame, contract: Contract):
     members = archive_members(with_extension(deliveries, ".zip"), only_csv=True, strict=True)
     files = members.select(F.col("archive").alias("source_file"), "member", "content")
     good, bad_lines, bad_files = parse_csv_files(files, contract,
-                                                 keep=("source_file", "member"))
+                                                 keep=("source_file", "member"), folder=folder)
     landed = good.select(*contract.names, "source_file", "member", "line_no")
     return landed, bad_lines, bad_files
 

@@ -6,6 +6,9 @@ A delivery listing has the shape of Spark's ``binaryFile`` source: ``path``, ``l
 content is decoded and split into physical lines, every line is bound to its file's
 header by name, and each field is checked and cast per the contract type. Files are
 independent, so the work spreads over files and, after the line explode, over lines.
+
+A listing without ``content`` names files that are read in place instead, split by split, so a
+file may be of any size.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.operators.contract import Contract
+from rareclass.sources.textfiles import numbered_lines
 
 # A decimal number as written in a delivery: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
@@ -156,45 +160,75 @@ def header_check(files: DataFrame, contract: Contract) -> DataFrame:
                          (F.size(missing) == 0).alias("ok"))
 
 
-def parse_csv_files(files: DataFrame, contract: Contract, keep=("path",)):
+def _missing_columns(contract: Contract):
+    required = F.array(*[F.lit(n) for n in contract.required])
+    return F.filter(required, lambda n: ~F.array_contains(F.col("header"), n))
+
+
+def _parse_bound_lines(lines: DataFrame, heads: DataFrame, contract: Contract, keep: list, folder: str | None):
+    """``(good, bad_lines, bad_files)`` from lines that carry their file's header."""
+    missing = _missing_columns(contract)
+    lines = lines.withColumn("_missing", missing)
+    # Parsed once and kept: both outputs read it, and filtering the kept rows stops the
+    # optimizer from copying the whole parse into each output's filter.
+    parsed = parse_lines(lines.filter(F.size("_missing") == 0), contract, keep).unionByName(
+        lines.filter(F.size("_missing") > 0).select(*keep, "line_no", "line", F.lit("missing_columns").alias("error")),
+        allowMissingColumns=True)
+    if folder is None:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        # Good lines are kept as values only.
+        parsed.withColumn("line", F.when(F.col("error").isNotNull(), F.col("line"))).write.parquet(f"{folder}/parsed")
+        parsed = lines.sparkSession.read.parquet(f"{folder}/parsed")
+    good = parsed.filter(F.col("error").isNull()).select(*keep, *contract.names, "line_no")
+    bad_lines = parsed.filter(F.col("error").isNotNull()).select(
+        *keep, "line_no", "line", F.col("error").alias("reason"))
+    bad_files = heads.select(*keep, missing.alias("missing")).filter(F.size("missing") > 0)
+    return good, bad_lines, bad_files
+
+
+def parse_csv_files(files: DataFrame, contract: Contract, keep=("path",), folder: str | None = None):
     """Parse CSV files; returns ``(good, bad_lines, bad_files)``.
 
     ``good`` has ``keep``, the contract columns and ``line_no``; ``bad_lines`` has
     ``keep``, ``line_no``, ``line`` and ``reason``; ``bad_files`` lists files whose header
     lacks a required column, with the missing names. Such files land nothing, and their
-    data lines are rejected with reason ``missing_columns``.
+    data lines are rejected with reason ``missing_columns``. The parsed lines are written to
+    ``folder``, a new shared folder, or persisted where none is given.
     """
     keep = list(keep)
-    lines = file_lines(files, keep)
-    required = F.array(*[F.lit(n) for n in contract.required])
-    missing = F.filter(required, lambda n: ~F.array_contains(F.col("header"), n))
-    lines = lines.withColumn("_missing", missing)
-    # Parsed once and kept: both outputs read it, and filtering the kept rows stops the
-    # optimizer from copying the whole parse into each output's filter.
-    parsed = parse_lines(lines.filter(F.size("_missing") == 0), contract, keep).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    good = parsed.filter(F.col("error").isNull()).select(*keep, *contract.names, "line_no")
-    bad_lines = parsed.filter(F.col("error").isNotNull()).select(
-        *keep, "line_no", "line", F.col("error").alias("reason")).unionByName(
-        lines.filter(F.size("_missing") > 0).select(
-            *keep, "line_no", "line", F.lit("missing_columns").alias("reason")))
     first = F.element_at(F.split(_text(F.col("content")), "\n", 2), 1)
-    heads = files.select(*keep, _header(first).alias("header"))
-    bad_files = heads.select(*keep, F.filter(required, lambda n: ~F.array_contains(
-        F.col("header"), n)).alias("missing")).filter(F.size("missing") > 0)
-    return good, bad_lines, bad_files
+    return _parse_bound_lines(file_lines(files, keep), files.select(*keep, _header(first).alias("header")),
+                              contract, keep, folder)
 
 
-def land_csv_deliveries(deliveries: DataFrame, contract: Contract):
+def parse_stored_csv_files(files: DataFrame, contract: Contract, folder: str):
+    """As :func:`parse_csv_files`, for files named by ``source_file`` that are read in place.
+
+    No value or task holds a whole file. Only the files' names pass through the driver.
+    """
+    spark = files.sparkSession
+    lines = numbered_lines(spark, [r[0] for r in files.select("source_file").distinct().collect()], folder)
+    lines = lines.withColumnRenamed("path", "source_file")
+    heads = files.select("source_file").join(
+        lines.filter(F.col("line_no") == 1).select("source_file", F.col("line").alias("_first")), "source_file", "left"
+    ).select("source_file", _header(F.coalesce("_first", F.lit(""))).alias("header"))
+    data = lines.filter((F.col("line_no") > 1) & (F.trim("line") != "")).join(heads, "source_file")
+    return _parse_bound_lines(data, heads, contract, ["source_file"], folder)
+
+
+def land_csv_deliveries(deliveries: DataFrame, contract: Contract, folder: str | None = None):
     """Typed rows of every ``.csv`` delivery, tagged ``source_file`` and ``line_no``.
 
-    Returns ``(landed, bad_lines, bad_files)``; see :func:`parse_csv_files`.
+    Returns ``(landed, bad_lines, bad_files)``; see :func:`parse_csv_files`. Without a
+    ``content`` column the files are read at their ``path``, which needs a ``folder``.
     """
-    files = with_extension(deliveries, ".csv").select(F.col("path").alias("source_file"),
-                                                      "content")
-    good, bad_lines, bad_files = parse_csv_files(files, contract, keep=("source_file",))
-    landed = good.select(*contract.names, "source_file", "line_no")
-    return landed, bad_lines, bad_files
+    files = with_extension(deliveries, ".csv").withColumnRenamed("path", "source_file")
+    if "content" in files.columns:
+        good, bad_lines, bad_files = parse_csv_files(files, contract, ("source_file",), folder)
+    else:
+        good, bad_lines, bad_files = parse_stored_csv_files(files, contract, folder)
+    return good.select(*contract.names, "source_file", "line_no"), bad_lines, bad_files
 
 
 def file_key(path_col) -> F.Column:
@@ -202,34 +236,39 @@ def file_key(path_col) -> F.Column:
     return F.sha2(path_col, 256).substr(1, 32)
 
 
-# Writer tasks per file: a file holding a large share of the rows is written by this many
-# tasks instead of one.
-WRITE_SLICES = 8
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """True when a file or folder matches ``pattern`` on any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
 
 
 def write_by_file(rows: DataFrame, dest: str, files: DataFrame,
                   path_col: str = "source_file") -> None:
-    """Write rows partitioned by file, replacing the partitions of all processed files.
+    """Write rows partitioned by file, so that the table at ``dest`` holds exactly these rows
+    of the processed files.
 
     ``files`` lists the processed files by ``path``. A rerun replaces their rows and never
-    duplicates them. A file without rows gets one row without a line number in place of
-    what it had before; :func:`read_by_file` leaves such rows out. Rows are grouped by file
-    and a deterministic slice of the line number, so a large file is written by several
-    tasks.
+    duplicates them, and a file that has no rows now loses those it had. ``rows`` is read
+    twice where the table exists. Large files are split over several tasks by size.
     """
-    empty = files.select(F.col("path").alias(path_col)).distinct().join(
-        rows.select(path_col), path_col, "left_anti")
-    rows = rows.unionByName(empty, allowMissingColumns=True)
-    slice_key = F.pmod(F.xxhash64("line_no"), F.lit(WRITE_SLICES))
-    (rows.withColumn("file_key", file_key(F.col(path_col)))
-     .repartition("file_key", slice_key)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_key").parquet(dest))
+    spark, keyed = rows.sparkSession, rows.withColumn("file_key", file_key(F.col(path_col)))
+    emptied = []
+    if has_files(spark, f"{dest}/file_key=*"):
+        processed = files.select(file_key(F.col("path")).alias("file_key")).distinct()
+        emptied = [r[0] for r in spark.read.parquet(dest).select("file_key").join(processed, "file_key", "left_semi")
+                   .distinct().join(keyed.select("file_key"), "file_key", "left_anti").collect()]
+    else:
+        # A partition without rows keeps the table readable, and its name the partitions' type.
+        emptied = ["none"]
+    keyed.hint("rebalance", "file_key").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("file_key").parquet(dest)
+    for key in emptied:
+        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{dest}/file_key={key}")
 
 
 def read_by_file(spark: SparkSession, dest: str) -> DataFrame:
     """The rows that :func:`write_by_file` wrote to ``dest``."""
-    return spark.read.parquet(dest).filter(F.col("line_no").isNotNull()).drop("file_key")
+    return spark.read.parquet(dest).drop("file_key")
 
 
 # ---- landing log ----------------------------------------------------------------------

@@ -10,11 +10,13 @@ recorded in the query's checkpoint.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.operators.contract import Contract
+from rareclass.session import discard
 from rareclass.sources import deliveries as dl
 
 
@@ -31,8 +33,8 @@ def read_landing_area(spark: SparkSession, landing_dir: str, max_files: int = 10
 def _land_batch(contract: Contract, out_dir: str):
     def run(batch: DataFrame, epoch: int) -> None:
         files = dl.with_extension(batch, ".csv").cache()
-        landed, bad_lines, bad_files = dl.land_csv_deliveries(files, contract)
-        landed = landed.cache()
+        work = f"{out_dir}/_work/{epoch}-{uuid.uuid4().hex[:8]}"
+        landed, bad_lines, bad_files = dl.land_csv_deliveries(files, contract, work)
         dl.write_by_file(landed, f"{out_dir}/rows", files)
         dl.write_by_file(bad_lines, f"{out_dir}/quarantine_lines", files)
         bad_files.withColumn("batch_id", F.lit(epoch)).write.mode("overwrite") \
@@ -48,8 +50,8 @@ def _land_batch(contract: Contract, out_dir: str):
                        F.lit(epoch).alias("batch_id")))
         log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch_id").parquet(f"{out_dir}/landing_log")
-        landed.unpersist()
         files.unpersist()
+        discard(files.sparkSession, work)
     return run
 
 

@@ -197,3 +197,58 @@ def test_forced_ingestion_lands_files_again(spark, contract, scratch_dir):
     again = ingest.ingest_pending(spark, files, contract, log_dir, landed_dir, force=True)
     assert [r.rows_landed for r in again.collect()] == [1]
     assert ingest.landed_rows(spark, landed_dir).count() == 1
+
+
+def _write(folder, files):
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+
+
+def test_files_read_in_place_equal_files_read_whole(spark, contract, scratch_dir):
+    """Small splits stand in for large files; names and contents are made up."""
+    rng = range(1, 400)
+    body = "\r\n".join([HEADER] + [line(k, k % 2) if k % 50 else "" for k in rng] + ["broken,line"])
+    reordered = ",".join(["Class", "id", "Amount"] + FEATS) + "\n1,42,9.99" + ",0.5" * 28
+    _write(scratch_dir, {
+        "in/plain.csv": ("﻿" + body).encode(), "in/a+b [1] {x}%20ü.CSV": reordered.encode(), "in/empty.csv": b"",
+        "in/head only.csv": HEADER.encode(), "in/few.csv": b"id,Amount\n1,2\n", "in/bytes.csv": HEADER.encode() + b"\n\xff\xfe\n",
+        "in/note.txt": b"no data"})
+    files = dl.list_deliveries(spark, f"{scratch_dir}/in")
+    small = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
+    old = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        got = dl.land_csv_deliveries(files.drop("content"), contract, f"{scratch_dir}/work")
+        assert spark.read.parquet(f"{scratch_dir}/work/lines").select("path", "start").distinct().count() > 20
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    want = dl.land_csv_deliveries(files, contract)
+    for stored, whole in zip(got, want):
+        assert sorted(map(repr, stored.select(*whole.columns).collect())) == sorted(map(repr, whole.collect()))
+    assert got[0].count() == 399 - 7 + 1
+
+
+def test_landed_table_holds_exactly_the_rows_of_its_files(spark, contract, scratch_dir):
+    """A plain read shows no other row, also after files lose theirs. The contents are made up."""
+    log_dir, landed_dir = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "landed")
+
+    def land(files, day, **how):
+        when = dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)
+        ingest.ingest_pending(spark, listing(spark, {n: c.encode() for n, c in files.items()}, when), contract, log_dir, landed_dir, **how)
+        return sorted((r.source_file, r.id) for r in spark.read.parquet(f"{landed_dir}/rows").collect())
+
+    assert land({"none.csv": HEADER}, 1) == []
+    two = {"a.csv": HEADER + "\n" + line(1) + "\n" + line(1), "b.csv": HEADER + "\n" + line(3)}
+    assert land(two, 2) == [("a.csv", 1), ("a.csv", 1), ("b.csv", 3)]
+    assert land(two, 2) == land(two, 2, force=True) == [("a.csv", 1), ("a.csv", 1), ("b.csv", 3)]
+    assert land({"a.csv": HEADER, "none.csv": HEADER + "\n" + line(5)}, 3) == [("b.csv", 3), ("none.csv", 5)]
+    assert land({"b.csv": "id\n7"}, 4) == [("none.csv", 5)]
+
+
+def test_log_survives_a_stop_while_it_was_begun(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/log/_temporary/0")
+    assert ingest.read_log(spark, f"{scratch_dir}/log").count() == 0

@@ -3,7 +3,8 @@
 import pytest
 
 from rareclass.operators import current
-from rareclass.plans import jobs
+from rareclass.operators.contract import Contract
+from rareclass.sources import deliveries
 from rareclass.streaming import current as stream_current, jobs as stream_jobs, monitors
 from rareclass.tables import read_table
 from tests.conftest import data_dir
@@ -56,12 +57,13 @@ def test_score_monitor_equals_batch(spark):
 def test_stream_landing_equals_batch(spark):
     base = data_dir(SCALE)
     got = stream_jobs.stream_land_csv_deliveries(spark, base)
-    want = jobs.land_csv_deliveries(spark, base)
+    files = read_table(spark, base, "backlog_files")
+    contract = Contract.from_table(read_table(spark, base, "contract_columns"))
+    want, _, _ = deliveries.land_csv_deliveries(files, contract)
     assert _rows(got) == _rows(want.select(*got.columns))
 
 
 def test_stream_landing_restart_lands_once(spark, scratch_dir):
-    from rareclass.operators.contract import Contract
     from rareclass.streaming import landing
     base = data_dir(SCALE)
     contract = Contract.from_table(read_table(spark, base, "contract_columns"))
