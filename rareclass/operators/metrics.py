@@ -3,7 +3,7 @@
 Tied scores form one point, so everything starts from one row per distinct score with
 its row count, positives and positive amount (a map-side-combined aggregate). Counts at
 each threshold ``t`` (rows with score >= t) are running totals in descending score
-order, bucketed on the score's position in [0, 1] so no group is ranked by one task.
+order, over evenly filled ranges of scores, so no group is ranked by one task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from rareclass.functions.columns import LABEL, is_present
 from rareclass.functions.ordering import running_totals
 from rareclass.operators.current import labelled
 
-SCORE_BUCKETS = 4096
 FP_COST = 3.0
 
 
@@ -62,12 +61,9 @@ def score_points(scored: DataFrame, by=("model",), target: str = LABEL,
     points = scored.groupBy(*by, F.col("score").alias("threshold")).agg(
         F.count(F.lit(1)).alias("cnt"), F.count_if(is_pos).alias("pos"),
         F.sum(F.when(is_pos, _amount0(amount)).otherwise(F.lit(0).cast("decimal(28,6)"))).alias("pos_amount"))
-    clipped = F.least(F.greatest(F.floor(F.col("threshold") * SCORE_BUCKETS), F.lit(0)),
-                      F.lit(SCORE_BUCKETS - 1))
     cum = running_totals(points, by, [F.col("threshold").desc()],
                          {"cnt": F.col("cnt"), "pos": F.col("pos"),
-                          "amt": F.col("pos_amount")},
-                         bucket=(F.lit(SCORE_BUCKETS - 1) - clipped).cast("bigint"))
+                          "amt": F.col("pos_amount")})
     return cum.select(
         *by, "threshold", "cnt", "pos", "pos_amount",
         F.col("cum_cnt").alias("flagged"), F.col("cum_pos").alias("tp"),

@@ -4,6 +4,7 @@ score on the threshold."""
 import pytest
 from pyspark.sql import functions as F
 
+from rareclass.functions.ordering import in_even_ranges
 from rareclass.operators import metrics
 
 SCORES = [1.0, 0.9, 0.8, 0.8, 0.5, 0.4, 0.3, 0.2, 0.1, 0.0]
@@ -94,3 +95,27 @@ def test_equal_costs_choose_the_fewest_flags(spark):
     scored = spark.createDataFrame(rows, "model string, id bigint, Class int, Amount double, score double")
     best = one(metrics.optimal_cost_threshold(scored, 0.1))
     assert best.flagged == 0 and best.threshold is None and best.cost == pytest.approx(4.0)
+
+
+def test_scores_near_zero_fill_ranges_evenly_and_keep_the_curve(spark):
+    """All scores but a few lie below 0.0001, as those of a sharp model do."""
+    scores = [k * 1e-8 for k in range(4000)] + [0.5, 0.9, 1.0]
+    rows = [("m", k, int(k % 7 == 0), 1.0, s) for k, s in enumerate(scores)]
+    scored = spark.createDataFrame(rows, "model string, id bigint, Class int, Amount double, score double")
+    plan = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in plan}
+    try:
+        for k, v in plan.items():
+            spark.conf.set(k, v)
+        sizes = [r["count"] for r in in_even_ranges(scored, ["model", F.desc("score")], "range").groupBy("range").count().collect()]
+        curve = metrics.pr_curve(scored).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert max(sizes) < 0.05 * len(scores)
+    flagged = {r.threshold: (r.flagged, r.flagged - r.fp) for r in curve}
+    tp, want = 0, {}
+    for n, (_, _, label, _, score) in enumerate(reversed(rows)):
+        tp += label
+        want[score] = (n + 1, tp)
+    assert flagged == want
