@@ -6,8 +6,9 @@ training rows' mean and sample deviation (a zero deviation gives 0). Each Newton
 needs the gradient and Hessian: every task adds them up over its rows with NumPy for
 each model its rows belong to, Spark sums the partial matrices by cell, and the driver
 solves the 30 x 30 system. Many models (cross-validation folds, repeats, sample sizes,
-strategies) are fitted together: rows carry a model key, and one pass per step serves
-all of them. Newton converges in about ten passes to the exact minimiser.
+strategies) are fitted together from one copy of the rows: each row carries the group it
+belongs to, a model is trained on a set of groups, and one pass per step adds a row to all
+of its models. Newton converges in about ten passes to the exact minimiser.
 
 A fitted model is a small parameter table ``(model, feature, weight, mean, stddev)``
 with an ``__intercept__`` row, the same form as a fixed-model weights table; scoring is
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,23 +51,28 @@ class LinearModel:
 
 
 def _partials(features, label, weight, key, params: dict):
+    """Sums of loss, gradient and Hessian per model; ``params`` gives each model's
+    coefficients, means, deviations, groups and class weights."""
     cols = list(features)
 
     def run(batches):
         acc: dict = {}
         for pdf in batches:
-            for g, part in pdf.groupby(key, sort=False):
-                if g not in params:
+            group, every = pdf[key].to_numpy(), pdf[cols].to_numpy(float)
+            labels = pdf[label].to_numpy(float)
+            for g, (beta, mu, sd, groups, class_weights) in params.items():
+                own = np.isin(group, groups)
+                if not own.any():
                     continue
-                beta, mu, sd = params[g]
-                x = part[cols].to_numpy(float)
+                x, y = every[own], labels[own]
+                c = np.ones(len(y)) if weight is None else pdf[weight].to_numpy(float)[own]
+                for value, class_weight in class_weights.items():
+                    c[y == value] *= class_weight
                 safe = np.where(sd > 0, sd, 1.0)
                 z = np.where(sd > 0, (x - mu) / safe, 0.0)
                 a = np.hstack([np.ones((len(z), 1)), z])
                 m = a @ beta
                 p = 1.0 / (1.0 + np.exp(-m))
-                y = part[label].to_numpy(float)
-                c = part[weight].to_numpy(float)
                 loss = float(np.sum(c * (np.logaddexp(0.0, m) - y * m)))
                 grad = a.T @ (c * (p - y))
                 hess = (a * (c * p * (1.0 - p))[:, None]).T @ a
@@ -90,45 +97,72 @@ def _partials(features, label, weight, key, params: dict):
 ROWS_PER_TASK = 1_000_000
 
 
-def right_sized(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Repartition to about one task per ``rows_per_task`` rows (one count pass), so
-    each Newton pass runs as many tasks as the data needs."""
-    n = rows.count()
-    target = max(1, -(-n // rows_per_task))
-    if target < rows.rdd.getNumPartitions():
-        return rows.coalesce(target)
-    return rows.repartition(target)
+def _spread(parts: list) -> tuple[int, np.ndarray, np.ndarray]:
+    """Rows, means and sample deviations of several groups together."""
+    n = sum(p["n"] for p in parts)
+    mu = sum(p["n"] * p["mu"] for p in parts) / n
+    squares = sum((p["n"] - 1) * p["sd"] ** 2 + p["n"] * (p["mu"] - mu) ** 2 for p in parts)
+    sd = np.sqrt(squares / max(n - 1, 1))
+    # Below this a deviation is the rounding of equal values.
+    return n, mu, np.where(sd <= 1e-12 * np.abs(mu), 0.0, sd)
 
 
 def fit_logistic_models(rows: DataFrame, features=FEATURES, label: str = LABEL,
-                        weight: str = "weight", key: str = "_model", reg: float = REG_PARAM,
+                        key: str = "_model", models: dict | None = None, balanced=True,
+                        weight: str | None = None, reg: float = REG_PARAM,
                         max_iter: int = 100, tol: float = 1e-11) -> dict:
-    """Fit one model per value of ``key`` (an integer column); returns ``{key: LinearModel}``.
+    """Fit many models in the same distributed passes; returns ``{model: LinearModel}``.
 
-    Every model takes part in the same distributed passes. A model that has not converged
-    after ``max_iter`` passes raises :class:`NotConverged`.
+    ``key`` is an integer column with each row's group, and ``models`` names the groups that
+    a model is trained on (by default every group has a model of its own); a model without
+    rows is left out. ``balanced`` weighs a model's classes equally: True, False, or the
+    models it holds for. ``weight`` is a column of further weights. A model that has not
+    converged after ``max_iter`` passes raises :class:`NotConverged`.
     """
     features = list(features)
     d = len(features) + 1
-    stats = rows.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.avg(f).alias(f"m_{f}") for f in features],
-        *[F.stddev_samp(f).alias(f"s_{f}") for f in features]).collect()
-    state = {}
-    for r in stats:
+    source = rows.select(key, label, *([weight] if weight else []), *features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _newton(source, features, d, label, key, models, balanced, weight, reg, max_iter, tol)
+    finally:
+        source.unpersist()
+
+
+def _newton(source, features, d, label, key, models, balanced, weight, reg, max_iter, tol) -> dict:
+    groups: dict = {}
+    for r in source.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.avg(f).alias(f"m_{f}") for f in features],
+            *[F.stddev_samp(f).alias(f"s_{f}") for f in features]).collect():
         mu = np.array([r[f"m_{f}"] for f in features], dtype=float)
         sd = np.array([r[f"s_{f}"] if r[f"s_{f}"] is not None else 0.0 for f in features],
                       dtype=float)
-        state[r[key]] = {"n": r["_n"], "mu": mu, "sd": np.nan_to_num(sd), "beta": np.zeros(d),
-                         "prev": None, "step": None, "half": 0, "done": False}
+        groups[r[key]] = {"n": r["_n"], "mu": mu, "sd": np.nan_to_num(sd), "classes": {}}
+    for g, value, n in source.groupBy(key, label).count().collect():
+        groups[g]["classes"][value] = n
+    state = {}
+    for name, wanted in (models or {g: [g] for g in groups}).items():
+        own = [groups[g] for g in wanted if g in groups]
+        if not own:
+            continue
+        n, mu, sd = _spread(own)
+        sizes: dict = {}
+        for part in own:
+            for value, count in part["classes"].items():
+                sizes[value] = sizes.get(value, 0) + count
+        weigh = balanced if isinstance(balanced, bool) else name in balanced
+        state[name] = {"n": n, "mu": mu, "sd": sd, "groups": list(wanted), "beta": np.zeros(d),
+                       "classes": {v: n / (len(sizes) * c) for v, c in sizes.items()} if weigh else {},
+                       "prev": None, "step": None, "half": 0, "done": False}
+    tasks = max(1, -(-sum(g["n"] for g in groups.values()) // ROWS_PER_TASK))
+    source = source.coalesce(tasks)
     penalty = np.full(d, reg)
     penalty[0] = 0.0
-    source = right_sized(rows.select(key, label, weight, *features)).cache()
     for _ in range(max_iter):
         active = {g: s for g, s in state.items() if not s["done"]}
         if not active:
             break
-        params = {g: (s["beta"], s["mu"], s["sd"]) for g, s in active.items()}
+        params = {g: (s["beta"], s["mu"], s["sd"], s["groups"], s["classes"]) for g, s in active.items()}
         cells = (source.mapInPandas(_partials(features, label, weight, key, params),
                                     "g bigint, i int, j int, v double")
                  .groupBy("g", "i", "j").agg(F.sum("v").alias("v")).collect())
@@ -168,7 +202,6 @@ def fit_logistic_models(rows: DataFrame, features=FEATURES, label: str = LABEL,
             if (np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta)))
                     or g_vec @ step < 1e-18 * max(obj, 1e-6)):
                 s["done"] = True
-    source.unpersist()
     open_models = sorted(g for g, s in state.items() if not s["done"])
     if open_models:
         raise NotConverged(f"no convergence in {max_iter} passes for models {open_models}")

@@ -67,8 +67,7 @@ def train_from_raw_files(files: DataFrame, contract: Contract, out_dir: str,
                                     ["modification_time", "source_file", "member", "line_no"])
     sampling.three_way_split(newest).write.partitionBy("split").parquet(f"{out_dir}/processed")
     split = spark.read.parquet(f"{out_dir}/processed")
-    model = training.fit_keyed(split.filter(F.col("split") == "train").withColumn(
-        "_model", F.lit(0).cast("bigint")))[0]
+    model = training.fit_one(split.filter(F.col("split") == "train"))
     logistic.save_model(spark, model, f"{out_dir}/model")
     scored = split.select("split", "id", LABEL, "Amount", logistic.probability(model).alias("score")).cache()
     metrics.optimal_cost_threshold(scored.filter(F.col("split") == "val"), fp_cost, ("split",)).select(

@@ -29,6 +29,14 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _taken(small: DataFrame, *persisted: DataFrame) -> DataFrame:
+    """A report of a few rows computed now, so that the tables it was made from can be released."""
+    rows = small.collect()
+    for table in persisted:
+        table.unpersist()
+    return small.sparkSession.createDataFrame(rows, small.schema)
+
+
 def _union(frames):
     frames = list(frames)
     out = frames[0]
@@ -37,25 +45,9 @@ def _union(frames):
     return out
 
 
-def with_group_class_weights(df: DataFrame, key: str = "_model", target: str = LABEL,
-                             out: str = "weight") -> DataFrame:
-    """Add ``weight = n_g / (k_g * n_gc)`` computed within each model key ``g``."""
-    counts = df.groupBy(key, target).agg(F.count(F.lit(1)).alias("_nc"))
-    # One row per (model key, class): a table bounded by models times classes.
-    w = Window.partitionBy(key)
-    weights = counts.select(key, target, (F.sum("_nc").over(w) / (F.count(F.lit(1)).over(w)
-                                                                  * F.col("_nc"))).alias(out))
-    return df.join(F.broadcast(weights), [key, target])
-
-
-def fit_keyed(rows: DataFrame, weighted: bool = True, key: str = "_model") -> dict:
-    """Fit one weighted logistic model per ``key`` on ``rows`` (weights within each key)."""
-    staged = with_group_class_weights(rows, key) if weighted else rows.withColumn(
-        "weight", F.lit(1.0))
-    staged = _persist(staged.select(key, LABEL, "weight", *FEATURES))
-    fitted = logistic.fit_logistic_models(staged, FEATURES, LABEL, "weight", key)
-    staged.unpersist()
-    return fitted
+def fit_one(train: DataFrame) -> logistic.LinearModel:
+    """The class-weighted logistic model of ``train``."""
+    return logistic.fit_logistic_models(train.withColumn("_model", F.lit(0)))[0]
 
 
 def _fold_metrics(scored: DataFrame, group: str) -> DataFrame:
@@ -93,8 +85,8 @@ def fit_logistic(txns: DataFrame, model_path: str) -> DataFrame:
     """Fit the weighted logistic model on the train split, save it with its standardiser,
     and return ``(feature, weight, mean, stddev)`` plus the intercept row."""
     split = holdout(txns)
-    train = split.filter(F.col("split") == "train").withColumn("_model", F.lit(0).cast("bigint"))
-    model = fit_keyed(train)[0]
+    model = fit_one(split.filter(F.col("split") == "train"))
+    split.unpersist()
     logistic.save_model(txns.sparkSession, model, model_path)
     return txns.sparkSession.createDataFrame(
         model.rows(), "feature string, weight double, mean double, stddev double")
@@ -122,8 +114,7 @@ def rescore_with_saved_model(txns: DataFrame, model_path: str) -> DataFrame:
     """Fit and save the logistic model, load it through a new session and score every
     labelled complete row, train and test alike."""
     split = holdout(txns)
-    train = split.filter(F.col("split") == "train").withColumn("_model", F.lit(0).cast("bigint"))
-    logistic.save_model(txns.sparkSession, fit_keyed(train)[0], model_path)
+    logistic.save_model(txns.sparkSession, fit_one(split.filter(F.col("split") == "train")), model_path)
     # A new session shares only the SparkContext: the model comes back from storage alone.
     reloaded = logistic.load_model(txns.sparkSession.newSession(), model_path)
     return split.select("id", LABEL, logistic.probability(reloaded).alias("score"))
@@ -136,42 +127,43 @@ def cross_validate(txns: DataFrame, n_splits: int = 5, max_rows: int = 50_000,
     """Stratified k-fold estimate on a stratified capped sample: ``(fold, metric, value)``
     with n_train, n_test, ap, precision, recall and f1 per held-out fold."""
     rows = sampling.stratified_cap(labelled_complete(txns), max_rows, "cap")
-    folds = _persist(sampling.stratified_folds(rows, n_splits, salt))
-    out = _cv_metrics(folds.withColumn("_rep", F.lit(0)), n_splits)
-    return out.select(F.col("_fold").cast("int").alias("fold"), "metric", "value")
-
-
-def _cv_metrics(folds: DataFrame, n_splits: int) -> DataFrame:
-    """Fit every (repeat, fold) model at once; ``(_rep, _fold, metric, value)``."""
-    other = F.filter(F.sequence(F.lit(0), F.lit(n_splits - 1)), lambda x: x != F.col("fold"))
-    train = folds.withColumn("_fold", F.explode(other)).withColumn(
-        "_model", (F.col("_rep") * 1000 + F.col("_fold")).cast("bigint"))
-    fitted = fit_keyed(train)
-    test = folds.withColumn("_model", (F.col("_rep") * 1000 + F.col("fold")).cast("bigint"))
+    return _cv_metrics(rows, n_splits, [salt]).select(F.col("_fold").alias("fold"), "metric", "value")
+
+
+def _cv_metrics(rows: DataFrame, n_splits: int, salts: list) -> DataFrame:
+    """Stratified k-fold once per salt, all models fitted at once; ``(_rep, _fold, metric, value)``.
+
+    A row's group is its fold in every repeat, written as one number in base ``n_splits``, so
+    one copy of the rows trains the models of all repeats and folds.
+    """
+    group = F.lit(0)
+    for rep, salt in enumerate(salts):
+        rows = sampling.stratified_folds(rows, n_splits, salt).withColumn("_group", group + F.col("fold") * n_splits ** rep).drop("fold")
+        group = F.col("_group")
+    folds = _persist(rows.select("id", LABEL, "_group", *FEATURES))
+    reps = range(len(salts))
+    fitted = logistic.fit_logistic_models(folds, key="_group", models={
+        rep * n_splits + fold: [g for g in range(n_splits ** len(salts)) if g // n_splits ** rep % n_splits != fold]
+        for rep in reps for fold in range(n_splits)})
+    held_out = F.array(*[F.lit(rep * n_splits) + F.floor(F.col("_group") / n_splits ** rep) % n_splits for rep in reps])
+    test = folds.withColumn("_model", F.explode(held_out.cast("array<bigint>")))
     scored = logistic.score_by_key(test, fitted, "_model", ("id", LABEL, "Amount"))
     sizes = test.groupBy("_model").agg(F.count(F.lit(1)).alias("n_test"))
-    totals = folds.groupBy("_rep").agg(F.count(F.lit(1)).alias("_total"))
-    size_rows = (sizes.withColumn("_rep", (F.col("_model") / 1000).cast("int"))
-                 .join(F.broadcast(totals), "_rep")
-                 .select("_model", F.inline(F.array(
-                     F.struct(F.lit("n_train").alias("metric"),
-                              (F.col("_total") - F.col("n_test")).cast("double").alias("value")),
-                     F.struct(F.lit("n_test").alias("metric"),
-                              F.col("n_test").cast("double").alias("value"))))))
-    allm = size_rows.unionByName(_fold_metrics(scored, "_model"))
-    return allm.select((F.col("_model") / 1000).cast("int").alias("_rep"),
-                       (F.col("_model") % 1000).cast("int").alias("_fold"), "metric", "value")
+    total = F.sum("n_test").over(Window.partitionBy(F.floor(F.col("_model") / n_splits)))
+    size_rows = sizes.withColumn("n_train", total - F.col("n_test")).select("_model", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ("n_train", "n_test")])))
+    allm = size_rows.unionByName(_fold_metrics(scored, "_model")).select(
+        F.floor(F.col("_model") / n_splits).cast("int").alias("_rep"), (F.col("_model") % n_splits).cast("int").alias("_fold"),
+        "metric", "value")
+    return _taken(allm, folds)
 
 
 def stability_repeats(txns: DataFrame, n_splits: int = 5, n_repeats: int = 3,
                       max_rows: int = 30_000) -> DataFrame:
     """Mean, sample stddev, min and max of ap, precision, recall and f1 over
     ``n_repeats`` repeats of stratified k-fold (salts 'fold:1', 'fold:2', ...)."""
-    rows = _persist(sampling.stratified_cap(labelled_complete(txns), max_rows, "cap"))
-    reps = [sampling.stratified_folds(rows, n_splits, f"fold:{r}").withColumn("_rep", F.lit(r))
-            for r in range(1, n_repeats + 1)]
-    folds = _persist(_union(reps))
-    allm = _cv_metrics(folds, n_splits).filter(
+    rows = sampling.stratified_cap(labelled_complete(txns), max_rows, "cap")
+    allm = _cv_metrics(rows, n_splits, [f"fold:{r}" for r in range(1, n_repeats + 1)]).filter(
         F.col("metric").isin("ap", "precision", "recall", "f1"))
     return allm.groupBy("metric").agg(F.avg("value").alias("mean"),
                                       F.stddev_samp("value").alias("stddev"),
@@ -188,23 +180,24 @@ def learning_curve(txns: DataFrame, fractions=CURVE_FRACTIONS, salt: str = "curv
     split = holdout(txns)
     train = class_rank(split.filter(F.col("split") == "train"), salt)
     test = split.filter(F.col("split") == "test")
-    member = []
-    for i, f in enumerate(fractions):
+    # A row's group is the smallest sample that holds it; each sample holds those before it.
+    group = F.lit(len(fractions))
+    for i, f in reversed(list(enumerate(fractions))):
         q = Fraction(str(f))
         limit = F.greatest(F.lit(1), F.expr(f"div(_n_class * {q.numerator}, {q.denominator})"))
-        member.append(F.when(F.col("_rank") <= limit, F.lit(i)))
-    samples = _persist(train.withColumn("_model", F.explode(F.filter(
-        F.array(*[m.cast("bigint") for m in member]), lambda x: x.isNotNull()))))
-    fitted = fit_keyed(samples)
+        group = F.when(F.col("_rank") <= limit, F.lit(i)).otherwise(group)
+    samples = train.withColumn("_group", group)
+    fitted = logistic.fit_logistic_models(samples, key="_group", models={i: list(range(i + 1)) for i in range(len(fractions))})
     index = F.explode(F.array(*[F.lit(i).cast("bigint") for i in range(len(fractions))]))
     scored = logistic.score_by_key(test.withColumn("_model", index), fitted, "_model",
                                    ("id", LABEL, "Amount"))
     ap = metrics.average_precision(scored, ("_model",)).select("_model", F.col("ap").alias("test_ap"))
     rec = metrics.confusion(scored, 0.5, ("_model",)).select(
         "_model", F.col("recall").alias("test_recall"))
-    sizes = samples.groupBy("_model").agg(
-        F.count(F.lit(1)).alias("train_rows"),
-        F.count_if(F.col(LABEL) == 1).alias("train_positives"))
+    per_group = samples.filter(F.col("_group") < len(fractions)).groupBy(F.col("_group").cast("bigint").alias("_group")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("pos"))
+    sizes = per_group.withColumn("_model", F.explode(F.sequence("_group", F.lit(len(fractions) - 1).cast("bigint")))).groupBy(
+        "_model").agg(F.sum("n").alias("train_rows"), F.sum("pos").alias("train_positives"))
     frac = F.element_at(F.array(*[F.lit(float(f)) for f in fractions]),
                         (F.col("_model") + 1).cast("int"))
     return sizes.join(ap, "_model").join(rec, "_model").select(
@@ -226,7 +219,7 @@ def monthly_backtest(txns: DataFrame) -> DataFrame:
     """How models trained on all earlier months rank each month's fraud.
 
     A month (UTC) is tested when the months before it hold both classes. All months' models
-    are fitted together; each row is a training row of every tested month after its own.
+    are fitted together from one copy of the rows.
     """
     rows = _persist(labelled_complete(txns).filter(F.col("txn_time").isNotNull()).select(
         "id", LABEL, *FEATURES, F.trunc(utc_day("txn_time"), "month").alias("month")))
@@ -242,8 +235,9 @@ def monthly_backtest(txns: DataFrame) -> DataFrame:
     if not tested:
         return counts.withColumn("test_ap", F.lit(None).cast("double"))
     months = F.array(*[F.lit(t[0]) for t in tested])
-    later = F.filter(F.sequence(F.lit(1), F.size(months)), lambda i: F.element_at(months, i) > F.col("month"))
-    fitted = fit_keyed(rows.withColumn("_model", F.explode(later.cast("array<bigint>"))))
+    earlier = F.size(F.filter(months, lambda m: m <= F.col("month")))
+    fitted = logistic.fit_logistic_models(rows.withColumn("_group", earlier), key="_group", models={
+        i: list(range(i)) for i in range(1, len(tested) + 1)})
     own = F.array_position(months, F.col("month")).cast("bigint")
     scored = logistic.score_by_key(rows.withColumn("_model", own).filter(F.col("_model") > 0), fitted,
                                    "_model", ("id", LABEL, "Amount", "month"))
@@ -275,12 +269,13 @@ def compare_imbalance_strategies(txns: DataFrame, fp_cost: float = 3.0) -> DataF
     precision and cost at that threshold. Only class_weights uses non-unit weights."""
     split = three_way(txns)
     train = split.filter(F.col("split") == "train")
-    parts = [rebalance(train, st).withColumn("_model", F.lit(i).cast("bigint"))
-             .select("_model", "id", LABEL, "weight", *FEATURES)
-             for i, st in enumerate(STRATEGIES)]
-    rows = _persist(_union(parts))
-    staged = _persist(rows.select("_model", LABEL, "weight", *FEATURES))
-    fitted = logistic.fit_logistic_models(staged, FEATURES, LABEL, "weight", "_model")
+    # Groups: 0 rows that downsampling drops, 1 those it keeps, 2 synthetic rows.
+    kept = rebalance(train, "downsample").select("id", F.lit(1).alias("_group"))
+    own = train.join(kept, "id", "left").fillna(0, ["_group"]).select("_group", LABEL, *FEATURES)
+    made = rebalance(train, "smote").filter("synthetic").select(F.lit(2).alias("_group"), LABEL, *FEATURES)
+    groups = {"none": [0, 1], "downsample": [1], "smote": [0, 1, 2], "class_weights": [0, 1]}
+    fitted = logistic.fit_logistic_models(own.unionByName(made), key="_group", balanced={STRATEGIES.index("class_weights")},
+                                          models={i: groups[st] for i, st in enumerate(STRATEGIES)})
     names = F.element_at(F.array(*[F.lit(st) for st in STRATEGIES]),
                          (F.col("_model") + 1).cast("int"))
     index = F.explode(F.array(*[F.lit(i).cast("bigint") for i in range(len(STRATEGIES))]))
@@ -335,7 +330,7 @@ def train_and_evaluate(txns: DataFrame, out_dir: str, fp_cost: float = 3.0) -> D
 
     def one(name):
         if name == "logistic":
-            lr = fit_keyed(train.drop("weight").withColumn("_model", F.lit(0).cast("bigint")))[0]
+            lr = fit_one(train)
             logistic.save_model(txns.sparkSession, lr, f"{out_dir}/models/{name}")
             prob = logistic.probability(lr).alias("score")
             return (_persist(val.select(*keep, prob).withColumn("model", F.lit(name))),

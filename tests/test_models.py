@@ -44,8 +44,7 @@ def test_logistic_weights_match_exact_minimiser(spark, scratch_dir):
 
 def test_saved_model_scores_exactly(spark, scratch_dir):
     rows = training.holdout(read_table(spark, data_dir("sf0.01"), "card_txns"))
-    model = training.fit_keyed(rows.filter(F.col("split") == "train").withColumn(
-        "_model", F.lit(0).cast("bigint")))[0]
+    model = training.fit_one(rows.filter(F.col("split") == "train"))
     logistic.save_model(spark, model, scratch_dir + "/lr")
     again = logistic.load_model(spark.newSession(), scratch_dir + "/lr")
     a = rows.select("id", logistic.probability(model).alias("s")).orderBy("id").collect()
@@ -104,3 +103,41 @@ def test_forest_reload_scores_exactly(spark, scratch_dir):
     test_rows = training.holdout(txns).filter(F.col("split") == "test")
     again = {r.id: r.score for r in models.score(models.load(path), test_rows).collect()}
     assert first == again
+
+
+def test_models_of_shared_groups_equal_fits_on_copied_rows(spark):
+    """Made-up rows in three groups; each model sees its groups as if they were its own table."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 3)) * [1, 20, 0] + [5, -3, 0.1]
+    y = (x[:, 0] + 0.05 * x[:, 1] + rng.normal(size=600) > 5.5).astype(int)
+    group = rng.integers(0, 3, 600)
+    rows = spark.createDataFrame([(int(g), int(c), *map(float, v)) for g, c, v in zip(group, y, x)],
+                                 "g int, Class int, a double, b double, c double")
+    wanted = {10: [0, 1], 11: [2], 12: [0, 1, 2], 13: [7]}
+    got = logistic.fit_logistic_models(rows, ["a", "b", "c"], key="g", models=wanted, balanced={10, 11})
+    assert set(got) == {10, 11, 12}
+    for name, model in got.items():
+        own = rows.filter(F.col("g").isin(wanted[name])).withColumn("g", F.lit(0))
+        alone = logistic.fit_logistic_models(own, ["a", "b", "c"], key="g", balanced=name != 12)[0]
+        assert np.allclose(model.weights, alone.weights, rtol=1e-7, atol=1e-9) and model.stds[2] == 0
+        assert np.allclose([*model.means, *model.stds], [*alone.means, *alone.stds], rtol=1e-12)
+
+
+def test_stability_is_the_spread_of_separate_repeats(spark):
+    txns = read_table(spark, data_dir("sf0.01"), "card_txns")
+    got = {r.metric: r for r in training.stability_repeats(txns, n_splits=3, n_repeats=2).collect()}
+    values = [r.value for salt in ("fold:1", "fold:2") for r in training.cross_validate(txns, 3, 30_000, salt).collect() if r.metric == "ap"]
+    assert len(values) == 6 and got["ap"].mean == pytest.approx(np.mean(values)) and got["ap"].stddev == pytest.approx(np.std(values, ddof=1))
+
+
+def test_strategies_are_compared_on_their_own_training_rows(spark):
+    base = data_dir("sf0.01")
+    got = {r.strategy: r for r in jobs.compare_imbalance_strategies(spark, base).collect()}
+    split = training.three_way(read_table(spark, base, "card_txns"))
+    train, test = (split.filter(F.col("split") == part) for part in ("train", "test"))
+    assert set(got) == set(training.STRATEGIES)
+    for strategy in training.STRATEGIES:
+        rows = training.rebalance(train, strategy).withColumn("_model", F.lit(0))
+        model = logistic.fit_logistic_models(rows, weight="weight", balanced=False)[0]
+        scored = test.select("id", "Class", "Amount", F.lit("m").alias("model"), logistic.probability(model).alias("score"))
+        assert got[strategy].test_ap == pytest.approx(_ap(spark, scored.drop("Amount", "model")), rel=1e-6)
