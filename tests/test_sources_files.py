@@ -252,3 +252,38 @@ def test_landed_table_holds_exactly_the_rows_of_its_files(spark, contract, scrat
 def test_log_survives_a_stop_while_it_was_begun(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/log/_temporary/0")
     assert ingest.read_log(spark, f"{scratch_dir}/log").count() == 0
+
+
+def test_stored_archives_land_and_extract_like_whole_ones(spark, contract, scratch_dir):
+    """The archives and their names are made up."""
+    files = {"in/a b+%1.zip": _zip({"x.csv": HEADER + "\n" + line(1) + "\nbad\n", "d/y.CSV": HEADER + "\r\n" + line(2) + "\r\n" + line(2),
+                                    "n.txt": "-", "../o.csv": HEADER + "\n" + line(3), "few.csv": "id\n4", "empty.csv": ""}),
+             "in/only text.ZIP": _zip({"n.txt": "-"})}
+    _write(scratch_dir, files)
+    stored = dl.list_deliveries(spark, f"{scratch_dir}/in")
+    got = archives.land_zip_deliveries(stored.drop("content"), contract, f"{scratch_dir}/work")
+    for a, b in zip(got, archives.land_zip_deliveries(stored, contract)):
+        assert sorted(map(repr, a.select(*b.columns).collect())) == sorted(map(repr, b.collect()))
+    assert got[0].count() == 4
+    reports = [archives.extract_archive_members(f, f"{scratch_dir}/{d}").collect() for f, d in ((stored, "e1"), (stored.drop("content"), "e2"))]
+    assert sorted(reports[0]) == sorted(reports[1]) and sum(r.ok for r in reports[0]) == 6
+    found = [sorted(os.path.relpath(os.path.join(a, f), f"{scratch_dir}/{d}") for a, _, fs in os.walk(f"{scratch_dir}/{d}") for f in fs)
+             for d in ("e1", "e2")]
+    assert found[0] == found[1] and len(found[0]) == 6
+
+
+def test_damaged_stored_archive_lands_nothing(spark, contract, scratch_dir):
+    """One byte of a member is wrong, so only its checksum tells."""
+    body = bytearray(_zip({"x.csv": HEADER + "\n" + line(1) + "\n"}))
+    body[len(HEADER) + 60] ^= 1
+    _write(scratch_dir, {"in/bad.zip": bytes(body)})
+    stored = dl.list_deliveries(spark, f"{scratch_dir}/in").drop("content")
+    with pytest.raises(Exception, match="bad.zip"):
+        ingest.ingest_pending(spark, stored, contract, f"{scratch_dir}/log", f"{scratch_dir}/landed", "zip")
+    assert not os.path.exists(f"{scratch_dir}/landed/rows")
+
+
+def test_archive_path_does_not_leave_the_destination(spark, scratch_dir):
+    files = listing(spark, {"../../up.zip": _zip({"x.txt": "made up"})})
+    report = archives.extract_archive_members(files, f"{scratch_dir}/a/b").collect()
+    assert [r.ok for r in report] == [False] and not os.path.exists(f"{scratch_dir}/up.zip")
