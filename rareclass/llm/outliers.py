@@ -1,14 +1,14 @@
 """Quality rules by robust multivariate outliers.
 
 Each text has a vector of transformed statistics. For every pool of texts (one language and
-source; small sources of a language share a pool) the minimum-covariance-determinant method
-estimates the centre and covariance of the ordinary ones: it starts from medians and
-quartiles, and each step takes the part of the pool that lies nearest by Mahalanobis distance
-and estimates anew from it. Texts far from their pool's centre are rejected.
-
-A step is one aggregation: distances fall into narrow logarithmic bins that carry counts and
-moments, and the nearest bins that make up the wanted part are added up. So no pool, however
-large, is sorted or gathered.
+source) the minimum-covariance-determinant method looks for the part of the pool whose
+covariance has the least determinant: from several starts, each step takes the texts nearest to
+the centre by Mahalanobis distance and estimates anew from them, until the determinant no longer
+falls. Texts far from their pool's centre are rejected. Every pool's estimate is drawn towards
+that of its language, the more the fewer texts it has.
+
+Steps do not go through the texts. These are summed up once, into cells of a fixed grid that
+carry counts and moments, so a pool of any size is a table of bounded size to its task.
 """
 
 from __future__ import annotations
@@ -23,7 +23,10 @@ from rareclass.llm.text_statistics import text_statistics
 #: nearly always 0 don't make every other value an outlier.
 FEATURES = {"word_length": 0.1, "symbols": 0.012, "dup_lines": 0.1, "repeats": 0.08}
 NAMES = list(FEATURES)
-_BINS_PER_DOUBLING = 8
+_PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i, len(NAMES))]
+_SUMS = [*NAMES, *[f"{NAMES[i]}_{NAMES[j]}" for i, j in _PAIRS]]
+#: Texts that the language's estimate counts for in each pool.
+PRIOR = 100
 
 
 def features() -> list[Column]:
@@ -41,55 +44,103 @@ def _distance(centre: str = "centre", inverse: str = "inverse") -> Column:
     return sum(terms[1:], terms[0])
 
 
-def _estimate(bins: pd.DataFrame, part: float) -> pd.DataFrame:
-    """Centre and inverse covariance from the nearest bins of one pool."""
-    bins = bins.sort_values("bin")
-    wanted = np.ceil(part * bins["n"].sum())
-    near = bins[(bins["n"].cumsum() - bins["n"]) < wanted]
-    n, k = near["n"].sum(), len(NAMES)
-    centre = np.array(near["first"].tolist()).sum(0) / n
-    second = np.array(near["second"].tolist()).sum(0).reshape(k, k) / n
-    cov = second - np.outer(centre, centre) + np.diag(np.square(list(FEATURES.values())))
-    return pd.DataFrame({"lang": bins["lang"].iloc[:1], "source": bins["source"].iloc[:1],
-                         "centre": [centre.tolist()], "inverse": [np.linalg.inv(cov).ravel().tolist()]})
-
-
-def robust_centres(vectors: DataFrame, folder: str, part: float = 0.75, steps: int = 4) -> DataFrame:
+def _cell() -> Column:
+    """The grid cell of a row's features: even steps of the word length, finer ones near 0 for the shares."""
+    levels = [F.floor(F.col(NAMES[0]) / 0.05)] + [F.floor(6 * F.log2(1 + F.col(n) / FEATURES[n])) for n in NAMES[1:]]
+    return sum((F.least(level, F.lit(255)) * 256 ** i for i, level in enumerate(levels)), F.lit(0)).cast("long")
+
+
+def least_determinant(cells: pd.DataFrame, part: float, most_steps: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and covariance of the nearest ``part`` of the texts in ``cells``."""
+    n, k = cells["n"].to_numpy(float), len(NAMES)
+    sums = cells[_SUMS].to_numpy(float)
+    points, floor = sums[:, :k] / n[:, None], np.square(list(FEATURES.values()))
+
+    def estimate(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        moments = share @ sums / (share @ n)
+        second = np.zeros((k, k))
+        for (i, j), value in zip(_PAIRS, moments[k:]):
+            second[i, j] = second[j, i] = value
+        return moments[:k], second - np.outer(moments[:k], moments[:k]) + np.diag(floor)
+
+    def nearest(centre: np.ndarray, cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        apart = points - centre
+        order = np.argsort((apart @ np.linalg.inv(cov) * apart).sum(1), kind="stable")
+        share = np.zeros(len(n))
+        before = np.cumsum(n[order]) - n[order]
+        share[order] = np.clip((part * n.sum() - before) / n[order], 0, 1)
+        return estimate(share)
+
+    def quantile(column: int, at: float) -> float:
+        order = np.argsort(points[:, column], kind="stable")
+        return points[order[np.searchsorted(np.cumsum(n[order]), at * n.sum())], column]
+
+    middle = np.array([quantile(i, 0.5) for i in range(k)])
+    width = np.array([quantile(i, 0.75) - quantile(i, 0.25) for i in range(k)]) / 1.35
+    best = None
+    for start in (estimate(np.ones(len(n))), (middle, np.diag(width ** 2 + floor)), (middle, np.diag(floor))):
+        found, size = start, np.inf
+        for _ in range(most_steps):
+            step = nearest(*found)
+            smaller = np.linalg.slogdet(step[1])[1]
+            if smaller >= size - 1e-9:
+                break
+            found, size = step, smaller
+        if best is None or size < best[0]:
+            best = size, found
+    return best[1]
+
+
+def robust_centres(vectors: DataFrame, folder: str, part: float = 0.75) -> DataFrame:
     """One row per pool (``lang``, ``source``, neither null): ``centre`` and ``inverse``.
 
-    ``vectors`` has the pool's columns and the features. Intermediate estimates, a row per
-    pool, are written below the new folder ``folder``.
+    ``vectors`` has the pool's columns and the features. Tables of cells and pools are written
+    below the new folder ``folder``.
     """
-    quartiles = [F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in NAMES]
-    spread = lambda n: F.pow((F.col(n)[2] - F.col(n)[0]) / 1.35, F.lit(2)) + FEATURES[n] ** 2
-    zero = F.lit(0.0)
-    centres = vectors.groupBy("lang", "source").agg(*quartiles).select(
-        "lang", "source", F.array(*[F.col(n)[1] for n in NAMES]).alias("centre"),
-        F.array(*[1 / spread(n) if i == j else zero for i, n in enumerate(NAMES) for j in range(len(NAMES))]).alias("inverse"))
-    moments = [F.array(*[F.sum(n) for n in NAMES]).alias("first"),
-               F.array(*[F.sum(F.col(a) * F.col(b)) for a in NAMES for b in NAMES]).alias("second")]
-    for step in range(steps):
-        centres.write.parquet(f"{folder}/centres-{step}")
-        centres = vectors.sparkSession.read.parquet(f"{folder}/centres-{step}")
-        near = F.floor(F.log2(_distance() + 1e-6) * _BINS_PER_DOUBLING)
-        centres = vectors.join(centres, ["lang", "source"]).groupBy("lang", "source", near.alias("bin")).agg(
-            F.count("*").alias("n"), *moments).groupBy("lang", "source").applyInPandas(
-            lambda bins: _estimate(bins, part), "lang string, source string, centre array<double>, inverse array<double>")
-    return centres
+    spark = vectors.sparkSession
+    products = [(F.col(NAMES[i]) * F.col(NAMES[j])).alias(f"{NAMES[i]}_{NAMES[j]}") for i, j in _PAIRS]
+    vectors.select("lang", "source", _cell().alias("cell"), *NAMES, *products).groupBy("lang", "source", "cell").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in _SUMS]).write.parquet(f"{folder}/cells")
+    cells = spark.read.parquet(f"{folder}/cells")
+    whole = cells.groupBy("lang", "cell").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in _SUMS])
+
+    def estimate(names: list[str]):
+        def run(pool: pd.DataFrame) -> pd.DataFrame:
+            centre, cov = least_determinant(pool, part)
+            return pd.DataFrame({**{c: pool[c].iloc[:1] for c in names}, "n": [pool["n"].sum()], "at": [centre], "cov": [cov.ravel()]})
+        return run
+
+    def draw(batches):
+        for pools in batches:
+            rows = []
+            for p in pools.itertuples():
+                own = p.n / (p.n + PRIOR)
+                apart = p.at - p.lang_at
+                cov = own * p.cov + (1 - own) * p.lang_cov + own * (1 - own) * np.outer(apart, apart).ravel()
+                rows.append((p.lang, p.source, own * p.at + (1 - own) * p.lang_at, np.linalg.inv(cov.reshape(len(NAMES), -1)).ravel()))
+            yield pd.DataFrame(rows, columns=["lang", "source", "centre", "inverse"])
+
+    columns = "n long, at array<double>, cov array<double>"
+    langs = whole.groupBy("lang").applyInPandas(estimate(["lang"]), f"lang string, {columns}").select(
+        "lang", F.col("at").alias("lang_at"), F.col("cov").alias("lang_cov"))
+    pools = cells.groupBy("lang", "source").applyInPandas(estimate(["lang", "source"]), f"lang string, source string, {columns}")
+    pools.join(langs, "lang").mapInPandas(draw, "lang string, source string, centre array<double>, inverse array<double>").write.parquet(
+        f"{folder}/centres")
+    return spark.read.parquet(f"{folder}/centres")
 
 
 def judge_texts(docs: DataFrame, folder: str, cutoff: float = 6.0, min_words: int = 50, max_repeats: int = 50,
-                min_pool: int = 200, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                 source_col: str = "source") -> DataFrame:
     """Keep or reject every whole text: ``id_col``, its counts, ``base_failed``, ``distance``
     and ``kept``.
 
     A text fails the base rule with fewer than ``min_words`` words, or with more than
     ``max_repeats`` percent of its words in repeated phrases. Of the others, those farther
-    than ``cutoff`` from their pool's centre are rejected. Sources with fewer than
-    ``min_pool`` such texts in a language share one pool; null languages and sources count as
-    values of their own. Null texts have no words. Repeated rows are judged each. ``folder``
-    is a new folder that all executors share.
+    than ``cutoff`` from their pool's centre are rejected; null languages and sources count as
+    values of their own. Null and empty texts have no words, and long ones are read whole. Repeated
+    rows are judged each. An empty table gives none. ``folder`` is a new folder that all executors
+    share.
     """
     counts = text_statistics(docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"),
@@ -100,12 +151,8 @@ def judge_texts(docs: DataFrame, folder: str, cutoff: float = 6.0, min_words: in
     counts.select("*", *features(), failed.alias("base_failed")).write.parquet(f"{folder}/counts")
     counted = docs.sparkSession.read.parquet(f"{folder}/counts")
     passed = counted.where(~F.col("base_failed"))
-    pools = passed.groupBy("lang", "source").count().where(F.col("count") >= min_pool).select(
-        "lang", "source", F.col("source").alias("pool"))
-    pooled = lambda rows: rows.join(pools, ["lang", "source"], "left").withColumn(
-        "source", F.coalesce("pool", F.lit("others"))).drop("pool")
-    centres = robust_centres(pooled(passed).select("lang", "source", *NAMES), f"{folder}/estimates")
+    centres = robust_centres(passed.select("lang", "source", *NAMES), f"{folder}/estimates")
     distance = F.when(~F.col("base_failed"), F.sqrt(_distance()))
-    return pooled(counted).join(centres, ["lang", "source"], "left").select(
+    return counted.join(centres, ["lang", "source"], "left").select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         distance.alias("distance"), F.coalesce(distance <= cutoff, F.lit(False)).alias("kept"))

@@ -5,12 +5,14 @@ symbols and one very long text.
 """
 
 import collections
+import itertools
 import math
 import os
 import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -170,6 +172,39 @@ def test_outlier_is_rejected_and_its_neighbours_are_kept(spark, scratch_dir):
     assert [r.doc_id for r in outliers.judge_texts(docs, scratch_dir).where("not kept").collect()] == [60]
 
 
+def _cells(rows, counts):
+    """Cells of one text each, or of ``counts`` equal ones."""
+    pairs = {f"{a}_{b}": [x[i] * x[j] * n for x, n in zip(rows, counts)]
+             for i, a in enumerate(outliers.NAMES) for j, b in enumerate(outliers.NAMES) if i <= j}
+    return pd.DataFrame({"n": counts, **{a: [x[i] * n for x, n in zip(rows, counts)] for i, a in enumerate(outliers.NAMES)}, **pairs})
+
+
+def test_estimate_has_the_least_determinant_of_all_parts():
+    rng = np.random.default_rng(8)
+    rows = rng.normal(size=(10, 4)) * [0.3, 0.01, 0.1, 0.1] + [1.5, 0.02, 0.1, 0.1]
+    rows[[2, 7]] += [3, 0.2, 0, 0.4]
+    floor = np.diag(np.square(list(outliers.FEATURES.values())))
+    sizes = [np.linalg.slogdet(np.cov(rows[list(part)].T, bias=True) + floor)[1] for part in itertools.combinations(range(10), 7)]
+    centre, cov = outliers.least_determinant(_cells(rows, [1] * 10), 0.7)
+    assert np.linalg.slogdet(cov)[1] == pytest.approx(min(sizes))
+    twice = outliers.least_determinant(_cells(rows, [50] * 10), 0.7)
+    assert np.allclose(centre, twice[0]) and np.allclose(cov, twice[1])
+
+
+def test_verdicts_do_not_jump_as_a_source_grows(spark, scratch_dir):
+    """A made-up source gains one ordinary text at a time around 200 texts."""
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(2000, 4)) * [0.2, 0.004, 0.02, 0.02] + [1.5, 0.01, 0.05, 0.05]
+    distances = []
+    for size in range(198, 203):
+        rows = [("en", "new" if k < size else "old", *map(float, v + (k < size) * np.array([0.4, 0, 0, 0]))) for k, v in enumerate(vectors)]
+        table = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{n} double" for n in outliers.NAMES))
+        pool = outliers.robust_centres(table, f"{scratch_dir}/{size}").where("source = 'new'").first()
+        apart = np.array([2.6, 0.05, 0.1, 0.1]) - pool.centre
+        distances.append(np.sqrt(apart @ np.reshape(pool.inverse, (4, 4)) @ apart))
+    assert np.ptp(distances) < 0.02 * distances[0]
+
+
 def test_languages(spark, docs, empty):
     known = spark.createDataFrame([("en", PLAIN[0]), ("de", PLAIN[1]), ("es", PLAIN[2]), (None, "x"), ("fr", None)],
                                   "lang string, text string")
