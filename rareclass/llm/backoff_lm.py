@@ -29,7 +29,12 @@ END = 1
 #: Times that a pair must be seen to be an arc, at any corpus size.
 LEAST = 2
 DISCOUNT = 0.75
+#: Texts handled at once; each byte of them costs about 25 bytes of working arrays.
+SLICE_BYTES = 2 << 20
+#: Pairs that a task sorts at once.
+PART_PAIRS = 1 << 21
 _SCHEMA = "word long, n long"
+_RUN = ["part", "length", "loose", "codes", "times", "first", "second"]
 _SLOT_BITS = 21
 
 
@@ -49,7 +54,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """How often each token (by its hash) occurs in the ``text`` column."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0), 16 << 20):
+            for _, _, data, offsets in text_slices(batch.column(0), SLICE_BYTES):
                 which, unique = pd.factorize(_tokens(data, offsets)[0])
                 yield pa.RecordBatch.from_arrays([pa.array(unique), pa.array(np.bincount(which))], ["word", "n"])
 
@@ -87,6 +92,14 @@ class Automaton:
         self.pairs, self.gains = np.zeros(0, np.int64), np.zeros(0)
         self.slots = None
 
+    @classmethod
+    def of(cls, parts: dict) -> Automaton:
+        """The automaton with the attributes ``parts``. Tasks are sent these, as plain arrays need
+        no copy of this package where they arrive."""
+        model = cls.__new__(cls)
+        vars(model).update(parts)
+        return model
+
     def states(self, tokens: np.ndarray) -> np.ndarray:
         """Number of each token among the frequent words, -1 for another one."""
         which, unique = pd.factorize(tokens)
@@ -151,24 +164,74 @@ def _arc_slots(pairs: DataFrame) -> np.ndarray:
     return slots
 
 
-def _pair_counts(texts: DataFrame, shared) -> DataFrame:
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Sorted or small whole numbers, compressed byte by byte of their differences."""
+    steps = np.diff(numbers, prepend=numbers.dtype.type(0))
+    return pa.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def _restored(packed: bytes, length: int) -> np.ndarray:
+    steps = np.frombuffer(pa.decompress(packed, length * 8, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(np.int64).ravel())
+
+
+def _counted(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct codes in order, their summed times, and where each is found."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    return codes[first], np.add.reduceat(times[order], first) if len(first) else times[:0], order[first]
+
+
+def _pair_counts(texts: DataFrame, shared, total: int) -> DataFrame:
     """``code`` and count ``n`` of every arc; ``first`` and ``second`` are the words' hashes where
-    the code has no state numbers, else 0."""
+    the code has no state numbers, else 0.
+
+    Most pairs of a task occur in it once, so tasks send them as sorted, compressed runs rather than
+    as rows, dealt by a hash to parts of a bounded number of pairs.
+    """
+    parts = max(1, -(-total // PART_PAIRS))
+
+    def runs(codes: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+        codes, times, at = _counted(codes, np.ones(len(codes), np.int64))
+        part = (mix(codes.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        rows = []
+        for number in np.unique(part):
+            own = np.flatnonzero(part == number)
+            loose = at[own[codes[own] < 0]]
+            rows.append((int(number), len(own), len(loose), *map(_squeezed, (codes[own], times[own], first[loose], second[loose]))))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()] * 4)], _RUN)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model, waiting = Automaton.of(shared.value), []
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0), 16 << 20):
+            for _, _, data, offsets in text_slices(batch.column(0), SLICE_BYTES):
                 tokens, at = _tokens(data, offsets)
                 place, code, before = model.arcs(tokens, at, model.states(tokens))
-                which, unique = pd.factorize(code)
-                first, second = np.zeros(len(unique), np.int64), np.zeros(len(unique), np.int64)
                 loose = code < 0
-                first[which[loose]], second[which[loose]] = before[loose], tokens[place[loose]]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, (unique, first, second, np.bincount(which)))),
-                                                 ["code", "first", "second", "n"])
-
-    return texts.mapInArrow(count, "code long, first long, second long, n long").groupBy("code", "first", "second").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+                waiting.append((code, np.where(loose, before, 0), np.where(loose, tokens[place], 0)))
+                if sum(len(w[0]) for w in waiting) >= PART_PAIRS:
+                    yield runs(*map(np.concatenate, zip(*waiting)))
+                    waiting = []
+        if any(len(w[0]) for w in waiting):
+            yield runs(*map(np.concatenate, zip(*waiting)))
+
+    def merge(part: pa.Table) -> pa.Table:
+        columns = [[], [], [], []]
+        for _, length, n_loose, codes, times, first, second in zip(*(part[c].to_pylist() for c in _RUN)):
+            codes = _restored(codes, length)
+            columns[0].append(codes)
+            columns[1].append(_restored(times, length))
+            for out, packed in zip(columns[2:], (first, second)):
+                # Codes without state numbers are negative and so come first.
+                out.append(np.append(_restored(packed, n_loose), np.zeros(length - n_loose, np.int64)))
+        codes, times, first, second = map(np.concatenate, columns)
+        codes, times, at = _counted(codes, times)
+        arc = times >= LEAST
+        return pa.table([codes[arc], first[at[arc]], second[at[arc]], times[arc]], ["code", "first", "second", "n"])
+
+    sent = texts.mapInArrow(count, "part long, length long, loose long, codes binary, times binary, first binary, second binary")
+    return sent.groupBy("part").applyInArrow(merge, "code long, first long, second long, n long")
 
 
 def _loose_arcs(pairs: DataFrame, words: DataFrame, room: int) -> DataFrame:
@@ -182,7 +245,7 @@ def _loose_arcs(pairs: DataFrame, words: DataFrame, room: int) -> DataFrame:
 def _backoff_weights(pairs: DataFrame, words: DataFrame, shared, complete: bool, room: int) -> DataFrame:
     """The ``backoff`` weight of each ``word`` that arcs leave."""
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = Automaton.of(shared.value)
         for batch in batches:
             code, n = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(2))
             which, first = pd.factorize(code >> 32)
@@ -201,9 +264,10 @@ def _backoff_weights(pairs: DataFrame, words: DataFrame, shared, complete: bool,
 def _joined_gains(pairs: DataFrame, words: DataFrame, weights: DataFrame, shared, complete: bool, room: int) -> DataFrame:
     """``code`` and ``gain`` of arcs that tasks do not hold."""
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Automaton.of(shared.value)
         for batch in batches:
             code, n = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(2))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.gain(code, n))], ["code", "gain"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.gain(code, n))], ["code", "gain"])
 
     out = pairs.where("code >= 0").select("code", "n").mapInArrow(gains, "code long, gain double")
     if complete:
@@ -233,8 +297,8 @@ def score_texts(docs: DataFrame, training: DataFrame, folder: str, held_words: i
     frequent, times = _collected(words.where((F.col("n") >= least_word) | (F.col("word") == END)))
     order = np.argsort(frequent)
     model = Automaton(frequent[order], times[order], room, complete)
-    counted = spark.sparkContext.broadcast(model)
-    _pair_counts(source, counted).write.parquet(f"{folder}/pairs")
+    counted = spark.sparkContext.broadcast(dict(vars(model)))
+    _pair_counts(source, counted, total).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     _backoff_weights(pairs, words, counted, complete, room).write.parquet(f"{folder}/weights")
     weights = spark.read.parquet(f"{folder}/weights")
@@ -248,13 +312,14 @@ def score_texts(docs: DataFrame, training: DataFrame, folder: str, held_words: i
     model.pairs, model.gains = held[order], model.gain(held, times)[order]
     if least_pair > LEAST:
         model.slots = _arc_slots(pairs)
-    shared = spark.sparkContext.broadcast(model)
+    counted.destroy()
+    shared = spark.sparkContext.broadcast(vars(model))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = shared.value, TaskContext.get().partitionId() << 40
+        model, row = Automaton.of(shared.value), TaskContext.get().partitionId() << 40
         for batch in batches:
-            for low, high, data, offsets in text_slices(batch.column(1)):
+            for low, high, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 tokens, at = _tokens(data, offsets)
                 state = model.states(tokens)
                 rare = state < 0
