@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, functions as F
 from rareclass.llm.textbytes import hash_spans, mix, text_slices, word_spans
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+#: Texts handled at once; each byte of them costs about 40 bytes of working arrays.
+SLICE_BYTES = 1 << 20
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -65,7 +67,7 @@ def text_statistics(docs: DataFrame, keep: list[str], text_col: str = "text") ->
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in text_slices(batch.column(0)):
+            for low, high, data, offsets in text_slices(batch.column(0), SLICE_BYTES):
                 kept = [c[low:high] for c in batch.columns[1:]]
                 yield pa.RecordBatch.from_arrays(kept + [pa.array(c.astype(np.int64)) for c in text_counts(data, offsets)],
                                                  [*[f"k{i}" for i in range(len(kept))], *COUNTS])

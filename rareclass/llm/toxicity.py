@@ -29,6 +29,8 @@ STRIDE = 16
 SIZE = 16
 HIDDEN = 12
 ROWS = 1 << 16
+#: Texts scored at once.
+SLICE_BYTES = 1 << 20
 _PIECES = 9
 BATCH = 256
 LEAST_STEPS = 40
@@ -194,7 +196,7 @@ def score_toxicity(docs: DataFrame, model: Params, id_col: str = "doc_id", text_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for low, high, data, offsets in text_slices(batch.column(1), 4 << 20):
+            for low, high, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 windows = WordWindows(data, offsets)
                 most = windows.most(windows.scores(model), float(model["usual"][0]))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[low:high], pa.array(1 / (1 + np.exp(-most)))], ["id", "score"])
