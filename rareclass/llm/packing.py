@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from rareclass.llm.byte_pair import ids_column
-from rareclass.llm.textbytes import text_slices
+from rareclass.llm.textbytes import SLICE_BYTES, text_slices
 from rareclass.llm.units import library_encoder
 
 #: A piece: document key, ids of its document before it, ids of its document, its ids.
@@ -95,7 +95,7 @@ class LevelPacker:
 
 
 def pack_documents(docs: DataFrame, definition: str, size: int = 2048, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Pack the token ids of all whole texts, each followed by ``end_id``.
 
     One row per piece: ``id_col``, ``start`` (ids of its document before it), ``length``,
@@ -103,7 +103,8 @@ def pack_documents(docs: DataFrame, definition: str, size: int = 2048, end_id: i
     little-endian unsigned 32-bit integers. Every id of every document lies in one piece.
     Sequences hold ``size`` ids, but for a few per task whose length is a smaller power of
     two. ``definition`` is the content of a tokenizer file. A null or empty text is its end
-    id alone; repeated rows are packed each; other columns are left out.
+    id alone; repeated rows are packed each; other columns are left out. Tasks encode about
+    ``slice_bytes`` of text at once: fewer need less memory, about 40 bytes each, and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     kind = docs.schema[id_col].dataType
@@ -129,7 +130,7 @@ def pack_documents(docs: DataFrame, definition: str, size: int = 2048, end_id: i
         key_type = None
         for batch in batches:
             key_type = batch.column(0).type
-            for low, high, data, offsets in text_slices(batch.column(1)):
+            for low, high, data, offsets in text_slices(batch.column(1), slice_bytes):
                 ids, at = encoder.encode(data, offsets)
                 full = []
                 for doc, a, b in zip(batch.column(0)[low:high].to_pylist(), at.tolist(), at[1:].tolist()):

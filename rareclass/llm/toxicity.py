@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rareclass.llm.gated_network import Adam, Params, forward, gradients, new_params
-from rareclass.llm.textbytes import hash_spans, lower_ascii, mix, text_bytes, text_slices, word_spans
+from rareclass.llm.textbytes import hash_spans, lower_ascii, mix, text_slices, word_spans
 
 WINDOW = 32
 STRIDE = 16
@@ -59,20 +59,39 @@ class WordWindows:
         words, unique = pd.factorize(hash_spans(data, starts, lengths))
         example = np.zeros(len(unique), np.int64)
         example[words[::-1]] = np.arange(len(words))[::-1]
-        self.word_rows = (unique % np.uint64(ROWS)).astype(np.int64)
+        self.hashes, self.word_rows = unique, (unique % np.uint64(ROWS)).astype(np.int32)
         begin, length = starts[example], lengths[example]
-        self.piece_rows = np.full((len(unique), _PIECES), ROWS, np.int64)
+        self.piece_rows = np.full((len(unique), _PIECES), ROWS, np.int32)
         for k in range(_PIECES):
             has = np.flatnonzero((length >= k + 4) | (k == 0))
             piece = hash_spans(data, begin[has] + k, np.minimum(length[has], 4))
-            self.piece_rows[has, k] = (mix(piece) % np.uint64(ROWS)).astype(np.int64)
+            self.piece_rows[has, k] = (mix(piece) % np.uint64(ROWS)).astype(np.int32)
         count = np.diff(before)
         per_text = np.where(count > 0, np.maximum(1, -(-(count - WINDOW) // STRIDE) + 1), 0)
         self.text = np.repeat(np.arange(len(count)), per_text)
         number = np.arange(len(self.text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
         self.first = before[self.text] + number * STRIDE
         self.end = before[self.text + 1]
-        self.words, self.before, self.texts = words, before, len(count)
+        self.words, self.before, self.texts = words.astype(np.int32), before, len(count)
+
+    @classmethod
+    def of_many(cls, texts: pa.Array) -> WordWindows:
+        """The windows of any number of texts, read slice by slice to spare memory."""
+        parts = [cls(data, offsets) for _, _, data, offsets in text_slices(texts, SLICE_BYTES)]
+        which, hashes = pd.factorize(np.concatenate([p.hashes for p in parts]))
+        example = np.zeros(len(hashes), np.int64)
+        example[which[::-1]] = np.arange(len(which))[::-1]
+        joined = cls.__new__(cls)
+        joined.hashes, joined.texts = hashes, sum(p.texts for p in parts)
+        joined.word_rows, joined.piece_rows = (np.concatenate([getattr(p, rows) for p in parts])[example]
+                                               for rows in ("word_rows", "piece_rows"))
+        known, words, texts_before = (np.cumsum([0, *sizes]) for sizes in zip(
+            *[(len(p.hashes), len(p.words), p.texts) for p in parts]))
+        joined.words = np.concatenate([which[p.words + n] for p, n in zip(parts, known)]).astype(np.int32)
+        joined.text = np.concatenate([p.text + n for p, n in zip(parts, texts_before)])
+        joined.first, joined.end = (np.concatenate([getattr(p, at) + n for p, n in zip(parts, words)]) for at in ("first", "end"))
+        joined.before = np.concatenate([[0], *[p.before[1:] + n for p, n in zip(parts, words)]])
+        return joined
 
     def take(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of windows, and 1 where a word is there and not padding."""
@@ -88,7 +107,8 @@ class WordWindows:
 
     def scores(self, model: Params, batch: int = 1024) -> np.ndarray:
         """The network's score of every window, before the logistic."""
-        projected = self.vectors(model) @ model["input"] + model["bias"]
+        projected = self.vectors(model) @ model["input"]
+        projected += model["bias"]
         parts = [forward(model, projected, *self.take(np.arange(a, min(a + batch, len(self.text)))))[0]
                  for a in range(0, len(self.text), batch)]
         return np.concatenate(parts) if parts else np.zeros(0)
@@ -123,7 +143,7 @@ def train(texts: list[str], label: np.ndarray, rounds: int = 3, seed: int = 7) -
     model["usual"] = np.array([np.log(min(usual, 0.45) / (1 - min(usual, 0.45)))], np.float32)
     if len(np.unique(label)) < 2:
         return model | {"out": np.zeros(2 * HIDDEN, np.float32), "shift": model["usual"].copy()}
-    windows = WordWindows(*text_bytes(pa.array(texts, pa.string())))
+    windows = WordWindows.of_many(pa.array(texts, pa.string()))
     lean, piece_lean = (_leaning(windows, t, label) for t in (windows.word_rows, windows.piece_rows))
     piece_lean[ROWS] = 0
     model["words"][:, 0], model["pieces"][:, 1] = lean / 4, piece_lean / 4
