@@ -64,7 +64,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of 2,048 tokens."""
     docs, key = _keyed(spark, docs)
     pieces = pack_documents(docs.select(F.struct("doc_id", F.col(key).alias("key")).alias("row"), "text"),
-                            tokenizer_definition("word_bpe_49k.json"), 2048, 1, id_col="row")
+                            tokenizer_definition("word_bpe_49k.json"), 2048, 1, id_col="row", slice_bytes=2 << 20)
     return pieces.select("row.doc_id", F.col("row.key").alias("row_key"), *pieces.columns[1:])
 
 
