@@ -1,25 +1,27 @@
 """Two-sample Kolmogorov-Smirnov drift statistics per feature column.
 
-``D = max_x |F_a(x) - F_b(x)|`` with ``F`` a sample's share of values <= x. Both
-empirical CDFs are step functions, so it is enough to look at the distinct values of the
-two samples. Values are collapsed to distinct values with counts (map-side), and the
-CDFs come from bucketed running totals, so no sample is ever held by one task.
-
-For many samples against one baseline, the baseline's CDF is computed once over the
-union of all distinct values; each sample only needs its own running totals and the
-baseline CDF just at and just before its own values (see :func:`ks_against_baseline`).
+``D = max_x |F_a(x) - F_b(x)|`` with ``F`` a sample's share of values <= x. Only few values can
+hold the largest gap, so not all are sorted. Tasks first count the values in bins of even size.
+The counts give both CDFs at the ends of each bin and bound the gap inside it, and only the
+values of bins whose bound exceeds the largest gap found so far are read in full.
+
+A gap shrinks with the square root of a sample's size, so the bins grow with it: they stay
+narrow enough to rule most of each other out, and a bin never holds more distinct values than
+one task can sort.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rareclass.functions.columns import FEATURES, is_present, nan_to_null
-from rareclass.functions.ordering import running_totals
-from rareclass.operators.quantiles import APPROX_ACCURACY, unpivot, value_bucket
+from rareclass.functions.columns import FEATURES, nan_to_null
+from rareclass.operators.quantiles import APPROX_ACCURACY, unpivot
+from rareclass.session import ensure_checkpoint_dir
 
 
 def critical_value(n, m, alpha) -> F.Column:
@@ -43,53 +45,99 @@ def ks_two_samples(a: DataFrame, b: DataFrame, columns=FEATURES,
                    alpha: float = 0.05) -> DataFrame:
     """``(column, n, m, d, critical, drift, drift_corrected)`` for samples ``a`` and ``b``."""
     columns = list(columns)
-    long_a = unpivot(a, columns).withColumn("_s", F.lit(0))
-    long_b = unpivot(b, columns).withColumn("_s", F.lit(1))
-    vals = long_a.unionByName(long_b).filter(is_present("value"))
-    counts = vals.groupBy("column", "value").agg(
-        F.count_if(F.col("_s") == 0).alias("wa"), F.count_if(F.col("_s") == 1).alias("wb"))
-    cum = running_totals(counts, ["column"], ["value"],
-                         {"a": F.col("wa"), "b": F.col("wb")}, value_bucket(F.col("value")))
-    gap = F.abs(F.try_divide(F.col("cum_a"), F.col("total_a"))
-                - F.try_divide(F.col("cum_b"), F.col("total_b")))
-    out = cum.groupBy("column").agg(F.max("total_a").alias("n"), F.max("total_b").alias("m"),
-                                    F.max(gap).alias("d"))
-    out = out.filter((F.col("n") >= 1) & (F.col("m") >= 1))
-    return _with_flags(out, alpha, len(columns)).select(
-        "column", "n", "m", "d", "critical", "drift", "drift_corrected")
+    both = a.select(*columns, F.lit("a").alias("_sample")).unionByName(
+        b.select(*columns, F.lit("b").alias("_sample")))
+    return ks_against_baseline(both, "_sample", "a", columns, alpha).drop("_sample")
+
+
+def _bin_edges(rows: DataFrame, columns) -> dict:
+    """Per column the upper edges of about ``2 * sqrt(rows)`` bins that hold equally many values."""
+    bins = max(2, math.ceil(2 * math.sqrt(rows.count())))
+    shares = [i / bins for i in range(1, bins)]
+    found = rows.agg(*[F.percentile_approx(c, shares, max(1000, 4 * bins)).alias(c) for c in columns]).collect()[0]
+    return {c: np.unique(np.array(found[c] or [], dtype=float)) for c in columns}
+
+
+def _counted(rows: DataFrame, group: str, edges: dict, wanted: dict | None = None) -> DataFrame:
+    """``(group, column, bin, w)``: how many values each bin holds. With ``wanted``, a flag per
+    bin of each column, ``(group, column, bin, value, w)`` for the values of these bins."""
+    keys = ["bin"] if wanted is None else ["bin", "value"]
+    schema = rows.select(group).schema.add("column", "string").add("bin", "long")
+    if wanted is not None:
+        schema = schema.add("value", "double")
+    schema = schema.add("w", "long")
+
+    def count(batches):
+        for batch in batches:
+            parts = []
+            codes, names = pd.factorize(batch[group])
+            for column, cuts in edges.items():
+                long = pd.DataFrame({"group": codes, "value": batch[column]})
+                long = long[long["value"].notna()]
+                long["bin"] = np.searchsorted(cuts, long["value"].to_numpy(float))
+                if wanted is not None:
+                    long = long[wanted[column][long["bin"].to_numpy()]]
+                sizes = long.groupby(["group", *keys], sort=False).size().reset_index(name="w")
+                sizes["group"] = names.take(sizes["group"])
+                sizes.insert(1, "column", column)
+                parts.append(sizes)
+            yield pd.concat(parts, ignore_index=True).set_axis(schema.names, axis=1)
+
+    counts = rows.mapInPandas(count, schema)
+    return counts.groupBy(*schema.names[:-1]).agg(F.sum("w").alias("w"))
+
+
+def _gaps(a, a_before, b, b_before) -> F.Column:
+    """The larger distance of the two CDFs at a place and just before it."""
+    return F.greatest(F.abs(a - b), F.abs(a_before - b_before))
 
 
 def ks_against_baseline(df: DataFrame, group: str, baseline, columns=FEATURES,
                         alpha: float = 0.05) -> DataFrame:
     """KS of every other ``group`` value's rows against the baseline group's rows.
 
-    For a sample with sorted distinct values x_1 < ... < x_k, its CDF is constant on
-    [x_i, x_(i+1)), so the supremum of |F_base - F_s| is reached at some x_i or just
-    before it: ``D = max_i max(|F_s(x_i) - F_base(x_i)|, |F_s(x_i-) - F_base(x_i-)|)``.
+    A sample's CDF only rises at its own values, so the largest gap is reached at one of them
+    or just before it. The same holds for bins: a sample needs the baseline's CDF only at the
+    ends of bins in which it has values. Rows without a group, nulls and NaN are left out.
     """
     columns = list(columns)
-    long_df = unpivot(df, columns, keep=[group]).filter(is_present("value"))
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = df.filter(F.col(group).isNotNull()).select(
+        group, *[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    edges = _bin_edges(rows, columns)
+    bins = _counted(rows, group, edges).checkpoint()
     is_base = F.col(group) == F.lit(baseline)
-    base_counts = long_df.groupBy("column", "value").agg(
-        F.count_if(is_base).alias("wa"))
-    base_cdf = running_totals(base_counts, ["column"], ["value"], {"a": F.col("wa")},
-                              value_bucket(F.col("value")))
-    base_cdf = base_cdf.select(
-        "column", "value", F.col("total_a").alias("n"),
-        F.try_divide(F.col("cum_a"), F.col("total_a")).alias("fa"),
-        F.try_divide(F.col("cum_a") - F.col("wa"), F.col("total_a")).alias("fa_before"))
-    other = long_df.filter(~is_base).groupBy(group, "column", "value").agg(
-        F.count(F.lit(1)).alias("wb"))
-    # Many (group, column) keys: coarser buckets keep the offsets table small.
-    cdf = running_totals(other, [group, "column"], ["value"], {"b": F.col("wb")},
-                         value_bucket(F.col("value"), 64))
-    joined = cdf.join(base_cdf, ["column", "value"])
-    fb = F.col("cum_b") / F.col("total_b")
-    fb_before = (F.col("cum_b") - F.col("wb")) / F.col("total_b")
-    gap = F.greatest(F.abs(fb - F.col("fa")), F.abs(fb_before - F.col("fa_before")))
-    out = joined.groupBy(group, "column").agg(
-        F.max("n").alias("n"), F.max("total_b").alias("m"), F.max(gap).alias("d"))
-    out = out.filter((F.col("n") >= 1) & (F.col("m") >= 1))
+    of_base = F.sum(F.when(is_base, F.col("w")).otherwise(0))
+
+    # These windows span the bins of one column.
+    base = bins.groupBy("column", "bin").agg(of_base.alias("wa")).select(
+        "column", "bin", "wa", F.sum("wa").over(Window.partitionBy("column").orderBy("bin")).alias("a"),
+        F.sum("wa").over(Window.partitionBy("column")).alias("n"))
+    sample = Window.partitionBy(group, "column")
+    own = bins.filter(~is_base).select(
+        group, "column", "bin", F.col("w").alias("wb"), F.sum("w").over(sample.orderBy("bin")).alias("b"),
+        F.sum("w").over(sample).alias("m"))
+    a, b = F.col("a") / F.col("n"), F.col("b") / F.col("m")
+    a_before, b_before = (F.col("a") - F.col("wa")) / F.col("n"), (F.col("b") - F.col("wb")) / F.col("m")
+    ends = own.join(base.filter(F.col("n") > 0), ["column", "bin"]).withColumn(
+        "d", F.max(_gaps(a, a_before, b, b_before)).over(sample)).withColumn(
+        "open", F.greatest(a - b_before, b - a_before) > F.col("d")).checkpoint()
+
+    inside = ends.filter("open").select(group, "column", "bin", "n", "m", (F.col("a") - F.col("wa")).alias("a0"),
+                                        (F.col("b") - F.col("wb")).alias("b0"))
+    wanted = {c: np.zeros(len(cuts) + 1, dtype=bool) for c, cuts in edges.items()}
+    for column, number in inside.select("column", "bin").distinct().collect():
+        wanted[column][number] = True
+    values = _counted(rows, group, edges, wanted).checkpoint()
+    in_bin = Window.partitionBy("column", "bin").orderBy("value")
+    base_values = values.groupBy("column", "bin", "value").agg(of_base.alias("wa")).withColumn(
+        "a", F.sum("wa").over(in_bin))
+    own_values = values.filter(~is_base).withColumnRenamed("w", "wb").join(inside, [group, "column", "bin"]).withColumn(
+        "b", F.col("b0") + F.sum("wb").over(Window.partitionBy(group, "column", "bin").orderBy("value")))
+    met = own_values.join(base_values, ["column", "bin", "value"]).withColumn("a", F.col("a0") + F.col("a"))
+    found = met.groupBy(group, "column").agg(F.max(_gaps(a, a_before, b, b_before)).alias("_inside"))
+    out = ends.groupBy(group, "column").agg(F.max("n").alias("n"), F.max("m").alias("m"), F.max("d").alias("d")).join(
+        found, [group, "column"], "left").withColumn("d", F.greatest("d", "_inside"))
     return _with_flags(out, alpha, len(columns)).select(
         group, "column", "n", "m", "d", "critical", "drift", "drift_corrected")
 

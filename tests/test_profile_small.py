@@ -70,6 +70,24 @@ def test_ks_against_baseline_matches_pairwise(spark):
         assert got[f] == pytest.approx(pair.d)
 
 
+def test_ks_equals_brute_force_with_ties_gaps_and_infinities(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    parts = {"base": np.round(rng.normal(size=3000), 2), "tied": np.repeat([0.0, 0.5], [900, 100]),
+             "near": rng.normal(0.02, 1.0, size=2500), "far": np.array([-np.inf, 50.0, 51.0, np.inf]),
+             "one": np.array([0.1])}
+    rows = [(f, float(v)) for f, values in parts.items() for v in values]
+    rows += [("near", None), ("base", float("nan")), ("empty", None), (None, 1.0)]
+    df = spark.createDataFrame(rows, "source_file string, x double").repartition(5)
+    got = {r.source_file: (r.n, r.m, r.d) for r in drift.ks_against_baseline(df, "source_file", "base", ["x"]).collect()}
+    want = {}
+    for f in ("tied", "near", "far", "one"):
+        at = np.concatenate([parts["base"], parts[f]])
+        share = lambda p: (parts[p][None, :] <= at[:, None]).mean(axis=1)
+        want[f] = (3000, len(parts[f]), pytest.approx(np.abs(share("base") - share(f)).max(), abs=1e-12))
+    assert got == want
+
+
 def test_correlation_constant_and_pairwise(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, 6.5, 5.0),
                                 (None, 1.0, 5.0), (float("nan"), 3.0, 5.0)], "a double, b double, c double")
