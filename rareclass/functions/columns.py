@@ -62,3 +62,9 @@ def utc_day(ts) -> Column:
     """UTC calendar day of a timestamp, independent of the session time zone."""
     micros = F.unix_micros(_col(ts))
     return F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int"))
+
+
+def utc_month(ts) -> Column:
+    """UTC calendar month of a timestamp, counted from the year 0."""
+    day = utc_day(ts)
+    return F.year(day) * 12 + F.month(day) - 1

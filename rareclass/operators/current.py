@@ -13,16 +13,16 @@ latest time, then the largest and the smallest row there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rareclass.functions.columns import FEATURES, LABEL, is_missing
+from rareclass.functions.columns import FEATURES, LABEL, is_missing, utc_month
 
 
-def _latest_extremes(txns: DataFrame, time_col: str = "ingested_at") -> DataFrame:
-    row_cols = [c for c in txns.columns if c != "id"]
+def _latest_extremes(txns: DataFrame, time_col: str = "ingested_at", by=("id",)) -> DataFrame:
+    row_cols = [c for c in txns.columns if c not in by]
     row = F.struct(*[F.col(c) for c in row_cols])
-    return txns.groupBy("id").agg(
+    return txns.groupBy(*by).agg(
         F.max(F.struct(F.col(time_col).alias("t"), row.alias("r"))).alias("_hi"),
         F.min(F.struct((-F.unix_micros(time_col)).alias("t"), row.alias("r"))).alias("_lo"),
         F.count(F.lit(1)).alias("rows"),
@@ -54,6 +54,22 @@ def labelled(txns: DataFrame) -> DataFrame:
     return current_txns(txns.filter(F.col("id").isNotNull())).filter(F.col(LABEL).isin(0, 1))
 
 
+def monthly_versions(rows: DataFrame, keys, time_col: str) -> DataFrame:
+    """The current row of each key as it was known at the end of every month.
+
+    One row per key and time span: ``since`` is the first month (see ``utc_month``) whose end
+    knows the row and ``until`` the first that no longer does (null: still current). While the
+    latest rows of a key differ it has no row. Each month's rows are reduced first, so a key
+    has at most one row per month in the window.
+    """
+    by = [*keys, "since"]
+    monthly = _latest_extremes(rows.withColumn("since", utc_month(time_col)), time_col, by)
+    months = Window.partitionBy(*keys).orderBy("since")
+    known = monthly.select(*by, F.max("_hi").over(months).alias("_hi"), F.min("_lo").over(months).alias("_lo"),
+                           F.lead("since").over(months).alias("until"))
+    return known.filter(F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).select(*by, "until", "_hi.r.*")
+
+
 def newest_version(rows: DataFrame, order, key: str = "id") -> DataFrame:
     """The row of each ``key`` that comes last by the columns ``order``."""
     last = rows.groupBy(key).agg(F.max_by(

@@ -9,12 +9,12 @@ order, over evenly filled ranges of scores, so no group is ranked by one task.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rareclass.functions.columns import LABEL, is_present
+from rareclass.functions.columns import LABEL, is_present, utc_month
 from rareclass.functions.ordering import running_totals
-from rareclass.operators.current import labelled
+from rareclass.operators.current import labelled, monthly_versions
 
 FP_COST = 3.0
 
@@ -48,6 +48,14 @@ def _amount0(amount: str = "Amount"):
     return F.when(is_present(amount), F.col(amount)).otherwise(F.lit(0.0)).cast("decimal(28,6)")
 
 
+def score_counts(scored: DataFrame, by=("model",), target: str = LABEL, amount: str = "Amount") -> DataFrame:
+    """Per group and distinct score ``threshold``: rows, positives and the positives' amount."""
+    is_pos = F.col(target) == 1
+    return scored.groupBy(*by, F.col("score").alias("threshold")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.count_if(is_pos).alias("pos"),
+        F.sum(F.when(is_pos, _amount0(amount)).otherwise(F.lit(0).cast("decimal(28,6)"))).alias("pos_amount"))
+
+
 def score_points(scored: DataFrame, by=("model",), target: str = LABEL,
                  amount: str = "Amount") -> DataFrame:
     """Per group and distinct score: counts at that score and running counts at and above.
@@ -56,11 +64,11 @@ def score_points(scored: DataFrame, by=("model",), target: str = LABEL,
     ``flagged``, ``tp``, ``tp_amount`` (score >= threshold), and the group totals ``n``,
     ``positives``, ``positive_amount``.
     """
+    return _running_points(score_counts(scored, by, target, amount), by)
+
+
+def _running_points(points: DataFrame, by) -> DataFrame:
     by = list(by)
-    is_pos = F.col(target) == 1
-    points = scored.groupBy(*by, F.col("score").alias("threshold")).agg(
-        F.count(F.lit(1)).alias("cnt"), F.count_if(is_pos).alias("pos"),
-        F.sum(F.when(is_pos, _amount0(amount)).otherwise(F.lit(0).cast("decimal(28,6)"))).alias("pos_amount"))
     cum = running_totals(points, by, [F.col("threshold").desc()],
                          {"cnt": F.col("cnt"), "pos": F.col("pos"),
                           "amt": F.col("pos_amount")})
@@ -84,8 +92,10 @@ def average_precision(scored: DataFrame, by=("model",)) -> DataFrame:
 
     The recall gain at a score is its positives over all positives. Null without positives.
     """
-    by = list(by)
-    p = score_points(scored, by)
+    return _average_precision(score_points(scored, by), by)
+
+
+def _average_precision(p: DataFrame, by) -> DataFrame:
     return p.groupBy(*by).agg(
         F.max("n").alias("n"), F.max("positives").alias("positives"),
         F.try_divide(F.sum(F.col("pos") * F.col("tp") / F.col("flagged")),
@@ -225,6 +235,47 @@ def compare_models(scored: DataFrame, threshold: float = 0.5, fp_cost: float = F
                                           "only_a_right", "only_b_right")
 
 
+def quality_as_known(model_scores: DataFrame, txns: DataFrame, threshold: float = 0.5,
+                     fp_cost: float = FP_COST) -> DataFrame:
+    """How good each model looked at the end of every month in which scores were produced.
+
+    Only rows that had arrived by then count: later corrections and scores do not exist yet.
+    ``overturned`` counts the rows whose label has turned into the other one since. Rows are
+    counted once per span of months in which nothing about them changed; only these counts are
+    repeated for the months. ``ap`` is null without positives.
+    """
+    months = sorted(r[0] for r in model_scores.select(utc_month("scored_at")).distinct().collect() if r[0] is not None)
+    scores = monthly_versions(model_scores.filter(F.col("score").isNotNull()).select(
+        "model", "txn_id", "scored_at", "score"), ["model", "txn_id"], "scored_at").drop("scored_at")
+    labels = monthly_versions(txns.filter(F.col("id").isNotNull()), ["id"], "ingested_at").select(
+        "id", LABEL, "Amount", F.col("since").alias("_since"), F.col("until").alias("_until"))
+    # The version that is still current comes last.
+    final = F.max(F.when(F.col("_until").isNull(), F.col(LABEL))).over(Window.partitionBy("id"))
+    labels = labels.withColumn("_turned", F.coalesce(final == 1 - F.col(LABEL), F.lit(False))).filter(F.col(LABEL).isin(0, 1))
+    spans = scores.join(labels, F.col("txn_id") == F.col("id")).withColumns(
+        {"since": F.greatest("since", "_since"), "until": F.least("until", "_until")})
+    by = ["model", "since", "until", "_turned"]
+    counts = score_counts(spans.filter(F.col("until").isNull() | (F.col("since") < F.col("until"))), by)
+    known = F.filter(F.array(*map(F.lit, months)).cast("array<int>"),
+                     lambda m: (m >= F.col("since")) & (F.col("until").isNull() | (m < F.col("until"))))
+    monthly = counts.withColumn("month", F.explode(known)).groupBy("month", "model", "threshold").agg(
+        *[F.sum(c).alias(c) for c in ("cnt", "pos")], F.sum("pos_amount").cast("decimal(38,6)").alias("pos_amount"),
+        F.sum(F.when(F.col("_turned"), F.col("cnt")).otherwise(0)).alias("overturned")).persist()
+    flagged, by = F.col("threshold") >= threshold, ["month", "model"]
+    ap = _average_precision(_running_points(monthly, by), by)
+    cost = monthly.groupBy(*by).agg(
+        F.sum("overturned").alias("overturned"),
+        (F.sum(F.when(flagged, F.col("cnt") - F.col("pos")).otherwise(0)) * float(fp_cost)
+         + F.sum(F.when(~flagged, F.col("pos_amount")).otherwise(F.lit(0).cast("decimal(28,6)"))).cast("double")).alias("cost"))
+    report = ap.join(cost, by).select(
+        F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("month"),
+        "model", "n", "positives", "ap", "cost", "overturned")
+    # One row per month and model.
+    rows = report.collect()
+    monthly.unpersist()
+    return model_scores.sparkSession.createDataFrame(rows, report.schema)
+
+
 def threshold_for_recall(scored: DataFrame, target: float = 0.90, by=("model",)) -> DataFrame:
     """The highest distinct score whose recall reaches ``target``, with its precision."""
     by = list(by)

@@ -274,13 +274,29 @@ def model_evaluation_report(spark, base_dir):
     return report
 
 
-def holdout_threshold_report(spark, base_dir):
+def _val_and_test(spark, base_dir):
+    """The scored rows of the validation and of the test split."""
     labels = current.labelled(_txns(spark, base_dir)).persist()
     scored = metrics.score_set(read_table(spark, base_dir, "model_scores"), None, labels=labels)
     split = sampling.three_way_split(labels).select("id", "split")
     with_split = scored.join(split, "id").cache()
-    val = with_split.filter(F.col("split") == "val")
-    test = with_split.filter(F.col("split") == "test")
+    return (with_split.filter(F.col("split") == part) for part in ("val", "test"))
+
+
+def quality_as_known(spark, base_dir):
+    return metrics.quality_as_known(read_table(spark, base_dir, "model_scores"), _txns(spark, base_dir))
+
+
+def expected_loss_decisions(spark, base_dir):
+    """Writes each model's calibration under the job folder."""
+    from rareclass.operators import expected_loss
+    val, test = _val_and_test(spark, base_dir)
+    return expected_loss.expected_loss_decisions(
+        val, test, job_dir(spark, "expected_loss_decisions") + "/calibration")
+
+
+def holdout_threshold_report(spark, base_dir):
+    val, test = _val_and_test(spark, base_dir)
     chosen = metrics.optimal_cost_threshold(val, 3.0)
     applied = metrics.apply_threshold(test, chosen, 3.0)
     return chosen.select("model", "threshold", F.col("cost").alias("val_cost")).join(
@@ -431,6 +447,26 @@ def ingest_pending_deliveries(spark, base_dir, kinds=("csv", "zip")):
     return reduce(DataFrame.unionByName, runs)
 
 
+def _merged(spark, base_dir, state_dir):
+    from rareclass.plans import merging
+    return merging.merge_pending(read_table(spark, base_dir, "backlog_files"), _txns(spark, base_dir),
+                                 _contract(spark, base_dir), state_dir, read_table(spark, base_dir, "backlog_log"))
+
+
+def merge_pending_deliveries(spark, base_dir):
+    """The changes of one merge into a fresh state folder that starts from the given tables."""
+    return _merged(spark, base_dir, fresh_run_dir(spark, "merge_pending_deliveries"))
+
+
+def retrain_and_promote(spark, base_dir):
+    """Merges pending files in a fresh state folder, then retrains on the current rows."""
+    from rareclass.plans import merging, promotion
+    run = fresh_run_dir(spark, "retrain_and_promote")
+    _merged(spark, base_dir, run)
+    return promotion.retrain_and_promote(merging.latest_version(spark, run, _txns(spark, base_dir)),
+                                         read_table(spark, base_dir, "model_weights"), run + "/models")
+
+
 def ingest_and_validate(spark, base_dir):
     """Land pending CSV deliveries in a fresh state folder, then validate this run's rows
     and write the report; the returned rows are the report."""

@@ -28,7 +28,7 @@ KEYS = {
     "linear_contributions": ["model", "id", "feature"], "top_contributions": ["model", "id", "rank"],
     "check_min_rows": ["check_name"], "check_labels": ["label"],
     "pending_deliveries": ["path"], "delivery_status": ["path"], "iqr_outlier_flags": None,
-    "amount_band_fraud_rate": ["band"],
+    "amount_band_fraud_rate": ["band"], "quality_as_known": ["month", "model"],
 }
 
 
