@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
 STEP = 16
+MOST_TASKS = 20_000
 
 
 class VerticalBlock:
@@ -63,12 +64,14 @@ def top_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 5, id_co
         F.col(vector_col).cast("array<long>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"),
     ).where(F.col("vector").isNotNull() & ~F.coalesce(F.exists("vector", F.isnull), F.lit(True)))
     rows = rows.withColumn("length", F.size("vector"))
-    blocks = max(1, -(-rows.where("asks").count() // QUERY_BLOCK))
+    asking, total = rows.agg(F.count_if("asks"), F.count(F.lit(1))).first()
+    blocks, slots = max(1, -(-asking // QUERY_BLOCK)), max(1, -(-total // CANDIDATE_BLOCK))
     one = F.struct("row", "id", "vector")
     queries = rows.where("asks").groupBy("length", (F.col("row") % blocks).alias("block")).agg(
-        F.collect_list(one).alias("queries"))
+        F.collect_list(one).alias("queries")).withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     candidates = rows.groupBy("length", F.floor(F.col("row") / CANDIDATE_BLOCK).alias("place")).agg(
-        F.collect_list(one).alias("candidates")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        F.collect_list(one).alias("candidates")).withColumn("slot", F.pmod(F.hash("place"), F.lit(slots))).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +93,10 @@ def top_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 5, id_co
                     pa.array([there[p]["id"] for p in at], pa.int64()),
                     pa.array(np.concatenate([f[3] for f in found]).astype(np.int64))], ["row", "query_id", "vec_id", "score"])
 
-    pairs = queries.join(candidates, ["length", "block"]).select("queries", "candidates")
+    # Each pair of blocks has a key of about its own, so no task gets all candidates of a query.
+    # A pair is little data but much work, so the number of tasks follows the pairs.
+    key = ["length", "block", "slot"]
+    pairs = queries.join(candidates.repartition(min(blocks * slots, MOST_TASKS), *key), key).select("queries", "candidates")
     order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return pairs.mapInArrow(search, "row long, query_id long, vec_id long, score long").withColumn(
         "rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

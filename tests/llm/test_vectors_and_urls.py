@@ -1,13 +1,17 @@
 """Exact vector search and URL filtering on rows built here, odd ones included."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rareclass.llm import nearest, url_filter
 from rareclass.llm.queries import SITE_RULES
 
 
-def test_top_products_equal_brute_force(spark):
+@pytest.mark.parametrize("query_block, candidate_block", [(1024, 8192), (16, 32)])
+def test_top_products_equal_brute_force(spark, monkeypatch, query_block, candidate_block):
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", query_block)
+    monkeypatch.setattr(nearest, "CANDIDATE_BLOCK", candidate_block)
     rng = np.random.default_rng(4)
     vectors = rng.integers(-9, 9, (400, 40))
     vectors[7] = vectors[8]
