@@ -1,10 +1,10 @@
 """Exact search for the vectors with the greatest inner products, by columnar branch and bound.
 
-Candidates lie in blocks in vertical layout: one row per dimension, one column per vector. A
-query adds up its products a few dimensions at a time. What the remaining dimensions can add
-is bounded by the product of the two remaining lengths, so after each step a candidate whose
-best case is below the k-th best worst case is dropped and the survivors are compacted. No
-candidate that could be among the k best is ever dropped.
+Candidates lie in blocks in vertical layout: one row per dimension, one column per vector.
+Some queries at a time add up their products a few dimensions at a time. What the remaining
+dimensions can add is bounded by the product of the two remaining lengths, so after each step
+a candidate whose best case is below the k-th best worst case of all these queries is dropped
+and the survivors are compacted. No candidate that could be among the k best is ever dropped.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
 STEP = 16
+TOGETHER = 128
 MOST_TASKS = 20_000
 
 
@@ -29,25 +30,33 @@ class VerticalBlock:
         self.edges = [*range(0, len(self.columns), STEP), len(self.columns)]
         self.rest = [np.sqrt((self.columns[e:] ** 2).sum(0)) for e in self.edges[1:]]
 
-    def best(self, query: np.ndarray, k: int, skip: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of a superset of the k best, without position ``skip``."""
+    def best(self, queries: np.ndarray, k: int, skip: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per query, positions and scores of a superset of the k best, without its position in ``skip``."""
         alive = np.arange(self.columns.shape[1])
-        if skip >= 0:
-            alive = np.delete(alive, skip)
-        score = np.zeros(len(alive))
+        score = np.zeros((len(queries), len(alive)))
+        own = np.flatnonzero(skip >= 0)
+        score[own, skip[own]] = -np.inf
         for low, high, rest in zip(self.edges, self.edges[1:], self.rest):
             part = self.columns[low:high]
-            score += query[low:high] @ (part if len(alive) == part.shape[1] else part[:, alive])
-            if len(alive) > k:
-                slack = rest[alive] * np.sqrt((query[high:] ** 2).sum()) * (1 + 1e-9)
-                least = np.partition(score - slack, len(alive) - k)[len(alive) - k]
-                keep = score + slack >= least - 1e-3
-                alive, score = alive[keep], score[keep]
-        return alive, score
+            score += queries[:, low:high] @ (part if len(alive) == part.shape[1] else part[:, alive])
+            if high < len(self.columns) and len(alive) > k + 1:
+                slack = np.outer(np.sqrt((queries[:, high:] ** 2).sum(1)), rest[alive] * (1 + 1e-9))
+                keep = (score + slack >= _kth_best(score - slack, k) - 1e-3).any(0)
+                if not keep.all():
+                    alive, score = alive[keep], score[:, keep]
+        least = _kth_best(score, k) if len(alive) > k + 1 else -np.inf
+        return [(alive[at], own_score[at]) for own_score, at in zip(score, (score >= least) & (score > -np.inf))]
 
 
-def _packed(vectors: list) -> np.ndarray:
-    return np.array(vectors, np.float64)
+def _kth_best(score: np.ndarray, k: int) -> np.ndarray:
+    return np.partition(score, score.shape[1] - k, axis=1)[:, score.shape[1] - k, None]
+
+
+def _unpacked(block: pa.ListScalar) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Row numbers, ids and vectors of a block whose vectors have one length."""
+    rows = block.values
+    vectors = rows.field("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return rows.field("row").to_numpy(), rows.field("id"), vectors.reshape(len(rows), len(vectors) // len(rows))
 
 
 def top_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 5, id_col: str = "vec_id",
@@ -76,27 +85,28 @@ def top_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 5, id_co
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for asked, there in zip(batch.column(0), batch.column(1)):
-                asked, there = asked.as_py(), there.as_py()
-                block = VerticalBlock(_packed([c["vector"] for c in there]))
-                ids = np.array([c["id"] if c["id"] is not None else -1 for c in there], np.int64)
-                place = {c["row"]: n for n, c in enumerate(there)}
+                (query_rows, query_ids, queries), (rows, ids, vectors) = _unpacked(asked), _unpacked(there)
+                block, known = VerticalBlock(vectors), ids.fill_null(-1).to_numpy()
+                place = {row: n for n, row in enumerate(rows.tolist())}
+                skip = np.array([place.get(row, -1) for row in query_rows.tolist()])
                 found = []
-                for q in asked:
-                    at, score = block.best(np.array(q["vector"], np.float64), k, place.get(q["row"], -1))
-                    order = np.lexsort((ids[at], -score))[:k]
-                    found.append((q["row"], q["id"], at[order], score[order]))
-                sizes = [len(f[2]) for f in found]
-                at = np.concatenate([f[2] for f in found])
+                for first in range(0, len(queries), TOGETHER):
+                    some = slice(first, first + TOGETHER)
+                    for at, score in block.best(queries[some], k, skip[some]):
+                        order = np.lexsort((known[at], -score))[:k]
+                        found.append((at[order], score[order]))
+                source = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat([f[0] for f in found], sizes)),
-                    pa.array([f[1] for f, n in zip(found, sizes) for _ in range(n)], pa.int64()),
-                    pa.array([there[p]["id"] for p in at], pa.int64()),
-                    pa.array(np.concatenate([f[3] for f in found]).astype(np.int64))], ["row", "query_id", "vec_id", "score"])
+                    pa.array(query_rows[source]), query_ids.take(pa.array(source)),
+                    ids.take(pa.array(np.concatenate([at for at, _ in found]))),
+                    pa.array(np.concatenate([score for _, score in found]).astype(np.int64))],
+                    ["row", "query_id", "vec_id", "score"])
 
     # Each pair of blocks has a key of about its own, so no task gets all candidates of a query.
-    # A pair is little data but much work, so the number of tasks follows the pairs.
+    # A pair is little data but much work, so the number of tasks follows the pairs. Queries are
+    # repeated for every slot, so they are shuffled: as a broadcast, all copies would meet in the driver.
     key = ["length", "block", "slot"]
-    pairs = queries.join(candidates.repartition(min(blocks * slots, MOST_TASKS), *key), key).select("queries", "candidates")
+    pairs = queries.hint("merge").join(candidates.repartition(min(blocks * slots, MOST_TASKS), *key), key).select("queries", "candidates")
     order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return pairs.mapInArrow(search, "row long, query_id long, vec_id long, score long").withColumn(
         "rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

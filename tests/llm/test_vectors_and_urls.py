@@ -26,6 +26,13 @@ def test_top_products_equal_brute_force(spark, monkeypatch, query_block, candida
     assert nearest.top_inner_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_queries_do_not_meet_in_the_driver(spark):
+    rows = [(k, [k % 7, 1]) for k in range(50)]
+    found = nearest.top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.lit(True), 2)
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_urls(spark):
     """The addresses are made up."""
     urls = {"http://www.example.com/en/1": ("allow", "www.example.com/en/"), "http://a.EXAMPLE.com/en/x?q": ("block", "example.com/en/"),
