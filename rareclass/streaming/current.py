@@ -1,12 +1,12 @@
 """Keeping a table of current transactions up to date from a stream of landed rows.
 
-A streaming aggregation per id keeps, in the state store, the largest and the smallest
-row at the latest ``ingested_at`` (see :mod:`rareclass.operators.current`); in update
-mode each micro-batch emits the ids it touched. The batch is merged into the target:
-touched ids are removed from the previous version and their current rows, if any,
-added; conflicting ids therefore lose their row. Each batch writes a new version folder
-named by its batch id and built from the version before it, so a replayed batch rewrites
-the same version and a restart reaches the same final table whatever the arrival order.
+Each micro-batch is reduced to the rows that can decide an id: its largest and its smallest row
+at the latest ``ingested_at`` (see :mod:`rareclass.operators.current`). They are added to the
+target in a folder of the batch's own. After 2, 4, 8, ... batches all are merged into a new
+version folder, so the target is written a few times over and not once per batch. Readers
+reduce the latest version together with the batches after it, which replaces corrected rows and
+leaves out conflicting ids. Rows that arrive again change nothing, so a replayed batch or a
+restart reaches the same final table whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rareclass.operators.current import current_txns, latest_extremes
+
 
 def latest_version(spark: SparkSession, target_dir: str, below: int | None = None):
     """Number of the latest complete version, or of the latest one before ``below``."""
@@ -30,44 +32,44 @@ def latest_version(spark: SparkSession, target_dir: str, below: int | None = Non
     return done[-1] if done else None
 
 
+def _deciding(extremes: DataFrame, columns) -> DataFrame:
+    """One row per id, or two where the latest rows differ, from each id's extreme rows."""
+    high, low = F.col("_hi.r"), F.col("_lo.r")
+    rows = extremes.select("id", F.explode(F.when(high.eqNullSafe(low), F.array(high)).otherwise(
+        F.array(high, low))).alias("r"))
+    return rows.select(*[F.col("id") if c == "id" else F.col(f"r.{c}").alias(c) for c in columns])
+
+
+def _stored(spark: SparkSession, target_dir: str, last: int | None = None) -> DataFrame:
+    """The deciding rows of all batches, or of those up to ``last``."""
+    version = latest_version(spark, target_dir, below=last)
+    later = spark.read.parquet(f"{target_dir}/updates").where(F.col("batch") > (-1 if version is None else version))
+    later = (later if last is None else later.where(F.col("batch") <= last)).drop("batch")
+    return later if version is None else later.unionByName(spark.read.parquet(f"{target_dir}/version={version}"))
+
+
 def read_current(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The latest complete version of the target table."""
-    v = latest_version(spark, target_dir)
-    if v is None:
-        raise FileNotFoundError(f"no version of {target_dir} has been written")
-    return spark.read.parquet(f"{target_dir}/version={v}")
+    """The current rows after all complete batches."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{target_dir}/updates")
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        raise FileNotFoundError(f"no batch of {target_dir} has been written")
+    return current_txns(_stored(spark, target_dir))
 
 
 def _merge(columns, target_dir: str):
-    def run(updates: DataFrame, epoch: int) -> None:
-        spark = updates.sparkSession
-        # The batch's touched ids are written first, which also cuts the lineage to the
-        # stateful aggregation; a replay rewrites the same folder.
-        staged = f"{target_dir}/_updates/batch={epoch}"
-        updates.write.mode("overwrite").parquet(staged)
-        updates = spark.read.parquet(staged)
-        current = updates.filter(F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).select(
-            *[F.col("id") if c == "id" else F.col(f"_hi.r.{c}").alias(c) for c in columns])
-        prev_v = latest_version(spark, target_dir, below=epoch)
-        if prev_v is not None:
-            prev = spark.read.parquet(f"{target_dir}/version={prev_v}")
-            kept = prev.join(updates.select("id"), "id", "left_anti")
-            merged = kept.unionByName(current)
-        else:
-            merged = current
-        merged.write.mode("overwrite").parquet(f"{target_dir}/version={epoch}")
+    def run(extremes: DataFrame, epoch: int) -> None:
+        _deciding(extremes, columns).write.mode("overwrite").parquet(f"{target_dir}/updates/batch={epoch}")
+        if epoch and epoch & (epoch + 1) == 0:
+            stored = _stored(extremes.sparkSession, target_dir, last=epoch)
+            _deciding(latest_extremes(stored), columns).write.mode("overwrite").parquet(f"{target_dir}/version={epoch}")
     return run
 
 
 def start_current_txns(rows: DataFrame, target_dir: str, checkpoint_dir: str,
                        available_now: bool = True):
     """Start the upsert stream over landed rows; returns the ``StreamingQuery``."""
-    columns = rows.columns
-    row = F.struct(*[F.col(c) for c in columns if c != "id"])
-    state = rows.groupBy("id").agg(
-        F.max(F.struct(F.col("ingested_at").alias("t"), row.alias("r"))).alias("_hi"),
-        F.min(F.struct((-F.unix_micros("ingested_at")).alias("t"), row.alias("r"))).alias("_lo"))
-    writer = (state.writeStream.outputMode("update").foreachBatch(_merge(columns, target_dir))
+    merge = _merge(rows.columns, target_dir)
+    writer = (rows.writeStream.foreachBatch(lambda batch, epoch: merge(latest_extremes(batch), epoch))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")

@@ -1,5 +1,7 @@
 """Streaming jobs reach the batch results, and a restart from the checkpoint keeps them."""
 
+import os
+
 import pytest
 
 from rareclass.operators import current
@@ -92,3 +94,16 @@ def test_replayed_batch_keeps_earlier_rows(spark, scratch_dir):
     for epoch, ids in ((0, [1, 2, 3]), (1, [4]), (1, [4])):
         merge(updates(ids), epoch)
     assert sorted(r.id for r in current.read_current(spark, scratch_dir).collect()) == [1, 2, 3, 4]
+
+
+def test_current_rows_are_not_rewritten_by_every_batch(spark, scratch_dir):
+    merge = stream_current._merge(["id", "x", "ingested_at"], scratch_dir)
+    for epoch in range(6):
+        rows = spark.sql(f"select id, id + {epoch} as x, timestamp '2026-03-01' + make_dt_interval(id % 2 * {epoch}) "
+                         f"as ingested_at from range({epoch}, 9)")
+        merge(current.latest_extremes(rows), epoch)
+    assert stream_current.latest_version(spark, scratch_dir) == 3
+    assert len([p for p in os.listdir(scratch_dir) if p.startswith("version=")]) == 2
+    # Even ids always arrive at the same time, so all but the first conflict; odd ones keep the last correction.
+    got = {(r.id, r.x) for r in stream_current.read_current(spark, scratch_dir).collect()}
+    assert got == {(0, 0), (1, 2), (3, 6), (5, 10), (7, 12)}
