@@ -16,13 +16,18 @@ from rareclass.streaming import current, landing, monitors
 from rareclass.tables import read_table, table_path
 
 
-def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
+# A micro-batch takes files of about this size together: each one costs a pass over the state
+# or the target, so their number follows the size of the table and not the number of its files.
+BATCH_BYTES = 256 << 20
+
+
+def _stream(spark: SparkSession, base_dir: str, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     schema = read_table(spark, base_dir, name).schema
     # A glob (the last letter as a character class) makes the file source treat the
     # table's folder as its base path even when the table is a single file.
     path = table_path(base_dir, name)
     pattern = path[:-1] + "[" + path[-1] + "]"
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
             .parquet(pattern))
 
 
@@ -41,7 +46,7 @@ def stream_current_txns(spark: SparkSession, base_dir: str) -> DataFrame:
     q = current.start_current_txns(_stream(spark, base_dir, "card_txns"), run + "/target",
                                    run + "/checkpoint")
     q.awaitTermination()
-    return current.read_current(spark, run + "/target")
+    return current.read_current(spark, run + "/target").select(*read_table(spark, base_dir, "card_txns").columns)
 
 
 def stream_daily_fraud_rate(spark: SparkSession, base_dir: str) -> DataFrame:

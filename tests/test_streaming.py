@@ -107,3 +107,17 @@ def test_current_rows_are_not_rewritten_by_every_batch(spark, scratch_dir):
     # Even ids always arrive at the same time, so all but the first conflict; odd ones keep the last correction.
     got = {(r.id, r.x) for r in stream_current.read_current(spark, scratch_dir).collect()}
     assert got == {(0, 0), (1, 2), (3, 6), (5, 10), (7, 12)}
+
+
+def _batches_of_six_files(spark, folder, name, rows, start):
+    """How many micro-batches a stream over ``rows`` in six small files takes."""
+    rows.repartition(6).write.parquet(f"{folder}/{name}.parquet")
+    query = start(stream_jobs._stream(spark, folder, name), f"{folder}/out", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return len([p for p in query.recentProgress if p["numInputRows"]])
+
+
+def test_small_files_share_a_batch_of_the_fraud_rate(spark, scratch_dir):
+    rows = read_table(spark, data_dir(SCALE), "card_txns").limit(60)
+    assert _batches_of_six_files(spark, scratch_dir, "card_txns", rows, lambda stream, out, checkpoint: (
+        monitors.start_complete(monitors.daily_fraud_rate(stream), out, checkpoint))) == 1
