@@ -121,3 +121,9 @@ def test_small_files_share_a_batch_of_the_fraud_rate(spark, scratch_dir):
     rows = read_table(spark, data_dir(SCALE), "card_txns").limit(60)
     assert _batches_of_six_files(spark, scratch_dir, "card_txns", rows, lambda stream, out, checkpoint: (
         monitors.start_complete(monitors.daily_fraud_rate(stream), out, checkpoint))) == 1
+
+
+def test_small_files_share_a_batch_of_the_score_monitor(spark, scratch_dir):
+    rows = read_table(spark, data_dir(SCALE), "model_scores").limit(60)
+    assert _batches_of_six_files(spark, scratch_dir, "model_scores", rows, lambda stream, out, checkpoint: (
+        monitors.start_complete(monitors.score_monitor(stream), out, checkpoint))) == 1
