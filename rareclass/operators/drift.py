@@ -50,12 +50,18 @@ def ks_two_samples(a: DataFrame, b: DataFrame, columns=FEATURES,
     return ks_against_baseline(both, "_sample", "a", columns, alpha).drop("_sample")
 
 
+def _edge_quantiles(rows: DataFrame, columns, bins: int) -> DataFrame:
+    """``(column, edges)``. Sketches grow with the bins, so those of each column meet in a task of their own."""
+    shares = [i / bins for i in range(1, bins)]
+    return unpivot(rows, columns, keep=[]).groupBy("column").agg(
+        F.percentile_approx("value", shares, max(1000, 4 * bins)).alias("edges"))
+
+
 def _bin_edges(rows: DataFrame, columns) -> dict:
     """Per column the upper edges of about ``2 * sqrt(rows)`` bins that hold equally many values."""
     bins = max(2, math.ceil(2 * math.sqrt(rows.count())))
-    shares = [i / bins for i in range(1, bins)]
-    found = rows.agg(*[F.percentile_approx(c, shares, max(1000, 4 * bins)).alias(c) for c in columns]).collect()[0]
-    return {c: np.unique(np.array(found[c] or [], dtype=float)) for c in columns}
+    found = {r["column"]: r["edges"] for r in _edge_quantiles(rows, columns, bins).collect()}
+    return {c: np.unique(np.array(found.get(c) or [], dtype=float)) for c in columns}
 
 
 def _counted(rows: DataFrame, group: str, edges: dict, wanted: dict | None = None) -> DataFrame:

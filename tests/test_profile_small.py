@@ -51,6 +51,13 @@ def test_quantiles_ignore_null_and_nan(spark):
     assert r.n == 2 and r.q1 == 1.5 and r.q3 == 2.5
 
 
+def test_bin_edges_of_each_column_meet_in_a_task_of_their_own(spark):
+    rows = spark.range(100).selectExpr("double(id) as a", "double(id % 5) as b", "cast(null as double) as c")
+    edges = drift._edge_quantiles(rows, ["a", "b", "c"], 4)
+    assert "SinglePartition" not in edges._jdf.queryExecution().executedPlan().toString()
+    assert {r["column"]: r["edges"] for r in edges.collect()} == {"a": [24.0, 49.0, 74.0], "b": [1.0, 2.0, 3.0], "c": None}
+
+
 def test_ks_example(spark):
     a = _x(spark, [1, 2, 3, 4])
     b = _x(spark, [3, 4, 5, 6])
