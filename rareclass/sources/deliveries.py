@@ -13,6 +13,8 @@ file may be of any size.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from rareclass.sources.textfiles import numbered_lines
 DOUBLE_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NAN_TOKEN = "NaN"
+# Landed rows are kept in groups of files of about this size together.
+GROUP_BYTES = 128 << 20
 
 
 def list_deliveries(spark, uri: str, recursive: bool = True) -> DataFrame:
@@ -51,6 +55,11 @@ def _text(content):
     return F.regexp_replace(valid, "^\\x{FEFF}", "")
 
 
+def _first_line(content):
+    # Cut before decoding, so the rest of the file costs nothing.
+    return _text(F.substring_index(content.cast("string"), "\n", 1))
+
+
 def _header(first_line):
     line = F.regexp_replace(first_line, "\r$", "")
     names = F.transform(F.split(line, ",", -1), lambda x: F.trim(x))
@@ -71,8 +80,7 @@ def file_lines(files: DataFrame, keep=("path",), content: str = "content") -> Da
     itself and is not returned; blank lines are not returned either.
     """
     lines = F.split(_text(F.col(content)), "\n", -1)
-    staged = files.select(*keep, lines.alias("_lines")).withColumn(
-        "header", _header(F.element_at("_lines", 1)))
+    staged = files.select(*keep, lines.alias("_lines"), _header(_first_line(F.col(content))).alias("header"))
     exploded = staged.select(*keep, "header", F.posexplode("_lines").alias("_pos", "_raw"))
     # A file's lines come out of one task; spreading them makes the per-line parsing run
     # on every core however the files are sized.
@@ -84,7 +92,7 @@ def file_lines(files: DataFrame, keep=("path",), content: str = "content") -> Da
 
 
 def _parse_values(values, spark_type: str):
-    """``(parsed array, ok array)`` for an array of cleaned fields of one contract type.
+    """The values of an array of cleaned fields of one contract type, null where a field does not parse.
 
     An empty field is null, ``NaN`` is NaN for doubles, and anything else must match the
     number pattern of the type (integers must also fit it).
@@ -95,15 +103,10 @@ def _parse_values(values, spark_type: str):
                     .when(v == NAN_TOKEN, F.lit(float("nan")))
                     .when(v.rlike(DOUBLE_PATTERN), v.try_cast("double")))
 
-        def ok(v):
-            return (v == "") | (v == NAN_TOKEN) | v.rlike(DOUBLE_PATTERN)
     else:
         def parse(v):
             return F.when(v.rlike(INTEGER_PATTERN), v.try_cast(spark_type))
-
-        def ok(v):
-            return (v == "") | parse(v).isNotNull()
-    return F.transform(values, parse), F.transform(values, ok)
+    return F.transform(values, parse)
 
 
 def parse_lines(lines: DataFrame, contract: Contract, keep=("path",)) -> DataFrame:
@@ -117,7 +120,9 @@ def parse_lines(lines: DataFrame, contract: Contract, keep=("path",)) -> DataFra
     names = contract.names
     positions = F.transform(F.array(*[F.lit(n) for n in names]),
                             lambda n: F.array_position(F.col("header"), n).cast("int"))
-    fields = F.transform(F.split(F.col("line"), ",", -1), _clean_field)
+    plain = F.split(F.col("line"), ",", -1)
+    fields = F.when(F.contains("line", F.lit('"')), F.transform(plain, _clean_field)).otherwise(
+        F.transform(plain, lambda f: F.trim(f)))
     staged = lines.withColumn("_f", fields).withColumn("_pos", positions)
     raw = F.transform("_pos", lambda i: F.coalesce(
         F.when(i > 0, F.try_element_at(F.col("_f"), F.greatest(i, F.lit(1)))), F.lit("")))
@@ -129,12 +134,12 @@ def parse_lines(lines: DataFrame, contract: Contract, keep=("path",)) -> DataFra
     for t, members in by_type.items():
         idx = [j for j, _ in members]
         values = F.array(*[F.element_at(F.col("_raw"), j + 1) for j in idx])
-        parsed, ok = _parse_values(values, t)
-        staged = staged.withColumn(f"_p_{t}", parsed).withColumn(f"_ok_{t}", ok)
+        staged = staged.withColumn(f"_v_{t}", values).withColumn(f"_p_{t}", _parse_values(F.col(f"_v_{t}"), t))
+        ok = F.zip_with(f"_v_{t}", f"_p_{t}", lambda v, p: (v == "") | p.isNotNull())
         for k, (_, c) in enumerate(members):
             cols[c.name] = F.when(F.col("_pos")[idx[k]] > 0,
                                   F.element_at(F.col(f"_p_{t}"), k + 1)).alias(c.name)
-        bad_at = F.array_position(F.col(f"_ok_{t}"), False)
+        bad_at = F.array_position(ok, False)
         member_names = F.array(*[F.lit(c.name) for _, c in members])
         errors.append(F.when(bad_at > 0, F.concat(F.lit("unparsable:"),
                                                   F.element_at(member_names, bad_at.cast("int")))))
@@ -146,11 +151,9 @@ def parse_lines(lines: DataFrame, contract: Contract, keep=("path",)) -> DataFra
 
 def header_check(files: DataFrame, contract: Contract) -> DataFrame:
     """``(path, header, missing, unexpected, in_order, ok)`` per CSV file."""
-    first = F.element_at(F.split(_text(F.col("content")), "\n", 2), 1)
-    staged = files.select("path", _header(first).alias("header"))
-    required = F.array(*[F.lit(n) for n in contract.required])
+    staged = files.select("path", _header(_first_line(F.col("content"))).alias("header"))
     known = F.array(*[F.lit(n) for n in contract.names])
-    missing = F.filter(required, lambda n: ~F.array_contains(F.col("header"), n))
+    missing = _missing_columns(contract)
     unexpected = F.filter("header", lambda n: ~F.array_contains(known, n))
     present = F.filter("header", lambda n: F.array_contains(known, n))
     order_key = F.transform(present, lambda n: F.array_position(known, n))
@@ -161,8 +164,9 @@ def header_check(files: DataFrame, contract: Contract) -> DataFrame:
 
 
 def _missing_columns(contract: Contract):
-    required = F.array(*[F.lit(n) for n in contract.required])
-    return F.filter(required, lambda n: ~F.array_contains(F.col("header"), n))
+    # The optimizer may put the header's expression in its place here; a function over the
+    # elements would then read the header anew for every column.
+    return F.array_except(F.array(*[F.lit(n) for n in contract.required]).cast("array<string>"), F.col("header"))
 
 
 def _parse_bound_lines(lines: DataFrame, heads: DataFrame, contract: Contract, keep: list, folder: str | None):
@@ -197,9 +201,8 @@ def parse_csv_files(files: DataFrame, contract: Contract, keep=("path",), folder
     ``folder``, a new shared folder, or persisted where none is given.
     """
     keep = list(keep)
-    first = F.element_at(F.split(_text(F.col("content")), "\n", 2), 1)
-    return _parse_bound_lines(file_lines(files, keep), files.select(*keep, _header(first).alias("header")),
-                              contract, keep, folder)
+    heads = files.select(*keep, _header(_first_line(F.col("content"))).alias("header"))
+    return _parse_bound_lines(file_lines(files, keep), heads, contract, keep, folder)
 
 
 def parse_stored_csv_files(files: DataFrame, contract: Contract, folder: str):
@@ -232,7 +235,7 @@ def land_csv_deliveries(deliveries: DataFrame, contract: Contract, folder: str |
 
 
 def file_key(path_col) -> F.Column:
-    """A short partition value for a file path; long paths stay whole in ``source_file``."""
+    """A short key for a file path, fit for a folder's name."""
     return F.sha2(path_col, 256).substr(1, 32)
 
 
@@ -244,22 +247,32 @@ def has_files(spark: SparkSession, pattern: str) -> bool:
 
 def write_by_file(rows: DataFrame, dest: str, files: DataFrame,
                   path_col: str = "source_file") -> None:
-    """Write rows partitioned by file, so that the table at ``dest`` holds exactly these rows
-    of the processed files.
+    """Write rows so that the table at ``dest`` holds exactly these rows of the processed files.
 
-    ``files`` lists the processed files by ``path``. A rerun replaces their rows and never
-    duplicates them, and a file that has no rows now loses those it had. ``rows`` is read
-    twice where the table exists. Large files are split over several tasks by size.
+    ``files`` lists the processed files by ``path`` and ``length``. A rerun replaces their rows
+    and never duplicates them, and a file that has no rows now loses those it had. The table is
+    partitioned by groups of files of about ``GROUP_BYTES`` together, so folders follow the size
+    of the files and not their number. Groups that hold rows of a processed file are written
+    anew with the rows of their other files; ``rows`` is read twice then.
     """
-    spark, keyed = rows.sparkSession, rows.withColumn("file_key", file_key(F.col(path_col)))
-    emptied = []
+    spark = rows.sparkSession
+    size = files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    groups, run = max(1, -(-size // GROUP_BYTES)), uuid.uuid4().hex[:16]
+    # A partition without rows keeps the table readable.
+    old, emptied = [], ["none"]
     if has_files(spark, f"{dest}/file_key=*"):
-        processed = files.select(file_key(F.col("path")).alias("file_key")).distinct()
-        emptied = [r[0] for r in spark.read.parquet(dest).select("file_key").join(processed, "file_key", "left_semi")
-                   .distinct().join(keyed.select("file_key"), "file_key", "left_anti").collect()]
-    else:
-        # A partition without rows keeps the table readable, and its name the partitions' type.
-        emptied = ["none"]
+        stored = spark.read.parquet(dest).withColumn("file_key", F.col("file_key").cast("string"))
+        processed = files.select(F.col("path").alias(path_col)).distinct()
+        old = [r[0] for r in stored.join(processed, path_col, "left_semi").select("file_key").distinct().collect()]
+        emptied = []
+    # New rows take the places of those they replace first.
+    names = old[:groups] + [f"group-{run}-{k}" for k in range(len(old), groups)]
+    group = F.pmod(F.xxhash64(path_col), F.lit(groups)).cast("int")
+    keyed = rows.withColumn("file_key", F.element_at(F.array(*map(F.lit, names)), group + 1))
+    if old:
+        keyed = keyed.unionByName(stored.where(F.col("file_key").isin(old)).join(processed, path_col, "left_anti"),
+                                  allowMissingColumns=True)
+        emptied = set(old) - {r[0] for r in keyed.select("file_key").distinct().collect()}
     keyed.hint("rebalance", "file_key").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("file_key").parquet(dest)
     for key in emptied:

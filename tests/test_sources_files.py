@@ -287,3 +287,17 @@ def test_archive_path_does_not_leave_the_destination(spark, scratch_dir):
     files = listing(spark, {"../../up.zip": _zip({"x.txt": "made up"})})
     report = archives.extract_archive_members(files, f"{scratch_dir}/a/b").collect()
     assert [r.ok for r in report] == [False] and not os.path.exists(f"{scratch_dir}/up.zip")
+
+
+def test_small_files_share_a_folder_and_keep_their_rows(spark, contract, scratch_dir):
+    log_dir, landed_dir = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "landed")
+    v1 = {f"{k}.csv": (HEADER + "\n" + line(k) + "\n").encode() for k in range(30)}
+    ingest.ingest_pending(spark, listing(spark, v1), contract, log_dir, landed_dir)
+    assert len([p for p in os.listdir(landed_dir + "/rows") if p.startswith("file_key=")]) <= 2
+    later = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    v2 = {"3.csv": (HEADER + "\n" + line(103) + "\n").encode(), "4.csv": (HEADER + "\n").encode(),
+          "new.csv": (HEADER + "\n" + line(200) + "\n").encode()}
+    ingest.ingest_pending(spark, listing(spark, v2, later), contract, log_dir, landed_dir)
+    want = {(f"{k}.csv", k) for k in range(30) if k not in (3, 4)} | {("3.csv", 103), ("new.csv", 200)}
+    got = [(r.source_file, r.id) for r in spark.read.parquet(landed_dir + "/rows").collect()]
+    assert len(got) == len(want) and set(got) == want
