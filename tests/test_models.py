@@ -141,3 +141,18 @@ def test_strategies_are_compared_on_their_own_training_rows(spark):
         model = logistic.fit_logistic_models(rows, weight="weight", balanced=False)[0]
         scored = test.select("id", "Class", "Amount", F.lit("m").alias("model"), logistic.probability(model).alias("score"))
         assert got[strategy].test_ap == pytest.approx(_ap(spark, scored.drop("Amount", "model")), rel=1e-6)
+
+
+@pytest.mark.parametrize("job", [
+    lambda txns: training.feature_importance(txns, max_rows=500, trees=2),
+    lambda txns: training.holdout(txns)])
+def test_training_rows_are_made_from_one_pass_over_the_transactions(spark, job):
+    txns = read_table(spark, data_dir("sf0.01"), "card_txns")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    job(txns.mapInArrow(counted, txns.schema)).collect()
+    assert read.value == txns.count()
