@@ -51,18 +51,18 @@ def stream_current_txns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_daily_fraud_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fresh_run_dir(spark, "stream_daily_fraud_rate")
-    agg = monitors.daily_fraud_rate(_stream(spark, base_dir, "card_txns"))
-    q = monitors.start_complete(agg, run + "/out", run + "/checkpoint")
+    q = monitors.start_daily(_stream(spark, base_dir, "card_txns"), monitors.daily_fraud_rate, "txn_time",
+                             run + "/out", run + "/checkpoint")
     q.awaitTermination()
-    return monitors.with_rate(spark.read.parquet(run + "/out")).select(
+    return monitors.with_rate(monitors.read_daily(spark, monitors.daily_fraud_rate, run + "/out")).select(
         "day", "rows", "labelled", "positives", "fraud_rate")
 
 
 def stream_score_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     run = fresh_run_dir(spark, "stream_score_monitor")
-    agg = monitors.score_monitor(_stream(spark, base_dir, "model_scores"))
-    q = monitors.start_complete(agg, run + "/out", run + "/checkpoint")
+    q = monitors.start_daily(_stream(spark, base_dir, "model_scores"), monitors.score_monitor, "scored_at",
+                             run + "/out", run + "/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(run + "/out").select("model", "day", "rows", "flagged",
-                                                   "mean_score")
+    return monitors.read_daily(spark, monitors.score_monitor, run + "/out").select(
+        "model", "day", "rows", "flagged", "mean_score")
 

@@ -127,3 +127,23 @@ def test_small_files_share_a_batch_of_the_score_monitor(spark, scratch_dir):
     rows = read_table(spark, data_dir(SCALE), "model_scores").limit(60)
     assert _batches_of_six_files(spark, scratch_dir, "model_scores", rows, lambda stream, out, checkpoint: (
         monitors.start_complete(monitors.score_monitor(stream), out, checkpoint))) == 1
+
+
+def test_late_and_repeated_scores_count_in_their_own_day(spark, scratch_dir):
+    row = "select {0} as txn_id, 'm' as model, {1} as score, timestamp '{2}' as scored_at"
+    first = [row.format(1, 0.75, "2026-03-01 10:00:00"), row.format(2, 0.25, "2026-03-02 10:00:00")]
+    late = [first[0], row.format(3, 0.25, "2026-03-01 11:00:00"), "select 4 as txn_id, 'm' as model, 0.5 as score, null as scored_at"]
+    run = monitors._keep_rows(monitors.score_monitor, "scored_at", scratch_dir)
+    for epoch, rows in ((0, first), (1, late), (1, late), (2, late[2:])):
+        run(spark.sql(" union all ".join(rows)).selectExpr("txn_id", "model", "double(score) as score",
+                                                              "timestamp(scored_at) as scored_at"), epoch)
+    got = {(str(r.day), r.rows, r.flagged, r.mean_score)
+           for r in monitors.read_daily(spark, monitors.score_monitor, scratch_dir).collect()}
+    assert got == {("2026-03-01", 2, 1, 0.5), ("2026-03-02", 1, 0, 0.25), ("None", 1, 1, 0.5)}
+
+
+def test_daily_monitors_keep_no_rows_in_a_state_store(spark, scratch_dir):
+    query = monitors.start_daily(stream_jobs._stream(spark, data_dir(SCALE), "model_scores"), monitors.score_monitor,
+                                 "scored_at", scratch_dir + "/out", scratch_dir + "/checkpoint")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
