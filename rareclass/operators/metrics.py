@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rareclass.functions.columns import LABEL, is_present, utc_month
 from rareclass.functions.ordering import running_totals
 from rareclass.operators.current import labelled, monthly_versions
+from rareclass.session import ensure_checkpoint_dir
 
 FP_COST = 3.0
 
@@ -328,8 +329,13 @@ def apply_threshold(scored: DataFrame, chosen: DataFrame, fp_cost: float = FP_CO
 
 def evaluation_report(scored: DataFrame, threshold: float = 0.5, fp_cost: float = FP_COST,
                       target_recall: float = 0.90, bins: int = 10, by=("model",)) -> DataFrame:
-    """Long form ``(group..., metric, value)``; null metrics give no row."""
+    """Long form ``(group..., metric, value)``; null metrics give no row.
+
+    The scored rows are checkpointed, as every metric reads them.
+    """
     by = list(by)
+    ensure_checkpoint_dir(scored.sparkSession)
+    scored = scored.checkpoint()
     ap = average_precision(scored, by)
     conf = confusion(scored, threshold, by)
     cost = decision_cost(scored, threshold, fp_cost, by)
