@@ -148,37 +148,73 @@ def ks_against_baseline(df: DataFrame, group: str, baseline, columns=FEATURES,
         group, "column", "n", "m", "d", "critical", "drift", "drift_corrected")
 
 
+def _histograms(rows: DataFrame, group: str, edges: dict) -> DataFrame:
+    """``(group, place, columns...)``: how many values of each column lie at a place of its edges.
+
+    Edge ``i`` itself is place ``2 * i + 1``, and the values between two edges share the place between theirs.
+    """
+    schema = rows.select(group).schema.add("place", "long")
+    for column in edges:
+        schema = schema.add(column, "long")
+
+    def count(batches):
+        for batch in batches:
+            codes, names = pd.factorize(batch[group])
+            keys, columns = [], []
+            for at, (column, cuts) in enumerate(edges.items()):
+                value = batch[column].to_numpy(float)
+                held = ~np.isnan(value)
+                place = np.searchsorted(cuts, value[held]) + np.searchsorted(cuts, value[held], "right")
+                keys.append(codes[held] << 32 | place)
+                columns.append(np.full(len(place), at))
+            found, row = np.unique(np.concatenate(keys), return_inverse=True)
+            counts = np.bincount(row * len(edges) + np.concatenate(columns), minlength=len(found) * len(edges))
+            out = pd.DataFrame(counts.reshape(len(found), len(edges)), columns=list(edges))
+            out.insert(0, "place", found & 0xFFFFFFFF)
+            out.insert(0, group, names.take(found >> 32))
+            yield out
+
+    return rows.mapInPandas(count, schema).groupBy(group, "place").agg(*[F.sum(c).alias(c) for c in edges])
+
+
 def approx_ks_against_baseline(df: DataFrame, group: str, baseline, columns=FEATURES,
                                alpha: float = 0.05, grid: int = 500,
                                accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """KS screening from quantile sketches: one ``percentile_approx`` pass per (group, column).
+    """KS screening at ``grid`` quantiles of the baseline, taken from one sketch per column.
 
-    Each sample is summarised by ``grid`` quantiles at the mid-points (i + 0.5) / grid;
-    the sketch CDF is then within 0.5 / grid + 1 / accuracy of the true CDF, so ``d`` is
-    within 2 * (0.5 / grid + 1 / accuracy) (0.0022 by default) of the exact statistic.
-    ``n`` and ``m`` are exact.
+    Every sample is counted at and between these quantiles, so its CDF and the baseline's are
+    known there. In between the baseline rises by at most 1 / grid + 2 / accuracy, and ``d`` is
+    at most that much (0.0022 by default) below the exact statistic. ``n`` and ``m`` are exact.
     """
     columns = list(columns)
-    probs = [(i + 0.5) / grid for i in range(grid)]
-    long_df = unpivot(df, columns, keep=[group])
-    sketches = long_df.groupBy(group, "column").agg(
-        F.count(nan_to_null(F.col("value"))).alias("cnt"),
-        F.percentile_approx(nan_to_null(F.col("value")), probs, accuracy).alias("q"))
-    base = sketches.filter(F.col(group) == F.lit(baseline)).select(
-        "column", F.col("cnt").alias("n"), F.col("q").alias("qa"))
-    others = sketches.filter(F.col(group) != F.lit(baseline)).select(
-        group, "column", F.col("cnt").alias("m"), F.col("q").alias("qb"))
-    # ``base`` holds one row per column.
-    pairs = others.join(F.broadcast(base), "column").filter((F.col("n") >= 1) & (F.col("m") >= 1))
-    points = pairs.select(group, "column", "n", "m", F.inline(F.concat(
-        F.transform("qa", lambda v: F.struct(v.alias("v"), F.lit(1).alias("a"), F.lit(0).alias("b"))),
-        F.transform("qb", lambda v: F.struct(v.alias("v"), F.lit(0).alias("a"), F.lit(1).alias("b"))))))
-    # Each (group, column) holds 2 * grid points, so this window is bounded.
-    w = Window.partitionBy(group, "column").orderBy("v").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    stepped = points.select(group, "column", "n", "m",
-                            (F.abs(F.sum("a").over(w) - F.sum("b").over(w)) / grid).alias("gap"))
-    out = stepped.groupBy(group, "column").agg(F.max("n").alias("n"), F.max("m").alias("m"),
-                                               F.max("gap").alias("d"))
+    rows = df.filter(F.col(group).isNotNull()).select(
+        group, *[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    is_base = F.col(group) == F.lit(baseline)
+    shares = [i / grid for i in range(grid + 1)]
+    found = {r["column"]: r["edges"] for r in unpivot(rows.filter(is_base), columns).groupBy("column").agg(
+        F.percentile_approx("value", shares, accuracy).alias("edges")).collect()}
+    edges = {c: np.unique(np.array(found.get(c) or [], dtype=float)) for c in columns}
+
+    def spread(counts: pd.DataFrame) -> np.ndarray:
+        """Running counts at every place, one column of the result per column."""
+        full = np.zeros((2 * grid + 3, len(columns)), dtype=np.int64)
+        full[counts["place"].to_numpy()] = counts[columns].to_numpy()
+        return full.cumsum(axis=0)
+
+    # The baseline's histogram has at most 2 * grid + 3 rows, as has that of every sample.
+    base = spread(_histograms(rows.filter(is_base), group, edges).toPandas())
+
+    def compare(counts: pd.DataFrame) -> pd.DataFrame:
+        own = spread(counts)
+        n, m = base[-1], own[-1]
+        gaps = np.abs(base / np.maximum(n, 1) - own / np.maximum(m, 1)).max(axis=0)
+        out = pd.DataFrame({"group": counts[group].iloc[0], "column": columns, "n": n, "m": m, "d": gaps})
+        return out[(n > 0) & (m > 0)]
+
+    schema = rows.select(F.col(group).alias("group")).schema.add("column", "string").add("n", "long").add(
+        "m", "long").add("d", "double")
+    # Rows of a sample lie together, so that a batch counts few samples; Spark splits large ones.
+    others = rows.filter(~is_base).hint("rebalance", group).sortWithinPartitions(group)
+    out = _histograms(others, group, edges).groupBy(group).applyInPandas(compare, schema).withColumnRenamed("group", group)
     return _with_flags(out, alpha, len(columns), corrected=False).select(
         group, "column", "n", "m", "d", "critical", "drift")

@@ -125,3 +125,13 @@ def test_approx_distinct_exact_for_small_files(spark):
     got = {r.source_file: r for r in profile.approx_distinct_ids_by_file(df).collect()}
     assert got["a"].approx_ids == 40 and got["a"].rows == 300
     assert abs(got["b"].approx_ids - 5000) <= 250
+
+
+def test_approx_ks_counts_ties_at_the_edges_and_sorts_no_values(spark):
+    rows = ([("base", float(v)) for v in (1, 2, 2, 2, 3, 4)] + [("ties", 2.0), ("ties", 2.0), ("ties", None)]
+            + [("below", 0.0), ("between", 2.5), ("between", float("nan")), ("empty", None), (None, 1.0)])
+    df = spark.createDataFrame(rows, "source_file string, x double")
+    result = drift.approx_ks_against_baseline(df, "source_file", "base", ["x"])
+    got = {r.source_file: (r.n, r.m, round(r.d, 6)) for r in result.collect()}
+    assert got == {"ties": (6, 2, 0.333333), "below": (6, 1, 1.0), "between": (6, 1, 0.666667)}
+    assert "percentile_approx" not in result._jdf.queryExecution().optimizedPlan().toString()
